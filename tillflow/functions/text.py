@@ -17,72 +17,41 @@ from pyspark.sql import types as T
 
 from tillflow.schemas import MISSING_TOKEN
 
-_JAVA_EXPONENT = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _shortest_exponent_text(x: Column) -> Column:
-    """Shortest ``%.Ne`` rendering of ``x`` that reads back exactly, in Java's style.
+def _exponent_style(java: Column) -> Column:
+    """Java's ``1.5E-5`` / ``1.0E16`` as ``1.5e-05`` / ``1e+16``."""
+    t = F.regexp_replace(java, r"\.0E", "E")
+    t = F.regexp_replace(t, r"E([0-9])", "E+$1")
+    t = F.regexp_replace(t, r"E([+-])([0-9])\z", r"E$1\0$2")
+    return F.replace(t, F.lit("E"), F.lit("e"))
 
-    Java 17's ``Double.toString`` sometimes prints one or more digits more
-    than needed (``9.999999999999999E22`` for 1e23); trying precisions from
-    the shortest up finds the shortest exact digits.
-    """
-    chain = None
-    for p in range(0, 17):
-        text = F.format_string(f"%.{p}e", x)
-        cond = text.try_cast("double") == x
-        chain = F.when(cond, text) if chain is None else chain.when(cond, text)
-    text = chain.otherwise(F.format_string("%.16e", x))
-    # 'd.ddde+XX' -> 'd.dddEXX' with a '.0' fraction when there is none.
-    mant = F.regexp_extract(text, r"^(-?[0-9])(\.[0-9]+)?e([+-])([0-9]+)\z", 1)
-    frac = F.regexp_extract(text, r"^(-?[0-9])(\.[0-9]+)?e([+-])([0-9]+)\z", 2)
-    esign = F.regexp_extract(text, r"^(-?[0-9])(\.[0-9]+)?e([+-])([0-9]+)\z", 3)
-    edigits = F.regexp_extract(text, r"^(-?[0-9])(\.[0-9]+)?e([+-])([0-9]+)\z", 4)
-    exp = edigits.try_cast("int").cast("string")
-    return F.concat(
-        mant,
-        F.when(frac == F.lit(""), F.lit(".0")).otherwise(frac),
-        F.lit("E"),
-        F.when(esign == F.lit("-"), F.lit("-")).otherwise(F.lit("")),
-        exp,
-    )
 
+def _java_from_exponent_text(cand: Column) -> Column:
+    """``%e`` text (``1.230000e+17``) back to Java's style (``1.23E17``)."""
+    t = F.regexp_replace(cand, r"(\.[0-9]*?)0*e", "$1e")
+    t = F.regexp_replace(t, r"\.e", ".0e")
+    return F.regexp_replace(t, r"e\+?(-?)0*([0-9])", "E$1$2")
 
-def _layout(s: Column) -> Column:
-    """Rewrite Java's exponent form (``1.0E7``) in the scripting style."""
-    sign = F.regexp_extract(s, _JAVA_EXPONENT, 1)
-    lead = F.regexp_extract(s, _JAVA_EXPONENT, 2)
-    frac = F.regexp_extract(s, _JAVA_EXPONENT, 3)
-    frac = F.when(frac == F.lit("0"), F.lit("")).otherwise(frac)
-    exp = F.regexp_extract(s, _JAVA_EXPONENT, 4).try_cast("int")
-    digits = F.concat(lead, frac)
-    n = F.length(digits)
-    # Positional layout for exponents -4..15.
-    big = F.when(
-        n <= exp + 1,
-        F.concat(sign, F.rpad(digits, exp + 1, "0"), F.lit(".0")),
-    ).otherwise(
-        F.concat(sign, digits.substr(F.lit(1), exp + 1), F.lit("."), digits.substr(exp + 2, n))
-    )
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    mantissa = F.when(frac == F.lit(""), lead).otherwise(F.concat(lead, F.lit("."), frac))
-    scientific = F.concat(
-        sign,
-        mantissa,
-        F.lit("e"),
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.when(F.abs(exp) < 10, F.lit("0")).otherwise(F.lit("")),
-        F.abs(exp).cast("string"),
-    )
+
+def _shorter_java_text(x: Column, java: Column) -> Column:
+    """Java's exponent text with fewer digits when that still reads back exactly.
+
+    Java 17's ``Double.toString`` can print a digit more than needed for large
+    magnitudes (``2.40667807223641632E17``); the 16- or 17-digit rendering is
+    used instead when it reads back as the same double.
+    """
+    c16 = F.format_string("%.15e", x)
+    c17 = F.format_string("%.16e", x)
+    long_text = F.length(java) >= 18
     return (
-        F.when(exp.isNull(), s)
-        .when((exp >= 0) & (exp < 16), big)
-        .when((exp < 0) & (exp >= -4), small)
-        .otherwise(scientific)
+        F.when(long_text & (c16.try_cast("double") == x), _java_from_exponent_text(c16))
+        .when(long_text & (c17.try_cast("double") == x), _java_from_exponent_text(c17))
+        .otherwise(java)
     )
 
 
@@ -91,18 +60,23 @@ def double_text(c: Column | str) -> Column:
 
     Positional between 1e-4 and 1e16 (``10000000.0``, ``0.00012``), exponent
     form outside (``1e+16``, ``1.5e-05``); NaN as ``nan``, infinities as
-    ``inf``/``-inf``. NULL stays NULL.
+    ``inf``/``-inf``. NULL stays NULL. Java prints positional text only
+    between 1e-3 and 1e7; inside the wider range its exponent text is laid
+    out again through an exact decimal.
     """
     x = _col(c)
     java = x.cast("string")
-    # Only long digit strings can be longer than the shortest exact form.
-    exact = F.when(F.length(java) >= 18, _shortest_exponent_text(x)).otherwise(java)
+    exponent = F.substring_index(java, "E", -1).try_cast("int")
+    plain = F.regexp_replace(x.try_cast("decimal(38,20)").cast("string"), r"0+\z", "")
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
         .when(x == F.lit(float("inf")), F.lit("inf"))
         .when(x == F.lit(float("-inf")), F.lit("-inf"))
-        .otherwise(_layout(exact))
+        .when(~java.contains("E"), java)
+        .when((exponent >= -4) & (exponent < 16), plain)
+        .otherwise(_exponent_style(_shorter_java_text(x, java)))
     )
 
 
