@@ -34,16 +34,15 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str,
 def apply_keyed_writes(base: DataFrame, writes: DataFrame, key: str, version: str) -> DataFrame:
     """The table after applying keyed ``writes`` on top of ``base``.
 
-    ``base`` rows rank below every write; a key written by any batch takes the
-    row of its highest ``version``, and other keys keep their base row.
+    A key written by any batch takes the row of its highest ``version``; other
+    keys keep their base row. Only the writes are resolved per key; the base is
+    filtered by an anti-join on the written keys, so it is never sorted or
+    grouped. With adaptive execution the key set is broadcast when its runtime
+    size is below the broadcast threshold, and the base is not shuffled at all.
     """
-    base_versioned = base.withColumn(version, F.lit(None).cast(writes.schema[version].dataType))
-    merged = base_versioned.unionByName(writes.select(*base_versioned.columns))
-    # Base rows rank below every write.
-    lowest = F.lit(-(2**63)).cast("bigint")
-    resolved = merged.withColumn("_v", F.coalesce(F.col(version).cast("bigint"), lowest))
-    out = latest_per_key(resolved.drop(version), key, "_v", keep_version=False)
-    return out.select(*base.columns)
+    latest = latest_per_key(writes.select(*base.columns, version), key, version, keep_version=False)
+    untouched = base.join(latest.select(key), key, "left_anti")
+    return untouched.unionByName(latest.select(*base.columns))
 
 
 def distinct_content(df: DataFrame, key: str) -> DataFrame:

@@ -45,7 +45,8 @@ def _topic(folder: str, **kw) -> TopicSource:
 
 
 def _result_table(run: str) -> KeyedTable:
-    return KeyedTable(join_path(run, "result_table"), RESULT_SCHEMA, key=RESULT_KEY)
+    # Ids come from message positions and rows from the messages: copies only.
+    return KeyedTable(join_path(run, "result_table"), RESULT_SCHEMA, key=RESULT_KEY, immutable=True)
 
 
 def feed_to_table_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +149,8 @@ def topic_read_job(spark: SparkSession, folder: str) -> DataFrame:
 def microbatch_append_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hand each micro-batch to a batch writer that appends it to a folder table."""
     run = run_folder(spark, "microbatch_append")
-    table = KeyedTable(join_path(run, "folder_table"), ENVELOPE_SCHEMA, key=list(POSITION_COLUMNS))
+    table = KeyedTable(join_path(run, "folder_table"), ENVELOPE_SCHEMA, key=list(POSITION_COLUMNS),
+                       immutable=True)
     table.create(spark)
     checkpoint = join_path(run, "checkpoint")
     query = start_stream(read_topic_stream(spark, _topic(folder)), checkpoint,
@@ -244,7 +246,8 @@ def stream_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the stream: clean messages to the result table, failing ones with a reason aside."""
     run = run_folder(spark, "stream_quarantine")
     results = _result_table(run)
-    quarantine = KeyedTable(join_path(run, "quarantine"), QUARANTINE_SCHEMA, key=list(POSITION_COLUMNS))
+    quarantine = KeyedTable(join_path(run, "quarantine"), QUARANTINE_SCHEMA,
+                            key=list(POSITION_COLUMNS), immutable=True)
     results.create(spark)
     quarantine.create(spark)
     checkpoint = join_path(run, "checkpoint")
@@ -318,9 +321,11 @@ def stream_preview_job(spark: SparkSession, folder: str, n: int = 20) -> DataFra
 def stream_upsert_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream keyed write batches into the result table; the highest batch id wins."""
     run = run_folder(spark, "stream_upsert_table")
-    table = _result_table(run)
+    # Keyed writes carry new rows for existing ids: resolve by version.
+    table = KeyedTable(join_path(run, "result_table"), RESULT_SCHEMA, key=RESULT_KEY)
     base = read_table(spark, folder, "stored_txns").select(*[f.name for f in RESULT_SCHEMA.fields])
-    table.write(base, "base", 0, version=F.lit(-(2**63)))
+    # Batch numbers are never negative, so the stored rows rank below every write.
+    table.write(base, "base", 0, version=F.lit(-1))
     upsert_schema = read_table(spark, folder, "txn_upserts").schema
     stream = (
         spark.readStream.schema(upsert_schema).option("pathGlobFilter", "txn_upserts.parquet")

@@ -30,11 +30,17 @@ def writer_name(checkpoint: str) -> str:
 
 
 class KeyedTable:
-    """A keyed table in a folder, resolved to the latest version per key on read."""
+    """A keyed table in a folder, resolved to the latest version per key on read.
+
+    ``immutable`` declares that a key is only ever written with one row, as
+    when the key is derived from a message position and the row from the
+    message, so equal keys are plain copies.
+    """
 
     def __init__(self, path: str, schema: T.StructType, key: str | list[str] = "id",
-                 version_type: T.DataType = T.LongType()):
+                 version_type: T.DataType = T.LongType(), immutable: bool = False):
         self.path = path.rstrip("/")
+        self.immutable = immutable
         self.schema = schema
         self.key = key
         self.version_type = version_type
@@ -65,7 +71,16 @@ class KeyedTable:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table: the latest version of each key."""
+        """The table: the latest version of each key.
+
+        For an ``immutable`` table every version of a key holds the same row
+        (a replayed message parses to the same row), so any copy per key will
+        do. (A ``distinct`` of whole rows would be hash-based but folds -0.0
+        into 0.0, so the rows are deduplicated on the key alone.)
+        """
+        keys = [self.key] if isinstance(self.key, str) else list(self.key)
+        if self.immutable:
+            return self.versions(spark).drop(VERSION_COLUMN).dropDuplicates(keys)
         latest = latest_per_key(self.versions(spark), self.key, VERSION_COLUMN, keep_version=False)
         return latest.select(*[f.name for f in self.schema.fields])
 
