@@ -121,9 +121,16 @@ def resume_after_stop_job(spark: SparkSession, folder: str, rounds: int = 3) ->
     return table.read(spark)
 
 
-def chunked_backfill_job(spark: SparkSession, folder: str, k: int = 1000) -> DataFrame:
-    """Load the retained topic in rounds of at most ``k`` messages until caught up."""
+def chunked_backfill_job(spark: SparkSession, folder: str, k: int | None = None,
+                         rounds: int = 8) -> DataFrame:
+    """Load the retained topic in rounds of at most ``k`` messages until caught up.
+
+    By default ``k`` is an eighth of the retained messages, so the backfill
+    takes ``rounds`` rounds at any scale.
+    """
     run = run_folder(spark, "chunked_backfill")
+    if k is None:
+        k = max(1, -(-read_table(spark, folder, "txn_messages").count() // rounds))
     topic_dir = land_topic(spark, folder, join_path(run, "topic"), max_per_file=k)
     table = _result_table(run)
     table.create(spark)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.operators.enrich import messages_to_results
 from tillflow.sinks.keyed_table import KeyedTable, writer_name
+from tillflow.sources.tables import spread
 from tillflow.sources.topic import TopicSource, read_topic_stream
 
 
@@ -33,16 +34,22 @@ def start_stream(df: DataFrame, checkpoint: str, write_batch: Callable[[DataFram
 
 def keyed_batch_writer(table: KeyedTable, checkpoint: str,
                        after_write: Callable[[int], None] | None = None,
-                       version_col: str | None = None) -> Callable[[DataFrame, int], None]:
+                       version_col: str | None = None,
+                       transform: Callable[[DataFrame], DataFrame] | None = None,
+                       ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that writes each batch to ``table``.
 
-    ``version_col`` names a column of the batch holding the row version; by
-    default the version is the batch number. ``after_write`` runs after the
-    write and before the batch is committed.
+    ``transform`` turns the micro-batch into table rows; it runs after the
+    batch is spread over the cluster's cores, so a batch read from few files
+    is still processed in parallel. ``version_col`` names a column holding the
+    row version; by default the version is the batch number. ``after_write``
+    runs after the write and before the batch is committed.
     """
     writer = writer_name(checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if transform is not None:
+            batch = transform(spread(batch))
         version = batch[version_col] if version_col else None
         table.write(batch, writer, batch_id, version=version)
         if after_write is not None:
@@ -61,8 +68,11 @@ def start_consumer(
     after_write: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Start the consumer: topic stream -> stored rows -> keyed table."""
-    rows = messages_to_results(read_topic_stream(spark, source), id_mode=id_mode)
-    return start_stream(rows, checkpoint, keyed_batch_writer(table, checkpoint, after_write), trigger)
+    writer = keyed_batch_writer(
+        table, checkpoint, after_write,
+        transform=lambda batch: messages_to_results(batch, id_mode=id_mode),
+    )
+    return start_stream(read_topic_stream(spark, source), checkpoint, writer, trigger)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
