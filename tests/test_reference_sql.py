@@ -4,7 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from tillflow.plans import csv_jobs, producer_jobs, source_jobs, stream_jobs, table_jobs, topic_jobs
+from tillflow.plans import (
+    csv_jobs,
+    producer_jobs,
+    sales_jobs,
+    source_jobs,
+    stream_jobs,
+    table_jobs,
+    topic_jobs,
+)
 
 from .helpers import assert_same, duck
 
@@ -62,6 +70,9 @@ CASES = [
     (stream_jobs.stream_quarantine_job, topic_jobs.QUARANTINE_BAD_MESSAGES_SQL),
     (stream_jobs.stream_late_alerts_job, stream_jobs.STREAM_LATE_ALERTS_SQL),
     (stream_jobs.stream_upsert_table_job, table_jobs.KEYED_APPEND_SQL),
+    (sales_jobs.basket_size_distribution_job, sales_jobs.BASKET_SIZE_DISTRIBUTION_SQL),
+    (sales_jobs.country_daily_revenue_job, sales_jobs.COUNTRY_DAILY_REVENUE_SQL),
+    (sales_jobs.stream_item_totals_job, sales_jobs.STREAM_ITEM_TOTALS_SQL),
 ]
 
 

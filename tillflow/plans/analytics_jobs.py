@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.cleaning import numeric_repair
+from tillflow.operators.dates import sale_date
 from tillflow.sources.tables import source_rows, stored_rows
 
 _FINITE = "total_cost IS NOT NULL AND NOT isnan(total_cost) AND abs(total_cost) < double('inf')"
@@ -67,18 +68,6 @@ def user_spend_segments_job(spark: SparkSession, folder: str) -> DataFrame:
     return user_spend_segments(stored_rows(spark, folder), source_rows(spark, folder))
 
 
-def sale_date(time_text: str = "transaction_time"):
-    """The calendar date in a time text such as 'Sat Feb 07 12:50:00 IST 2026'; NULL if none."""
-    parts = r"^\s*\S+\s+(\S+)\s+(\d{1,2})\s+\S+\s+\S+\s+(\d{4})\s*\z"
-    text = F.concat_ws(
-        " ",
-        F.regexp_extract(time_text, parts, 3),
-        F.regexp_extract(time_text, parts, 1),
-        F.regexp_extract(time_text, parts, 2),
-    )
-    return F.try_to_timestamp(text, F.lit("yyyy MMM d")).cast("date")
-
-
 def item_demand_forecast(stored: DataFrame, horizon: int = 7, weeks: int = 4) -> DataFrame:
     """Daily quantity forecast per item for the ``horizon`` days after the feed's last day.
 

@@ -40,7 +40,8 @@ from tillflow.streaming.consumer import (
 from tillflow.streaming.running import dedupe_positions, late_alerts, start_update_aggregate
 
 
-def _topic(folder: str, **kw) -> TopicSource:
+def topic_source(folder: str, **kw) -> TopicSource:
+    """The retained topic of a tables folder as a file-backed topic source."""
     return TopicSource(path=folder, glob="txn_messages.parquet", **kw)
 
 
@@ -54,7 +55,7 @@ def feed_to_table_job(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "feed_to_table")
     table = _result_table(run)
     ensure_table(spark, table, RESULT_NAMESPACE, RESULT_TABLE)
-    query = start_consumer(spark, _topic(folder), table, join_path(run, "checkpoint"),
+    query = start_consumer(spark, topic_source(folder), table, join_path(run, "checkpoint"),
                            trigger={"processingTime": "1 second"})
     run_until_caught_up(query)
     return table.read(spark)
@@ -65,7 +66,7 @@ def topic_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "topic_backfill")
     table = _result_table(run)
     table.create(spark)
-    query = start_consumer(spark, _topic(folder), table, join_path(run, "checkpoint"),
+    query = start_consumer(spark, topic_source(folder), table, join_path(run, "checkpoint"),
                            trigger={"availableNow": True})
     run_bounded(query)
     return table.read(spark)
@@ -145,7 +146,7 @@ def topic_read_job(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "topic_read")
     out = join_path(run, "delivered")
     query = (
-        read_topic_stream(spark, _topic(folder)).writeStream.format("parquet")
+        read_topic_stream(spark, topic_source(folder)).writeStream.format("parquet")
         .option("path", out).option("checkpointLocation", join_path(run, "checkpoint"))
         .trigger(availableNow=True).start()
     )
@@ -160,7 +161,7 @@ def microbatch_append_job(spark: SparkSession, folder: str) -> DataFrame:
                        immutable=True)
     table.create(spark)
     checkpoint = join_path(run, "checkpoint")
-    query = start_stream(read_topic_stream(spark, _topic(folder)), checkpoint,
+    query = start_stream(read_topic_stream(spark, topic_source(folder)), checkpoint,
                          keyed_batch_writer(table, checkpoint), trigger={"availableNow": True})
     run_bounded(query)
     return table.read(spark)
@@ -171,7 +172,7 @@ def stream_dedupe_positions_job(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "stream_dedupe_positions")
     out = join_path(run, "deduplicated")
     query = (
-        dedupe_positions(read_topic_stream(spark, _topic(folder))).writeStream.format("parquet")
+        dedupe_positions(read_topic_stream(spark, topic_source(folder))).writeStream.format("parquet")
         .option("path", out).option("checkpointLocation", join_path(run, "checkpoint"))
         .trigger(availableNow=True).start()
     )
@@ -179,8 +180,9 @@ def stream_dedupe_positions_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(out)
 
 
-def _running(spark: SparkSession, job: str, agg: DataFrame, key: list[str],
+def run_running_aggregate(spark: SparkSession, job: str, agg: DataFrame, key: list[str],
              schema: T.StructType) -> DataFrame:
+    """Run an update-mode aggregation into a keyed table until caught up; read the table."""
     run = run_folder(spark, job)
     table = KeyedTable(join_path(run, "result"), schema, key=key)
     table.create(spark)
@@ -193,7 +195,7 @@ def _running(spark: SparkSession, job: str, agg: DataFrame, key: list[str],
 
 def stream_message_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of distinct messages and of NULL payloads."""
-    stream = dedupe_positions(read_topic_stream(spark, _topic(folder)))
+    stream = dedupe_positions(read_topic_stream(spark, topic_source(folder)))
     agg = stream.groupBy(F.lit(0).alias("_one")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("value").isNull()).alias("null_payloads"),
@@ -201,12 +203,12 @@ def stream_message_count_job(spark: SparkSession, folder: str) -> DataFrame:
     schema = T.StructType([T.StructField("_one", T.IntegerType()),
                            T.StructField("messages", T.LongType()),
                            T.StructField("null_payloads", T.LongType())])
-    return _running(spark, "stream_message_count", agg, ["_one"], schema).drop("_one")
+    return run_running_aggregate(spark, "stream_message_count", agg, ["_one"], schema).drop("_one")
 
 
 def stream_country_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running lines and revenue per country over the parsed, repaired stream."""
-    stream = dedupe_positions(read_topic_stream(spark, _topic(folder)))
+    stream = dedupe_positions(read_topic_stream(spark, topic_source(folder)))
     rows = messages_to_results(stream)
     agg = rows.groupBy("country").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("total_cost").alias("revenue")
@@ -214,21 +216,21 @@ def stream_country_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     schema = T.StructType([T.StructField("country", T.StringType()),
                            T.StructField("lines", T.LongType()),
                            T.StructField("revenue", T.DoubleType())])
-    return _running(spark, "stream_country_totals", agg, ["country"], schema)
+    return run_running_aggregate(spark, "stream_country_totals", agg, ["country"], schema)
 
 
 def stream_hourly_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Running messages per UTC hour; late arrivals count in their own hour."""
-    stream = dedupe_positions(read_topic_stream(spark, _topic(folder)))
+    stream = dedupe_positions(read_topic_stream(spark, topic_source(folder)))
     agg = stream.groupBy(utc_hour("timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("messages"))
     schema = T.StructType([T.StructField("hour", T.TimestampType()),
                            T.StructField("messages", T.LongType())])
-    return _running(spark, "stream_hourly_counts", agg, ["hour"], schema)
+    return run_running_aggregate(spark, "stream_hourly_counts", agg, ["hour"], schema)
 
 
 def stream_daily_distinct_users_job(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Running estimate of distinct user tokens per UTC day (HyperLogLog++)."""
-    stream = dedupe_positions(read_topic_stream(spark, _topic(folder)))
+    stream = dedupe_positions(read_topic_stream(spark, topic_source(folder)))
     users = stream.where(F.col("value").isNotNull()).select(
         utc_day_text("timestamp").alias("day"),
         F.substring_index(payload_text("value"), ",", 1).alias("user"),
@@ -236,7 +238,7 @@ def stream_daily_distinct_users_job(spark: SparkSession, folder: str, rsd: float
     agg = users.groupBy("day").agg(F.approx_count_distinct("user", rsd).alias("users"))
     schema = T.StructType([T.StructField("day", T.StringType()),
                            T.StructField("users", T.LongType())])
-    return _running(spark, "stream_daily_distinct_users", agg, ["day"], schema)
+    return run_running_aggregate(spark, "stream_daily_distinct_users", agg, ["day"], schema)
 
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -268,7 +270,7 @@ def stream_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
         finally:
             checked.unpersist()
 
-    stream = dedupe_positions(read_topic_stream(spark, _topic(folder)))
+    stream = dedupe_positions(read_topic_stream(spark, topic_source(folder)))
     query = start_stream(stream, checkpoint, route, trigger={"availableNow": True})
     run_bounded(query)
     return quarantine.read(spark)
@@ -279,7 +281,7 @@ def stream_late_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "stream_late_alerts")
     out = join_path(run, "alerts")
     query = (
-        late_alerts(read_topic_stream(spark, _topic(folder))).writeStream.format("parquet")
+        late_alerts(read_topic_stream(spark, topic_source(folder))).writeStream.format("parquet")
         .outputMode("append").option("path", out)
         .option("checkpointLocation", join_path(run, "checkpoint"))
         .trigger(availableNow=True).start()
@@ -319,7 +321,7 @@ def stream_preview_job(spark: SparkSession, folder: str, n: int = 20) -> DataFra
         )
         preview.write(fresh, writer, batch_id)
 
-    query = start_stream(read_topic_stream(spark, _topic(folder)), checkpoint, keep_first,
+    query = start_stream(read_topic_stream(spark, topic_source(folder)), checkpoint, keep_first,
                          trigger={"availableNow": True})
     run_bounded(query)
     return preview.read(spark)
