@@ -61,9 +61,12 @@ def top_values(df: DataFrame, column: str, k: int = 20, count_col: str = "lines"
     return counts.orderBy(F.col(count_col).desc(), F.col(column).asc()).limit(k)
 
 
-def field_counts(messages: DataFrame, tokens: Column) -> DataFrame:
-    """Messages per number of comma-separated fields (NULL payloads form a group)."""
-    return messages.groupBy(F.size(tokens).cast("int").alias("fields_raw")).agg(
+def field_counts(messages: DataFrame, sizes: Column) -> DataFrame:
+    """Messages per number of comma-separated fields (NULL payloads form a group).
+
+    ``sizes`` is the token count of each payload (negative or NULL for none).
+    """
+    return messages.groupBy(sizes.cast("int").alias("fields_raw")).agg(
         F.count(F.lit(1)).alias("messages")
     ).select(
         F.when(F.col("fields_raw") >= 0, F.col("fields_raw")).cast("int").alias("fields"),

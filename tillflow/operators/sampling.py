@@ -11,6 +11,8 @@ the same partitions, and a draw is a join on the index.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +60,23 @@ def dense_index(df: DataFrame, order_col: str, index_col: str = "idx",
     return indexed, int(total)
 
 
+def bucketed_index(indexed: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
+    """Write the indexed table bucketed (and sorted) by ``idx`` at ``path``; read it back.
+
+    A stream of draws is joined with the index once per micro-batch. Read from
+    a bucketed table, the index side is already partitioned by ``idx``, so each
+    micro-batch shuffles only its draws and never the source table.
+    """
+    spark = indexed.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = "tillflow_draw_index_" + uuid.uuid4().hex
+    (
+        indexed.write.bucketBy(n, "idx").sortBy("idx")
+        .option("path", path).format("parquet").saveAsTable(name)
+    )
+    return spark.table(name)
+
+
 def draw_index(seed: int, draw: Column | str, rows: int) -> Column:
     """Row index picked by ``draw``: a seeded 64-bit hash reduced modulo ``rows``."""
     d = F.col(draw) if isinstance(draw, str) else draw

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.text import delimited_line
 from tillflow.operators.producer import encode_payload, to_envelope
-from tillflow.operators.sampling import dense_index, draw_index, draws_with_replacement
+from tillflow.operators.sampling import (
+    bucketed_index,
+    dense_index,
+    draw_index,
+    draws_with_replacement,
+)
 from tillflow.schemas import SOURCE_FIELDS, TOPIC
 from tillflow.session import join_path, run_folder
 from tillflow.sinks.topic import publish
@@ -61,7 +66,8 @@ def source_replay_stream_job(spark: SparkSession, folder: str, rate: int | None
     """Replay the source table as a paced stream of seeded random draws.
 
     A ``rate-micro-batch`` source numbers the draws and emits ``rate`` of them
-    per one-second trigger; each draw is joined to the indexed source table.
+    per one-second trigger; each draw is joined to the indexed source table,
+    stored bucketed by index so a micro-batch shuffles only its draws.
     The stream is stopped after ``batches`` micro-batches, so the result holds
     draws 0..rate*batches-1 (default rate: a quarter of the table per second).
     """
@@ -71,6 +77,7 @@ def source_replay_stream_job(spark: SparkSession, folder: str, rate: int | None
         raise ValueError("cannot replay an empty source table")
     per_batch = rate if rate is not None else max(1, -(-count // batches))
     run = run_folder(spark, "source_replay_stream")
+    indexed = bucketed_index(indexed, join_path(run, "index"))
     out = join_path(run, "draws")
     ticks = (
         spark.readStream.format("rate-micro-batch")

@@ -107,8 +107,10 @@ FROM (SELECT DISTINCT topic, partition, "offset" FROM txn_messages)
 
 def field_count_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per number of comma-separated fields."""
-    once = distinct_positions(topic_messages(spark, folder))
-    return field_counts(once, split_tokens(payload_text("value")))
+    sized = topic_messages(spark, folder).select(
+        "topic", "partition", "offset", F.size(split_tokens(payload_text("value"))).alias("_n")
+    )
+    return field_counts(distinct_positions(sized), F.col("_n"))
 
 
 FIELD_COUNT_PROFILE_SQL = f"""
@@ -179,9 +181,11 @@ FROM r WHERE "timestamp" < prior
 
 def quarantine_bad_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that fail validation, each with the first reason that applies."""
-    once = distinct_positions(topic_messages(spark, folder))
-    checked = once.select("topic", "partition", "offset", rejection_reason("value").alias("reason"))
-    return checked.where(F.col("reason").isNotNull())
+    checked = topic_messages(spark, folder).select(
+        "topic", "partition", "offset", rejection_reason("value").alias("reason")
+    )
+    # Copies at one position fail alike: keep failing rows, then one per position.
+    return distinct_positions(checked.where(F.col("reason").isNotNull()))
 
 
 def _int_ok(tok: str) -> str:

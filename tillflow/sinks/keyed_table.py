@@ -80,7 +80,10 @@ class KeyedTable:
         """
         keys = [self.key] if isinstance(self.key, str) else list(self.key)
         if self.immutable:
-            return self.versions(spark).drop(VERSION_COLUMN).dropDuplicates(keys)
+            rows = self.versions(spark).drop(VERSION_COLUMN)
+            floating = any(isinstance(f.dataType, (T.FloatType, T.DoubleType)) for f in self.schema.fields)
+            # Without floating-point columns a hash distinct of whole rows is exact.
+            return rows.dropDuplicates(keys) if floating else rows.distinct()
         latest = latest_per_key(self.versions(spark), self.key, VERSION_COLUMN, keep_version=False)
         return latest.select(*[f.name for f in self.schema.fields])
 
