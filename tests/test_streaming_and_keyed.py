@@ -13,7 +13,7 @@ from tillflow.operators.keyed import apply_keyed_writes, latest_per_key
 from tillflow.operators.topic_health import distinct_positions
 from tillflow.plans.stream_jobs import land_topic
 from tillflow.schemas import RESULT_SCHEMA
-from tillflow.sinks.keyed_table import KeyedTable, ensure_table, scan_table
+from tillflow.sinks.keyed_table import KeyedTable, describe_table, ensure_table, scan_table
 from tillflow.sources.topic import TopicSource
 from tillflow.streaming.consumer import run_bounded, start_consumer
 
@@ -146,6 +146,21 @@ def test_keyed_table_replay_and_catalog(spark, scratch_dir):
     assert via_catalog.keys() == got.keys() and via_catalog["a"].user_id == 9
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
     assert props["primary_key"] == "id"
+    described = describe_table(spark, name).collect()
+    assert [r.col_name for r in described] == [f.name for f in RESULT_SCHEMA.fields]
+    assert [r.data_type for r in described][:3] == ["string", "int", "int"]
+    assert [r.is_key for r in described] == [True] + [False] * 9
+
+
+def test_console_preview_runs(spark, small_dir, scratch_dir, capsys):
+    from tillflow.sinks.preview import start_console_preview
+    from tillflow.sources.topic import read_topic_stream
+
+    stream = read_topic_stream(spark, TopicSource(path=small_dir, glob="txn_messages.parquet"))
+    q = start_console_preview(stream.select("partition", "offset"), rows=3,
+                              checkpoint=f"{scratch_dir}/preview", trigger={"availableNow": True})
+    q.awaitTermination()
+    assert q.exception() is None and q.recentProgress
 
 
 def test_topic_landing_keeps_every_envelope(spark, small_dir, landed):

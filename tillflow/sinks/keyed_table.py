@@ -126,6 +126,27 @@ def scan_table(spark: SparkSession, qualified_name: str) -> DataFrame:
     return latest.select(*[c for c in raw.columns if c != version])
 
 
+def describe_table(spark: SparkSession, qualified_name: str) -> DataFrame:
+    """Columns of a catalog table as ``DESCRIBE TABLE`` lists them, with the key flagged.
+
+    The version column of a keyed table is bookkeeping and is left out; the
+    key comes from the table's ``primary_key`` property.
+    """
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {qualified_name}").collect()}
+    keys = set((props.get("primary_key") or "").split(","))
+    hidden = {props.get("version_column")}
+    described = spark.sql(f"DESCRIBE TABLE {qualified_name}").collect()
+    rows = []
+    for r in described:
+        if not r.col_name or r.col_name.startswith("#"):
+            break
+        if r.col_name in hidden:
+            continue
+        rows.append((len(rows) + 1, r.col_name, r.data_type, r.col_name in keys))
+    schema = "position INT, col_name STRING, data_type STRING, is_key BOOLEAN"
+    return spark.createDataFrame(rows, schema)
+
+
 def describe_columns(spark: SparkSession, table: DataFrame, key: str) -> DataFrame:
     """One row per column in table order: position, name, type name and key flag."""
     rows = [
