@@ -39,7 +39,7 @@ def test_late_messages_window_is_partitioned_by_offset_block(spark, sf_dir):
 def test_quarantine_deduplicates_only_failing_rows(spark, sf_dir):
     plan = _plan(topic_jobs.quarantine_bad_messages_job(spark, sf_dir))
     agg = plan.index("HashAggregate")
-    assert "Filter" in plan[agg:] and "isnotnull" in plan[agg:].lower()
+    assert "Generate" in plan[agg:] and "SortAggregate" not in plan
 
 
 def test_sampling_index_avoids_single_partition_window(spark, sf_dir):

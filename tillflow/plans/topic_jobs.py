@@ -181,11 +181,14 @@ FROM r WHERE "timestamp" < prior
 
 def quarantine_bad_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that fail validation, each with the first reason that applies."""
-    checked = topic_messages(spark, folder).select(
-        "topic", "partition", "offset", rejection_reason("value").alias("reason")
-    )
     # Copies at one position fail alike: keep failing rows, then one per position.
-    return distinct_positions(checked.where(F.col("reason").isNotNull()))
+    # Exploding the non-NULL reason keeps failing rows without a filter, which
+    # the optimizer would push below the projection and so evaluate twice.
+    failing = topic_messages(spark, folder).select(
+        "topic", "partition", "offset",
+        F.explode(F.array_compact(F.array(rejection_reason("value")))).alias("reason"),
+    )
+    return distinct_positions(failing)
 
 
 def _int_ok(tok: str) -> str:
