@@ -155,14 +155,20 @@ def topic_read_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def microbatch_append_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Hand each micro-batch to a batch writer that appends it to a folder table."""
+    """Hand each micro-batch to a batch writer that appends it to a folder table.
+
+    Each batch lands in its own folder, replaced if the batch is replayed, and
+    the checkpoint records progress, so restarts neither lose nor repeat rows.
+    """
     run = run_folder(spark, "microbatch_append")
     table = KeyedTable(join_path(run, "folder_table"), ENVELOPE_SCHEMA, key=list(POSITION_COLUMNS),
                        immutable=True)
     table.create(spark)
     checkpoint = join_path(run, "checkpoint")
-    query = start_stream(read_topic_stream(spark, topic_source(folder)), checkpoint,
-                         keyed_batch_writer(table, checkpoint), trigger={"availableNow": True})
+    # Copies are dropped in the stream, so the folder itself holds each position once.
+    stream = dedupe_positions(read_topic_stream(spark, topic_source(folder)))
+    query = start_stream(stream, checkpoint, keyed_batch_writer(table, checkpoint),
+                         trigger={"availableNow": True})
     run_bounded(query)
     return table.read(spark)
 
