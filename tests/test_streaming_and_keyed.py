@@ -172,9 +172,10 @@ def test_topic_landing_keeps_every_envelope(spark, small_dir, landed):
 
 
 def test_late_alert_state_spans_batches(spark, scratch_dir):
-    from tillflow.streaming.running import late_alerts
     from tillflow.schemas import ENVELOPE_SCHEMA
     from tillflow.sinks.topic import publish
+    from tillflow.streaming.consumer import start_stream
+    from tillflow.streaming.running import HIGH_WATER_SCHEMA, LATE_SCHEMA, late_alert_writer
 
     t0 = datetime.datetime(2026, 2, 1, 12, 0, 0)
     # Offsets and times made up for the test: offset 2 is late against offset 1 of the
@@ -190,9 +191,16 @@ def test_late_alert_state_spans_batches(spark, scratch_dir):
         publish(spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1), path=f"{topic}/f{i}")
     stream = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", 1) \
         .option("recursiveFileLookup", "true").parquet(topic)
-    q = (late_alerts(stream).writeStream.format("memory").queryName("late_alerts_test")
-         .outputMode("append").option("checkpointLocation", f"{scratch_dir}/late_ckpt")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = sorted((r.offset, r.lag_us) for r in spark.table("late_alerts_test").collect())
+    alerts = KeyedTable(f"{scratch_dir}/alerts", LATE_SCHEMA, key=["topic", "partition", "offset"])
+    high_water = KeyedTable(f"{scratch_dir}/hw", HIGH_WATER_SCHEMA, key=["topic", "partition"])
+    alerts.create(spark)
+    high_water.create(spark)
+    ckpt = f"{scratch_dir}/late_ckpt"
+    q = start_stream(stream, ckpt, late_alert_writer(alerts, high_water, ckpt),
+                     trigger={"availableNow": True})
+    run_bounded(q)
+    assert len(q.recentProgress) == 3
+    got = sorted((r.offset, r.lag_us) for r in alerts.read(spark).collect())
     assert got == [(2, 30_000_000), (4, 80_000_000)]
+    (state,) = high_water.read(spark).collect()
+    assert state.max_offset == 5

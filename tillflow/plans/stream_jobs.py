@@ -37,7 +37,13 @@ from tillflow.streaming.consumer import (
     start_consumer,
     start_stream,
 )
-from tillflow.streaming.running import dedupe_positions, late_alerts, start_update_aggregate
+from tillflow.streaming.running import (
+    HIGH_WATER_SCHEMA,
+    LATE_SCHEMA,
+    dedupe_positions,
+    late_alert_writer,
+    start_update_aggregate,
+)
 
 
 def topic_source(folder: str, **kw) -> TopicSource:
@@ -285,15 +291,17 @@ def stream_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Flag, as the stream runs, messages behind the newest time seen in their partition."""
     run = run_folder(spark, "stream_late_alerts")
-    out = join_path(run, "alerts")
-    query = (
-        late_alerts(read_topic_stream(spark, topic_source(folder))).writeStream.format("parquet")
-        .outputMode("append").option("path", out)
-        .option("checkpointLocation", join_path(run, "checkpoint"))
-        .trigger(availableNow=True).start()
-    )
+    alerts = KeyedTable(join_path(run, "alerts"), LATE_SCHEMA, key=list(POSITION_COLUMNS),
+                        immutable=True)
+    high_water = KeyedTable(join_path(run, "high_water"), HIGH_WATER_SCHEMA, key=["topic", "partition"])
+    alerts.create(spark)
+    high_water.create(spark)
+    checkpoint = join_path(run, "checkpoint")
+    query = start_stream(read_topic_stream(spark, topic_source(folder)), checkpoint,
+                         late_alert_writer(alerts, high_water, checkpoint),
+                         trigger={"availableNow": True})
     run_bounded(query)
-    return spark.read.parquet(out)
+    return alerts.read(spark)
 
 
 PREVIEW_SCHEMA = T.StructType(

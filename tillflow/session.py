@@ -52,33 +52,3 @@ def join_path(base: str, *parts: str) -> str:
     """Join path parts with '/', for local paths and URIs alike."""
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the session's Python workers.
-
-    Functions run by Python workers (pandas functions of stateful streams) are
-    pickled by reference, so workers must import the package. When it is not
-    installed on the executors, a zip of it is added to the session, as
-    ``--py-files`` would.
-    """
-    import importlib.util
-    import os
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="tillflow-py-"), "tillflow.zip")
-    with zipfile.ZipFile(target, "w") as zf:
-        for base, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    if importlib.util.find_spec("tillflow") is not None:
-        spark.sparkContext.addPyFile(target)
-    _SHIPPED.add(app)

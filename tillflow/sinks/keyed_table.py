@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,8 +59,7 @@ class KeyedTable:
         v = version if version is not None else F.lit(int(batch_id))
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
                         v.cast(self.version_type).alias(VERSION_COLUMN))
-        target = join_path(self.writes_path, f"writer={writer}", f"batch={int(batch_id):020d}")
-        out.write.mode("overwrite").parquet(target)
+        out.write.mode("overwrite").parquet(self.batch_path(writer, batch_id))
 
     def versions(self, spark: SparkSession) -> DataFrame:
         """Every written row with its version, before resolution."""
@@ -70,6 +70,26 @@ class KeyedTable:
             .parquet(self.writes_path)
         )
 
+    def batch_path(self, writer: str, batch_id: int) -> str:
+        return join_path(self.writes_path, f"writer={writer}", f"batch={int(batch_id):020d}")
+
+    def read_batch(self, spark: SparkSession, writer: str, batch_id: int) -> DataFrame:
+        """The rows one batch wrote, without versions; empty when that batch wrote nothing.
+
+        A stream that rewrites its whole small state every batch reads the
+        previous batch's state this way, so reading state costs the same on
+        the millionth batch as on the first, and a replayed batch sees the
+        same state as its first attempt.
+        """
+        names = [f.name for f in self.schema.fields]
+        if batch_id < 0:
+            return spark.createDataFrame([], self.schema)
+        try:
+            return spark.read.schema(self.stored_schema).parquet(self.batch_path(writer, batch_id)) \
+                .select(*names)
+        except AnalysisException:
+            return spark.createDataFrame([], self.schema)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table: the latest version of each key.
 
