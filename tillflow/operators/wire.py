@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.casts import is_lenient_double, lenient_int, strip_edges
+from tillflow.functions.casts import is_strict_number, lenient_int, strip_edges
 from tillflow.schemas import CSV_HEADER, INTEGER_FIELDS, SOURCE_FIELDS
 
 
@@ -73,8 +73,8 @@ def rejection_reason(value: Column | str = "value", header_first_token: str | No
     The first reason that applies: ``null`` (NULL payload), ``encoding``
     (invalid UTF-8), ``empty`` (zero bytes), ``header`` (first token is the
     header's first name), ``fields`` (not exactly eight tokens), ``number``
-    (an integer field is not an integer, or the price not a number; ``nan``
-    passes anywhere).
+    (an integer field is not an integer, or the price not a decimal or
+    exponent number or inf/infinity; the exact text ``nan`` passes anywhere).
     """
     v = F.col(value) if isinstance(value, str) else value
     head = header_first_token if header_first_token is not None else CSV_HEADER.split(",")[0]
@@ -90,7 +90,7 @@ def rejection_reason(value: Column | str = "value", header_first_token: str | No
         if name in INTEGER_FIELDS
     ]
     cost = token(tokens, SOURCE_FIELDS.index("costperitem"))
-    numbers_ok = passes(cost, is_lenient_double(cost))
+    numbers_ok = passes(cost, is_strict_number(cost))
     for check in int_checks:
         numbers_ok = numbers_ok & check
     return (

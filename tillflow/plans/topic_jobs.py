@@ -196,7 +196,9 @@ def _int_ok(tok: str) -> str:
 
 
 def _num_ok(tok: str) -> str:
-    return f"({tok} = 'nan' OR ({q.lenient_double(tok)}) IS NOT NULL)"
+    s = q.strip_edges(tok)
+    return (f"({tok} = 'nan' OR regexp_full_match({s}, "
+            f"'[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))'))")
 
 
 QUARANTINE_BAD_MESSAGES_SQL = f"""
