@@ -204,3 +204,11 @@ def test_late_alert_state_spans_batches(spark, scratch_dir):
     assert got == [(2, 30_000_000), (4, 80_000_000)]
     (state,) = high_water.read(spark).collect()
     assert state.max_offset == 5
+
+
+def test_batch_read_of_a_topic_folder(spark, small_dir, landed):
+    from tillflow.sources.topic import read_topic
+
+    whole = read_topic(spark, TopicSource(path=landed))
+    one_file = read_topic(spark, TopicSource(path=small_dir, glob="txn_messages.parquet"))
+    assert whole.count() == one_file.count() == spark.read.parquet(f"{small_dir}/txn_messages.parquet").count()
