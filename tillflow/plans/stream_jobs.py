@@ -90,8 +90,7 @@ def land_topic(spark: SparkSession, folder: str, target: str, max_per_file: int
     ``maxOffsetsPerTrigger`` would.
     """
     messages = read_table(spark, folder, "txn_messages")
-    publish(messages.repartition(max(1, spark.sparkContext.defaultParallelism)), path=target,
-            max_records_per_file=max_per_file)
+    publish(messages, path=target, max_records_per_file=max_per_file)
     return target
 
 

@@ -27,6 +27,7 @@ class TopicSource:
     topic: str = TOPIC
     starting_offsets: str = "earliest"
     max_offsets_per_trigger: int | None = None
+    min_partitions: int | None = None
     max_files_per_trigger: int | None = None
     options: dict[str, str] = field(default_factory=dict)
 
@@ -42,6 +43,9 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
         )
         if source.max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(source.max_offsets_per_trigger))
+        if source.min_partitions:
+            # Split a busy topic partition's offset range over several tasks.
+            reader = reader.option("minPartitions", str(source.min_partitions))
         for k, v in source.options.items():
             reader = reader.option(k, v)
         return reader.load().select(*[f.name for f in ENVELOPE_SCHEMA.fields])
