@@ -24,10 +24,14 @@ def test_position_dedupe_is_hash_based(spark, sf_dir):
 
 
 def test_keyed_merge_filters_the_base_with_an_anti_join(spark, sf_dir):
-    plan = _plan(table_jobs.keyed_append_job(spark, sf_dir))
+    from tillflow.operators.keyed import apply_keyed_writes
+
+    base = spark.read.parquet(f"{sf_dir}/stored_txns.parquet")
+    writes = spark.read.parquet(f"{sf_dir}/txn_upserts.parquet")
+    plan = _plan(apply_keyed_writes(base, writes, "id", "batch_id"))
     assert "LeftAnti" in plan
-    # Only the writes are resolved per key: one max_by aggregation, over the writes' scan.
-    assert plan.count("max_by") == 2  # partial and final
+    # Only the writes are resolved per key: one max_by aggregation, partial and final.
+    assert plan.count("max_by") == 2
 
 
 def test_late_messages_window_is_partitioned_by_offset_block(spark, sf_dir):
@@ -36,12 +40,6 @@ def test_late_messages_window_is_partitioned_by_offset_block(spark, sf_dir):
     assert windows and any("_block" in w.split("windowspecdefinition(")[1].split(",")[2] for w in windows)
 
 
-def test_quarantine_deduplicates_only_failing_rows(spark, sf_dir):
-    plan = _plan(topic_jobs.quarantine_bad_messages_job(spark, sf_dir))
-    agg = plan.index("HashAggregate")
-    assert "Generate" in plan[agg:] and "SortAggregate" not in plan
-
-
 def test_sampling_index_avoids_single_partition_window(spark, sf_dir):
     plan = _plan(source_jobs.source_sample_job(spark, sf_dir, n=10))
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]

@@ -212,3 +212,18 @@ def test_batch_read_of_a_topic_folder(spark, small_dir, landed):
     whole = read_topic(spark, TopicSource(path=landed))
     one_file = read_topic(spark, TopicSource(path=small_dir, glob="txn_messages.parquet"))
     assert whole.count() == one_file.count() == spark.read.parquet(f"{small_dir}/txn_messages.parquet").count()
+
+
+def test_rewriting_a_batch_folder_leaves_the_merge_unchanged(spark, small_dir, scratch_dir):
+    from tillflow.plans.table_jobs import write_keyed_batches
+
+    writes = spark.read.parquet(f"{small_dir}/txn_upserts.parquet")
+    base = spark.read.parquet(f"{small_dir}/stored_txns.parquet")
+    path = f"{scratch_dir}/batches"
+    write_keyed_batches(writes, path)
+    before = rows_of(apply_keyed_writes(base, spark.read.parquet(path), "id", "batch_id"))
+    first = writes.agg(F.min("batch_id")).first()[0]
+    write_keyed_batches(writes.where(F.col("batch_id") == first), path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == writes.count()
+    assert rows_of(apply_keyed_writes(base, stored, "id", "batch_id")) == before

@@ -17,6 +17,7 @@ from tillflow.operators.reports import (
 )
 from tillflow.operators.upserts import upsert_batch_summary
 from tillflow.schemas import RESULT_COLUMNS, RESULT_KEY
+from tillflow.session import join_path, run_folder
 from tillflow.sinks.keyed_table import describe_columns
 from tillflow.sources.tables import stored_rows, upsert_batches
 
@@ -52,14 +53,35 @@ def count_result_table_job(spark: SparkSession, folder: str) -> DataFrame:
 COUNT_RESULT_TABLE_SQL = "SELECT count(*) AS row_count FROM stored_txns"
 
 
+def write_keyed_batches(writes: DataFrame, path: str, batch: str = "batch_id") -> None:
+    """Store keyed write batches in ``path``, one folder per batch.
+
+    Dynamic partition overwrite replaces exactly the folders of the batches
+    being written, so writing a batch again leaves the others alone and puts
+    the same rows back: a replay changes nothing.
+    """
+    (
+        writes.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(batch)
+        .parquet(path)
+    )
+
+
 def keyed_append_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The result table after applying every keyed write batch: latest batch wins."""
-    return apply_keyed_writes(
+    """Apply every keyed write batch to the result table (latest batch wins) and write the merged table."""
+    run = run_folder(spark, "keyed_append")
+    batches = join_path(run, "batches")
+    write_keyed_batches(upsert_batches(spark, folder), batches)
+    merged = apply_keyed_writes(
         stored_rows(spark, folder).select(*RESULT_COLUMNS),
-        upsert_batches(spark, folder),
+        spark.read.parquet(batches),
         key=RESULT_KEY,
         version="batch_id",
     )
+    table = join_path(run, "result_table")
+    merged.write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
 
 
 _RESULT_LIST = ", ".join(RESULT_COLUMNS)

@@ -24,6 +24,8 @@ from tillflow.operators.wire import (
     split_tokens,
 )
 from tillflow.plans import sql_text as q
+from tillflow.operators.enrich import messages_to_results
+from tillflow.session import join_path, run_folder
 from tillflow.sources.tables import topic_messages
 
 MSG = q.DISTINCT_MESSAGES
@@ -48,8 +50,10 @@ SELECT partition, "offset", string_split({q.PAYLOAD_TEXT}, ',') AS tokens FROM t
 
 
 def parse_messages_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed staging records by position, without repair, once per position."""
-    return parse_messages(distinct_positions(topic_messages(spark, folder)))
+    """Typed staging records by position, without repair, once per position, written to a staging table."""
+    staging = join_path(run_folder(spark, "parse_messages"), "staging")
+    parse_messages(distinct_positions(topic_messages(spark, folder))).write.parquet(staging)
+    return spark.read.parquet(staging)
 
 
 PARSE_MESSAGES_SQL = f"""
@@ -180,15 +184,24 @@ FROM r WHERE "timestamp" < prior
 
 
 def quarantine_bad_messages_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that fail validation, each with the first reason that applies."""
-    # Copies at one position fail alike: keep failing rows, then one per position.
-    # Exploding the non-NULL reason keeps failing rows without a filter, which
-    # the optimizer would push below the projection and so evaluate twice.
-    failing = topic_messages(spark, folder).select(
-        "topic", "partition", "offset",
-        F.explode(F.array_compact(F.array(rejection_reason("value")))).alias("reason"),
-    )
-    return distinct_positions(failing)
+    """Validate messages: clean ones go on to the result table, failing ones to a quarantine table.
+
+    Each position is validated once; the checked messages are kept for the
+    two writes, clean messages are parsed and repaired into result rows, and
+    the quarantine table holds position and the first reason that applies.
+    """
+    run = run_folder(spark, "quarantine_bad_messages")
+    checked = distinct_positions(topic_messages(spark, folder)) \
+        .withColumn("reason", rejection_reason("value")).persist()
+    try:
+        clean = checked.where(F.col("reason").isNull()).drop("reason")
+        messages_to_results(clean).write.parquet(join_path(run, "result_table"))
+        quarantine = join_path(run, "quarantine")
+        checked.where(F.col("reason").isNotNull()) \
+            .select("topic", "partition", "offset", "reason").write.parquet(quarantine)
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(quarantine)
 
 
 def _int_ok(tok: str) -> str:
