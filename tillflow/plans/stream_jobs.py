@@ -26,7 +26,8 @@ from tillflow.schemas import (
     RESULT_TABLE,
 )
 from tillflow.session import join_path, run_folder
-from tillflow.sinks.keyed_table import KeyedTable, ensure_table, writer_name
+from tillflow.operators.keyed import apply_keyed_writes
+from tillflow.sinks.keyed_table import VERSION_COLUMN, KeyedTable, ensure_table, writer_name
 from tillflow.sinks.topic import publish
 from tillflow.sources.tables import read_table
 from tillflow.sources.topic import TopicSource, read_topic_stream
@@ -341,13 +342,16 @@ def stream_preview_job(spark: SparkSession, folder: str, n: int = 20) -> DataFra
 
 
 def stream_upsert_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream keyed write batches into the result table; the highest batch id wins."""
+    """Stream keyed write batches into the result table; the highest batch id wins.
+
+    The stream keeps only the writes, each micro-batch in its own folder; the
+    stored table is read where it lies and merged with the latest write per
+    id, so it is never copied, sorted or grouped.
+    """
     run = run_folder(spark, "stream_upsert_table")
-    # Keyed writes carry new rows for existing ids: resolve by version.
-    table = KeyedTable(join_path(run, "result_table"), RESULT_SCHEMA, key=RESULT_KEY)
-    base = read_table(spark, folder, "stored_txns").select(*[f.name for f in RESULT_SCHEMA.fields])
-    # Batch numbers are never negative, so the stored rows rank below every write.
-    table.write(base, "base", 0, version=F.lit(-1))
+    # Keyed writes carry new rows for existing ids: resolve by version (the batch id).
+    writes = KeyedTable(join_path(run, "writes"), RESULT_SCHEMA, key=RESULT_KEY)
+    writes.create(spark)
     upsert_schema = read_table(spark, folder, "txn_upserts").schema
     stream = (
         spark.readStream.schema(upsert_schema).option("pathGlobFilter", "txn_upserts.parquet")
@@ -355,10 +359,11 @@ def stream_upsert_table_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     checkpoint = join_path(run, "checkpoint")
     query = start_stream(stream, checkpoint,
-                         keyed_batch_writer(table, checkpoint, version_col="batch_id"),
+                         keyed_batch_writer(writes, checkpoint, version_col="batch_id"),
                          trigger={"availableNow": True})
     run_bounded(query)
-    return table.read(spark)
+    base = read_table(spark, folder, "stored_txns").select(*[f.name for f in RESULT_SCHEMA.fields])
+    return apply_keyed_writes(base, writes.versions(spark), RESULT_KEY, VERSION_COLUMN)
 
 
 # Reference results of the streaming jobs, in DuckDB SQL over the same tables.
