@@ -10,7 +10,7 @@ from tillflow.operators.enrich import messages_to_results
 from tillflow.plans import sql_text as q
 from tillflow.operators.dates import sale_date
 from tillflow.plans.stream_jobs import run_running_aggregate, topic_source
-from tillflow.sources.tables import stored_rows
+from tillflow.sources.tables import source_rows, stored_rows
 from tillflow.sources.topic import read_topic_stream
 from tillflow.streaming.running import dedupe_positions
 
@@ -98,3 +98,80 @@ SELECT item_code, count(*) AS lines, sum(number_of_items_purchased)::BIGINT AS i
        sum(total_cost) AS revenue
 FROM r GROUP BY item_code
 """
+
+
+def returns_by_item(source: DataFrame) -> DataFrame:
+    """Sale and return lines per item code of the source table, before repair.
+
+    One row per item code (NULL is a group): sale_lines (quantity > 0),
+    return_lines (quantity < 0), returned_items (minus the negative quantities)
+    and return_share = return_lines / (sale_lines + return_lines), NULL when
+    the item has neither.
+    """
+    q = F.col("numberofitemspurchased")
+    agg = source.groupBy("itemcode").agg(
+        F.count_if(q > 0).alias("sale_lines"),
+        F.count_if(q < 0).alias("return_lines"),
+        F.coalesce(-F.sum(F.when(q < 0, q)), F.lit(0)).cast("bigint").alias("returned_items"),
+    )
+    moved = F.col("sale_lines") + F.col("return_lines")
+    return agg.withColumn(
+        "return_share", F.when(moved > 0, F.col("return_lines") / moved)
+    )
+
+
+def returns_by_item_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Return lines and return share per item code of the source table."""
+    return returns_by_item(source_rows(spark, folder))
+
+
+RETURNS_BY_ITEM_SQL = """
+SELECT itemcode,
+       count(*) FILTER (WHERE numberofitemspurchased > 0) AS sale_lines,
+       count(*) FILTER (WHERE numberofitemspurchased < 0) AS return_lines,
+       coalesce(-sum(numberofitemspurchased) FILTER (WHERE numberofitemspurchased < 0), 0)::BIGINT
+         AS returned_items,
+       CASE WHEN count(*) FILTER (WHERE numberofitemspurchased <> 0) > 0
+            THEN (count(*) FILTER (WHERE numberofitemspurchased < 0))::DOUBLE
+                 / count(*) FILTER (WHERE numberofitemspurchased <> 0) END AS return_share
+FROM txn_rows GROUP BY itemcode
+"""
+
+
+def repeat_buyer_share(stored: DataFrame) -> DataFrame:
+    """Per sale month: buyers, buyers with two or more baskets, and their share.
+
+    The month comes from the time text; rows without a readable date are left
+    out. Buyers are user ids as stored (guests are one id, as the table keeps
+    them). Two aggregations: baskets per (month, user), then users per month.
+    """
+    dated = stored.select(
+        F.date_trunc("month", sale_date()).cast("date").alias("month"), "user_id", "transaction_id"
+    ).where(F.col("month").isNotNull())
+    per_user = dated.groupBy("month", "user_id").agg(F.count_distinct("transaction_id").alias("baskets"))
+    monthly = per_user.groupBy("month").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("baskets") >= 2).alias("repeat_buyers"),
+    )
+    return monthly.withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers"))
+
+
+def repeat_buyer_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly share of buyers with more than one basket, from the stored table."""
+    return repeat_buyer_share(stored_rows(spark, folder))
+
+
+REPEAT_BUYER_SHARE_SQL = """
+WITH d AS (
+  SELECT CAST(date_trunc('month', try_strptime(
+           regexp_extract(transaction_time, '^\\s*\\S+\\s+\\S+\\s+\\S+\\s+\\S+\\s+\\S+\\s+(\\d{4})\\s*$', 1)
+           || ' ' || regexp_extract(transaction_time, '^\\s*\\S+\\s+(\\S+)\\s+', 1)
+           || ' ' || regexp_extract(transaction_time, '^\\s*\\S+\\s+\\S+\\s+(\\d{1,2})\\s+', 1),
+           '%Y %b %d')) AS DATE) AS month, user_id, transaction_id
+  FROM stored_txns),
+     u AS (SELECT month, user_id, count(DISTINCT transaction_id) AS baskets FROM d
+           WHERE month IS NOT NULL GROUP BY 1, 2)
+SELECT month, count(*) AS buyers, count(*) FILTER (WHERE baskets >= 2) AS repeat_buyers,
+       (count(*) FILTER (WHERE baskets >= 2))::DOUBLE / count(*) AS repeat_share
+FROM u GROUP BY month
+"""
