@@ -61,7 +61,8 @@ def feed_to_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """The consumer job: stream the topic into the keyed result table until caught up."""
     run = run_folder(spark, "feed_to_table")
     table = _result_table(run)
-    ensure_table(spark, table, RESULT_NAMESPACE, RESULT_TABLE)
+    ensure_table(spark, table, RESULT_NAMESPACE, RESULT_TABLE,
+                 namespace_location=join_path(run, f"{RESULT_NAMESPACE}.db"))
     query = start_consumer(spark, topic_source(folder), table, join_path(run, "checkpoint"),
                            trigger={"processingTime": "1 second"})
     run_until_caught_up(query)

@@ -114,14 +114,17 @@ class KeyedTable:
         )
 
 
-def ensure_table(spark: SparkSession, table: KeyedTable, namespace: str, name: str) -> str:
+def ensure_table(spark: SparkSession, table: KeyedTable, namespace: str, name: str,
+                 namespace_location: str | None = None) -> str:
     """Create the namespace and the catalog table over ``table`` if missing.
 
     Returns the qualified table name. The key and version column are kept as
-    table properties, so readers know how to resolve the versions.
+    table properties, so readers know how to resolve the versions. Without
+    ``namespace_location`` a new namespace goes to the session's warehouse.
     """
     table.create(spark)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    where = f" LOCATION '{namespace_location}'" if namespace_location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`{where}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.stored_schema.fields)
     location = table.writes_path.replace("'", "\\'")
     key = table.key if isinstance(table.key, str) else ",".join(table.key)
