@@ -9,7 +9,6 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tillflow.functions.casts import lenient_double, lenient_int
 from tillflow.functions.text import double_text
