@@ -14,15 +14,22 @@ def table_path(folder: str, name: str) -> str:
     return join_path(folder, f"{name}.parquet")
 
 
+# Scans of fewer tasks than this (and than the cores) are spread over the cores.
+FEW_TASKS = 32
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer tasks than there are cores.
+    """Spread a scan over all cores when it yields only a handful of tasks.
 
     A small file stored as one row group is read by one task, and every
-    narrow step after it would run in that task. Large inputs split into many
-    more tasks than cores and are left as they are.
+    narrow step after it would run in that task. Only scans of fewer than
+    ``FEW_TASKS`` tasks (and fewer than the cores) are spread; a table already
+    split into many tasks is left alone, so a big cluster never reshuffles a
+    moderately sized table just to use every core.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    tasks = df.rdd.getNumPartitions()
+    if tasks < min(cores, FEW_TASKS):
         return df.repartition(cores)
     return df
 
