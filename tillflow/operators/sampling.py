@@ -7,6 +7,11 @@ column, each row gets its position within its partition, and each partition
 gets the number of rows before it (one small count per partition). The
 indexed table is materialised once in the checkpoint folder, so both passes see
 the same partitions, and a draw is a join on the index.
+
+A handful of draws (a preview) needs no index: each draw takes the row with
+the smallest seeded hash, found by one hash aggregation over the keys.
+Bernoulli samples keep a row when a seeded hash of its key falls below the
+fraction, so they do not depend on how the table is split into tasks.
 """
 
 from __future__ import annotations
