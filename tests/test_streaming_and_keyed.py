@@ -227,3 +227,22 @@ def test_rewriting_a_batch_folder_leaves_the_merge_unchanged(spark, small_dir, s
     stored = spark.read.parquet(path)
     assert stored.count() == writes.count()
     assert rows_of(apply_keyed_writes(base, stored, "id", "batch_id")) == before
+
+
+def test_consumer_job_creates_namespace_and_table(spark, small_dir):
+    from tillflow.plans.stream_jobs import feed_to_table_job
+
+    rows = feed_to_table_job(spark, small_dir)
+    assert rows.count() > 0
+    assert spark.catalog.databaseExists("transaction_data")
+    assert spark.catalog.tableExists("transaction_data.transaction_data_table")
+
+
+def test_random_ids_are_unique_version_4_uuids(spark, small_dir):
+    import re
+
+    messages = spark.read.parquet(f"{small_dir}/txn_messages.parquet")
+    ids = [r.id for r in messages_to_results(messages, id_mode="random").select("id").collect()]
+    assert len(ids) == len(set(ids)) == messages.count()
+    pattern = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
+    assert all(pattern.fullmatch(i) for i in ids)
