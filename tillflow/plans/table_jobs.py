@@ -16,15 +16,23 @@ from tillflow.operators.reports import (
     user_totals,
 )
 from tillflow.operators.upserts import upsert_batch_summary
-from tillflow.schemas import RESULT_COLUMNS, RESULT_KEY
-from tillflow.session import join_path, run_folder
-from tillflow.sinks.keyed_table import describe_columns
-from tillflow.sources.tables import stored_rows, upsert_batches
+from tillflow.schemas import RESULT_COLUMNS, RESULT_KEY, RESULT_NAMESPACE
+from tillflow.session import checkpoint_root, join_path, run_folder
+from tillflow.sinks.keyed_table import describe_table, register_table
+from tillflow.sources.tables import stored_rows, table_path, upsert_batches
 
 
 def describe_result_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Columns of the result table with position, type and whether they are the key."""
-    return describe_columns(spark, stored_rows(spark, folder), key=RESULT_KEY)
+    """Columns of the result table with position, type and whether they are the key.
+
+    The stored table is declared in the catalog (namespace and table created if
+    missing, the key kept as a table property) and described from there.
+    """
+    name = register_table(
+        spark, table_path(folder, "stored_txns"), RESULT_NAMESPACE, RESULT_KEY,
+        namespace_location=join_path(checkpoint_root(spark), "catalog", f"{RESULT_NAMESPACE}.db"),
+    )
+    return describe_table(spark, name)
 
 
 DESCRIBE_RESULT_TABLE_SQL = """

@@ -137,6 +137,25 @@ def ensure_table(spark: SparkSession, table: KeyedTable, namespace: str, name: s
     return f"`{namespace}`.`{name}`"
 
 
+def register_table(spark: SparkSession, location: str, namespace: str, key: str,
+                   namespace_location: str | None = None, fmt: str = "parquet") -> str:
+    """Declare an existing stored table in the catalog (created if missing), with its key.
+
+    The table is external: it points at ``location`` and dropping it never
+    touches the data. Its name is derived from the location, so two stores
+    never share a catalog entry. Returns the qualified name.
+    """
+    where = f" LOCATION '{namespace_location}'" if namespace_location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`{where}")
+    name = "stored_" + hashlib.sha1(location.encode("utf-8")).hexdigest()[:12]
+    path = location.replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` USING {fmt} LOCATION '{path}' "
+        f"TBLPROPERTIES ('primary_key' = '{key}')"
+    )
+    return f"`{namespace}`.`{name}`"
+
+
 def scan_table(spark: SparkSession, qualified_name: str) -> DataFrame:
     """Read a catalog keyed table resolved to the latest row per key."""
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {qualified_name}").collect()}
@@ -168,13 +187,3 @@ def describe_table(spark: SparkSession, qualified_name: str) -> DataFrame:
         rows.append((len(rows) + 1, r.col_name, r.data_type, r.col_name in keys))
     schema = "position INT, col_name STRING, data_type STRING, is_key BOOLEAN"
     return spark.createDataFrame(rows, schema)
-
-
-def describe_columns(spark: SparkSession, table: DataFrame, key: str) -> DataFrame:
-    """One row per column in table order: position, name, type name and key flag."""
-    rows = [
-        (i + 1, f.name, f.dataType.simpleString(), f.name == key)
-        for i, f in enumerate(table.schema.fields)
-    ]
-    schema = "position INT, col_name STRING, data_type STRING, is_key BOOLEAN"
-    return spark.createDataFrame(rows, schema)
