@@ -77,13 +77,15 @@ def write_keyed_batches(writes: DataFrame, path: str, batch: str = "batch_id") -
 
 
 def keyed_append_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every keyed write batch to the result table (latest batch wins) and write the merged table."""
+    """Apply every keyed write batch to the result table (latest batch wins) and write the merged table.
+
+    The merge is a function of the stored rows and the batches, so applying a
+    batch again, or any batch twice, writes the same table.
+    """
     run = run_folder(spark, "keyed_append")
-    batches = join_path(run, "batches")
-    write_keyed_batches(upsert_batches(spark, folder), batches)
     merged = apply_keyed_writes(
         stored_rows(spark, folder).select(*RESULT_COLUMNS),
-        spark.read.parquet(batches),
+        upsert_batches(spark, folder),
         key=RESULT_KEY,
         version="batch_id",
     )
