@@ -36,3 +36,16 @@ def test_job_writes_result(spark, small_dir, scratch_dir):
                                   output=f"{scratch_dir}/out", format="parquet"))
     assert spark.read.parquet(f"{scratch_dir}/out").first().row_count > 0
     assert callable(main)
+
+
+def test_preview_once_reads_the_topic(spark, small_dir):
+    import argparse
+
+    from tillflow.cli import preview
+
+    query = preview(spark, argparse.Namespace(topic_path=small_dir, topic_glob="txn_messages.parquet",
+                                      bootstrap_servers=None, topic="transaction_data",
+                                      max_per_trigger=None, max_files_per_trigger=None,
+                                      n=3, interval="1 second", once=True))
+    assert query.exception() is None
+    assert sum(p["numInputRows"] for p in query.recentProgress) > 0

@@ -3,6 +3,7 @@
 ``consume``  run the consumer stream into the keyed result table until stopped
              (or, with ``--once``, until everything retained is processed);
 ``produce``  draw source rows and publish them to the topic;
+``preview``  print the first messages of each micro-batch of the topic as text;
 ``job``      run one named job over a tables folder and write its result.
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster,
@@ -77,6 +78,21 @@ def produce(spark: SparkSession, args) -> None:
     publish(messages, path=args.topic_path, bootstrap_servers=args.bootstrap_servers, topic=args.topic)
 
 
+def preview(spark: SparkSession, args):
+
+    from tillflow.operators.wire import payload_text
+    from tillflow.sinks.preview import start_console_preview
+    from tillflow.sources.topic import read_topic_stream
+
+    lines = read_topic_stream(spark, _topic(args)).select(
+        "partition", "offset", payload_text("value").alias("line")
+    )
+    trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
+    query = start_console_preview(lines, rows=args.n, trigger=trigger)
+    query.awaitTermination()
+    return query
+
+
 def job(spark: SparkSession, args) -> None:
     result = find_job(args.name)(spark, args.tables)
     result.write.mode("overwrite").format(args.format).save(args.output)
@@ -108,6 +124,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("-n", type=int)
     p.add_argument("--seed", type=int, default=42)
 
+    v = sub.add_parser("preview", help="print live topic messages as text")
+    topic_args(v)
+    v.add_argument("-n", type=int, default=20)
+    v.add_argument("--interval", default="5 seconds")
+    v.add_argument("--once", action="store_true")
+
     j = sub.add_parser("job", help="run one job over a tables folder")
     j.add_argument("name")
     j.add_argument("--tables", required=True)
@@ -116,4 +138,4 @@ def main(argv: list[str] | None = None) -> None:
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tillflow-{args.command}").getOrCreate()
-    {"consume": consume, "produce": produce, "job": job}[args.command](spark, args)
+    {"consume": consume, "produce": produce, "preview": preview, "job": job}[args.command](spark, args)
