@@ -246,3 +246,23 @@ def test_random_ids_are_unique_version_4_uuids(spark, small_dir):
     assert len(ids) == len(set(ids)) == messages.count()
     pattern = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
     assert all(pattern.fullmatch(i) for i in ids)
+
+
+def test_exact_distinct_keeps_negative_zero_nan_and_infinities(spark):
+    from tillflow.operators.keyed import exact_distinct
+
+    vals = [-0.0, 0.0, float("nan"), float("inf"), float("-inf"), 0.30000000000000004, None]
+    rows = [(i, v) for i, v in enumerate(vals)] * 2
+    got = sorted(exact_distinct(spark.createDataFrame(rows, "k INT, v DOUBLE")).collect())
+    assert len(got) == len(vals)
+    for r in got:
+        v = vals[r.k]
+        if v is None:
+            assert r.v is None
+        elif math.isnan(v):
+            assert math.isnan(r.v)
+        else:
+            assert r.v == v and math.copysign(1, r.v) == math.copysign(1, v)
+    plan = exact_distinct(spark.createDataFrame(rows, "k INT, v DOUBLE"))._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "SortAggregate" not in plan

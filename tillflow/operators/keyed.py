@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str,
@@ -54,3 +55,20 @@ def distinct_content(df: DataFrame, key: str) -> DataFrame:
     content = [c for c in df.columns if c != key]
     kept = df.groupBy(*content).agg(F.min_by(F.struct(*df.columns), F.col(key)).alias("_row"))
     return kept.select("_row.*")
+
+
+def exact_distinct(rows: DataFrame) -> DataFrame:
+    """Distinct rows, hash-based, keeping every value bit for bit.
+
+    A plain ``distinct`` groups 0.0 with -0.0 and outputs 0.0. Floating-point
+    columns are therefore carried as their exact text (which tells -0.0, NaN
+    and the infinities apart) through the distinct and read back after it.
+    """
+    floating = [f.name for f in rows.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))]
+    if not floating:
+        return rows.distinct()
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    as_text = rows.select(*[F.col(c).cast("string").alias(c) if c in floating else F.col(c)
+                            for c in rows.columns])
+    return as_text.distinct().select(*[F.col(c).cast(types[c]).alias(c) if c in floating else F.col(c)
+                                       for c in rows.columns])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.operators.keyed import latest_per_key
+from tillflow.operators.keyed import exact_distinct, latest_per_key
 from tillflow.session import join_path
 
 VERSION_COLUMN = "_version"
@@ -94,16 +94,12 @@ class KeyedTable:
         """The table: the latest version of each key.
 
         For an ``immutable`` table every version of a key holds the same row
-        (a replayed message parses to the same row), so any copy per key will
-        do. (A ``distinct`` of whole rows would be hash-based but folds -0.0
-        into 0.0, so the rows are deduplicated on the key alone.)
+        (a replayed message parses to the same row), so a hash distinct of
+        whole rows resolves it; see :func:`exact_distinct`.
         """
         keys = [self.key] if isinstance(self.key, str) else list(self.key)
         if self.immutable:
-            rows = self.versions(spark).drop(VERSION_COLUMN)
-            floating = any(isinstance(f.dataType, (T.FloatType, T.DoubleType)) for f in self.schema.fields)
-            # Without floating-point columns a hash distinct of whole rows is exact.
-            return rows.dropDuplicates(keys) if floating else rows.distinct()
+            return exact_distinct(self.versions(spark).drop(VERSION_COLUMN))
         latest = latest_per_key(self.versions(spark), self.key, VERSION_COLUMN, keep_version=False)
         return latest.select(*[f.name for f in self.schema.fields])
 
