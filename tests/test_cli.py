@@ -49,3 +49,9 @@ def test_preview_once_reads_the_topic(spark, small_dir):
                                       n=3, interval="1 second", once=True))
     assert query.exception() is None
     assert sum(p["numInputRows"] for p in query.recentProgress) > 0
+
+
+def test_main_parses_arguments_and_runs_a_job(spark, small_dir, scratch_dir):
+    main(["job", "country_totals", "--tables", small_dir, "--output", f"{scratch_dir}/ct"])
+    out = spark.read.parquet(f"{scratch_dir}/ct")
+    assert out.columns == ["country", "lines", "items", "revenue"] and out.count() > 0
