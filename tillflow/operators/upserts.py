@@ -18,7 +18,11 @@ def upsert_batch_summary(stored: DataFrame, writes: DataFrame, key: str = "id",
         F.count(F.lit(1)).alias("writes"),
     )
     first = writes.groupBy(key).agg(F.min(batch).alias(batch))
-    created = first.join(stored.select(key), key, "left_anti").groupBy(batch).agg(
+    # The written ids are the small side: find which of them the stored table
+    # holds with the written ids as the join's build side (broadcast by
+    # adaptive execution when small), so the stored table is scanned, not shuffled.
+    existing = stored.select(key).join(first.select(key), key, "left_semi")
+    created = first.join(existing, key, "left_anti").groupBy(batch).agg(
         F.count(F.lit(1)).alias("new_ids")
     )
     out = per_batch.join(created, batch, "left").withColumn(
