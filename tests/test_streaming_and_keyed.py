@@ -266,3 +266,19 @@ def test_exact_distinct_keeps_negative_zero_nan_and_infinities(spark):
     plan = exact_distinct(spark.createDataFrame(rows, "k INT, v DOUBLE"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "SortAggregate" not in plan
+
+
+def test_running_hourly_counts_over_many_batches_equal_the_batch_report(spark, small_dir, landed):
+    from pyspark.sql import types as T
+
+    from tillflow.operators.topic_health import hourly_counts, utc_hour
+    from tillflow.plans.stream_jobs import run_running_aggregate
+    from tillflow.sources.topic import read_topic_stream
+    from tillflow.streaming.running import dedupe_positions
+
+    stream = dedupe_positions(read_topic_stream(spark, TopicSource(path=landed, max_files_per_trigger=1)))
+    agg = stream.groupBy(utc_hour("timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("messages"))
+    schema = T.StructType([T.StructField("hour", T.TimestampType()), T.StructField("messages", T.LongType())])
+    running = run_running_aggregate(spark, "hourly_test", agg, ["hour"], schema)
+    batch = hourly_counts(spark.read.parquet(f"{small_dir}/txn_messages.parquet"), with_null_payloads=False)
+    assert rows_of(running) == rows_of(batch)
