@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.text import delimited_line
 from tillflow.operators.producer import encode_payload, to_envelope
-from tillflow.operators.sampling import (
-    bucketed_index,
-    dense_index,
-    draw_index,
-    draws_with_replacement,
-)
+from tillflow.operators.sampling import dense_index, draws_with_replacement
 from tillflow.schemas import SOURCE_FIELDS, TOPIC
 from tillflow.session import join_path, run_folder
 from tillflow.sinks.topic import publish
 from tillflow.sources.tables import csv_lines, source_rows
+from tillflow.streaming.replay import start_replay
 
 
 def source_to_topic_job(spark: SparkSession, folder: str, n: int | None = None,
@@ -65,37 +61,18 @@ def source_replay_stream_job(spark: SparkSession, folder: str, rate: int | None
                              batches: int = 4, seed: int = 42) -> DataFrame:
     """Replay the source table as a paced stream of seeded random draws.
 
-    A ``rate-micro-batch`` source numbers the draws and emits ``rate`` of them
-    per one-second trigger; each draw is joined to the indexed source table,
-    stored bucketed by index so a micro-batch shuffles only its draws.
-    The stream is stopped after ``batches`` micro-batches, so the result holds
-    draws 0..rate*batches-1 (default rate: a quarter of the table per second).
+    Emits ``rate`` draws per one-second trigger (default: a quarter of the
+    table) and stops after ``batches`` micro-batches, so the result holds the
+    draws 0..N-1 of that run with every column of each drawn row.
     """
     rows = source_rows(spark, folder)
-    indexed, count = dense_index(rows, "row_no")
-    if count == 0:
-        raise ValueError("cannot replay an empty source table")
-    per_batch = rate if rate is not None else max(1, -(-count // batches))
+    per_batch = rate if rate is not None else max(1, -(-rows.count() // batches))
     run = run_folder(spark, "source_replay_stream")
-    indexed = bucketed_index(indexed, join_path(run, "index"))
-    out = join_path(run, "draws")
-    ticks = (
-        spark.readStream.format("rate-micro-batch")
-        .option("rowsPerBatch", str(per_batch))
-        .option("numPartitions", str(max(1, spark.sparkContext.defaultParallelism)))
-        .load()
-        .select(F.col("value").alias("draw"))
-    )
-    picked = ticks.withColumn("idx", draw_index(seed, "draw", count)).join(indexed, "idx").drop("idx")
-    query = (
-        picked.select("draw", *rows.columns).writeStream.format("parquet")
-        .option("path", out).option("checkpointLocation", join_path(run, "checkpoint"))
-        .trigger(processingTime="1 second").start()
-    )
+    query = start_replay(rows, run, per_batch, seed)
     while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] < batches - 1):
         time.sleep(0.2)
     query.stop()
     if query.exception() is not None:
         raise RuntimeError(f"replay failed: {query.exception()}")
-    return spark.read.schema(picked.select("draw", *rows.columns).schema).parquet(out)
-
+    schema = rows.select(F.lit(0).cast("bigint").alias("draw"), *rows.columns).schema
+    return spark.read.schema(schema).parquet(join_path(run, "draws"))
