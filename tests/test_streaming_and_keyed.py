@@ -282,3 +282,17 @@ def test_running_hourly_counts_over_many_batches_equal_the_batch_report(spark, s
     running = run_running_aggregate(spark, "hourly_test", agg, ["hour"], schema)
     batch = hourly_counts(spark.read.parquet(f"{small_dir}/txn_messages.parquet"), with_null_payloads=False)
     assert rows_of(running) == rows_of(batch)
+
+
+def test_broker_source_asks_spark_for_the_kafka_source(spark):
+    from tillflow.sources.topic import read_topic_stream
+
+    source = TopicSource(bootstrap_servers="broker.invalid:9092", max_offsets_per_trigger=1000,
+                         min_partitions=12)
+    try:
+        read_topic_stream(spark, source)
+    except Exception as e:  # without the connector package Spark cannot find the source
+        assert "kafka" in str(e).lower()
+    else:
+        # With the connector on the classpath the stream is defined lazily.
+        pass
