@@ -144,3 +144,30 @@ def test_quoted_dialect_round_trips(spark, rows):
     for c in SOURCE_FIELDS:
         same = same & same_value(F.col(f"s_{c}"), F.col(f"d_{c}"), types[c])
     assert all(r[0] for r in dec.select(same).collect())
+
+
+def test_spark_csv_scan_agrees_with_the_line_parser_on_well_formed_files(spark, scratch_dir):
+    from tillflow.operators.csv_landing import scan_csv
+
+    # A landing file made up for the test: quoted commas and quotes, NA markers, a
+    # repeated header, zero fractions and padded numbers; every line has eight fields.
+    lines = [
+        CSV_HEADER,
+        '101,9001,Sat Feb 02 12:50:00 IST 2019,501,BLUE MUG,6,1.5,France',
+        '-1,9002,Sat Feb 02 12:51:00 IST 2019,502,"MUG, RED",-3,2.25,Spain',
+        '103,9003,NA,N/A,,2.0, 7 ,Japan',
+        CSV_HEADER,
+        '104,9004,T,505,"""GLASS"" TIN",1,inf,United Kingdom',
+        '105,9005,T,506,X,six,free,#N/A',
+    ]
+    folder = f"{scratch_dir}/landing"
+    import os
+
+    os.makedirs(folder)
+    with open(f"{folder}/a.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    scanned = sorted(tuple(r) for r in scan_csv(spark, folder).collect())
+    df = spark.createDataFrame([("a.csv", i, line) for i, line in enumerate(lines)],
+                               "file_name STRING, line_no LONG, line STRING")
+    parsed = sorted(tuple(r)[:-1] for r in parse_csv_lines(df, keep=()).collect())
+    assert scanned == parsed and len(scanned) == 5

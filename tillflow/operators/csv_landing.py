@@ -125,3 +125,38 @@ def csv_file_summary(lines: DataFrame, header: str = CSV_HEADER) -> DataFrame:
         F.count_if(is_data).alias("data_lines"),
         F.count_if(is_data & (F.col("line") == F.col("_prev"))).alias("repeated_lines"),
     )
+
+
+def scan_csv(spark: SparkSession, path: str, header: str = CSV_HEADER, mode: str = "PERMISSIVE",
+             multi_line: bool = False) -> DataFrame:
+    """Read CSV files with Spark's CSV reader and type them by the landing rules.
+
+    Header skipped, doubled quotes read as one, every field taken as text and
+    then missing-value markers nulled and numbers read leniently, as
+    :func:`parse_csv_lines` does. The reader pads short lines and drops extra
+    fields without flagging them, so use :func:`parse_csv_lines` where
+    malformed lines must be found; ``multi_line`` lets quoted fields span
+    lines (a file is then read by one task).
+    """
+    text = T.StructType([T.StructField(c, T.StringType()) for c in SOURCE_FIELDS])
+    raw = (
+        spark.read.option("header", "true").option("escape", '"').option("mode", mode)
+        .option("multiLine", "true" if multi_line else "false")
+        .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+        .schema(text).csv(path)
+    )
+    # A repeated header inside a file reads as a data row: drop it.
+    names = header.split(",")
+    is_header = F.lit(True)
+    for c, name in zip(SOURCE_FIELDS, names):
+        is_header = is_header & (F.col(c) == F.lit(name))
+    types = {f.name: f.dataType for f in CSV_TYPED_SCHEMA.fields}
+    values = []
+    for c in SOURCE_FIELDS:
+        v = missing_as_null(F.col(c))
+        if isinstance(types[c], T.LongType):
+            v = whole_number(v)
+        elif isinstance(types[c], T.DoubleType):
+            v = csv_double(v)
+        values.append(v.alias(c))
+    return raw.where(~F.coalesce(is_header, F.lit(False))).select(*values)
