@@ -296,3 +296,13 @@ def test_broker_source_asks_spark_for_the_kafka_source(spark):
     else:
         # With the connector on the classpath the stream is defined lazily.
         pass
+
+
+def test_catalog_scan_of_a_copies_only_table(spark, scratch_dir):
+    table = KeyedTable(f"{scratch_dir}/copies", RESULT_SCHEMA, immutable=True)
+    name = ensure_table(spark, table, "tillflow_test_ns", "copies_table")
+    base = _result_rows(spark, BASE)
+    table.write(base, "w", 0)
+    table.write(base, "w", 1)
+    got = scan_table(spark, name)
+    assert rows_of(got) == rows_of(base)

@@ -128,7 +128,8 @@ def ensure_table(spark: SparkSession, table: KeyedTable, namespace: str, name: s
         f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({columns}) USING parquet "
         f"OPTIONS (recursiveFileLookup 'true', pathGlobFilter '*.parquet') "
         f"LOCATION '{location}' "
-        f"TBLPROPERTIES ('primary_key' = '{key}', 'version_column' = '{VERSION_COLUMN}')"
+        f"TBLPROPERTIES ('primary_key' = '{key}', 'version_column' = '{VERSION_COLUMN}', "
+        f"'copies_only' = '{str(table.immutable).lower()}')"
     )
     return f"`{namespace}`.`{name}`"
 
@@ -160,6 +161,8 @@ def scan_table(spark: SparkSession, qualified_name: str) -> DataFrame:
     version = props.get("version_column")
     if not key or not version:
         return raw
+    if props.get("copies_only") == "true":
+        return exact_distinct(raw.drop(version))
     latest = latest_per_key(raw, key.split(","), version, keep_version=False)
     return latest.select(*[c for c in raw.columns if c != version])
 
