@@ -306,3 +306,17 @@ def test_catalog_scan_of_a_copies_only_table(spark, scratch_dir):
     table.write(base, "w", 1)
     got = scan_table(spark, name)
     assert rows_of(got) == rows_of(base)
+
+
+def test_publish_then_read_keeps_every_envelope(spark, small_dir, scratch_dir):
+    from tillflow.plans.producer_jobs import topic_publish_job
+    from tillflow.sinks.topic import publish
+    from tillflow.sources.topic import read_topic
+
+    messages = topic_publish_job(spark, small_dir)
+    target = f"{scratch_dir}/published"
+    publish(messages, path=target, max_records_per_file=400)
+    back = read_topic(spark, TopicSource(path=target))
+    cols = ["key", "value", "topic", "partition", "offset", "timestampType"]
+    assert back.select(*cols).exceptAll(messages.select(*cols)).count() == 0
+    assert messages.select(*cols).exceptAll(back.select(*cols)).count() == 0

@@ -171,3 +171,17 @@ def test_spark_csv_scan_agrees_with_the_line_parser_on_well_formed_files(spark,
                                "file_name STRING, line_no LONG, line STRING")
     parsed = sorted(tuple(r)[:-1] for r in parse_csv_lines(df, keep=()).collect())
     assert scanned == parsed and len(scanned) == 5
+
+
+def test_spark_csv_scan_reads_quoted_line_breaks_in_multi_line_mode(spark, scratch_dir):
+    import os
+
+    from tillflow.operators.csv_landing import scan_csv
+
+    folder = f"{scratch_dir}/multi"
+    os.makedirs(folder)
+    # A file made up for the test: the description holds a line break inside quotes.
+    with open(f"{folder}/b.csv", "w", encoding="utf-8") as fh:
+        fh.write(CSV_HEADER + "\n" + '1,2,T,3,"TWO\nLINES",4,1.25,France\n')
+    (row,) = scan_csv(spark, folder, multi_line=True).collect()
+    assert row.itemdescription == "TWO\nLINES" and row.costperitem == 1.25 and row.country == "France"
