@@ -75,6 +75,7 @@ CASES = [
     (sales_jobs.stream_item_totals_job, sales_jobs.STREAM_ITEM_TOTALS_SQL),
     (sales_jobs.returns_by_item_job, sales_jobs.RETURNS_BY_ITEM_SQL),
     (sales_jobs.repeat_buyer_share_job, sales_jobs.REPEAT_BUYER_SHARE_SQL),
+    (sales_jobs.stream_country_hourly_revenue_job, sales_jobs.STREAM_COUNTRY_HOURLY_REVENUE_SQL),
 ]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tillflow.operators.enrich import messages_to_results
 from tillflow.plans import sql_text as q
 from tillflow.operators.dates import sale_date
+from tillflow.operators.topic_health import utc_hour
 from tillflow.plans.stream_jobs import run_running_aggregate, topic_source
 from tillflow.sources.tables import source_rows, stored_rows
 from tillflow.sources.topic import read_topic_stream
@@ -175,3 +176,38 @@ SELECT month, count(*) AS buyers, count(*) FILTER (WHERE baskets >= 2) AS repeat
        (count(*) FILTER (WHERE baskets >= 2))::DOUBLE / count(*) AS repeat_share
 FROM u GROUP BY month
 """
+
+
+COUNTRY_HOURLY_SCHEMA = T.StructType(
+    [
+        T.StructField("country", T.StringType()),
+        T.StructField("hour", T.TimestampType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("revenue", T.DoubleType()),
+    ]
+)
+
+
+def stream_country_hourly_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Running lines and revenue per country and UTC hour of producer time, on the topic stream.
+
+    Each position counts once; a late message counts in the hour of its own
+    timestamp, however late it arrives (no watermark, nothing dropped).
+    """
+    stream = dedupe_positions(read_topic_stream(spark, topic_source(folder)))
+    rows = messages_to_results(stream, keep=("timestamp",))
+    agg = rows.groupBy("country", utc_hour("timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("total_cost").alias("revenue"),
+    )
+    return run_running_aggregate(spark, "stream_country_hourly_revenue", agg, ["country", "hour"],
+                                 COUNTRY_HOURLY_SCHEMA)
+
+
+STREAM_COUNTRY_HOURLY_REVENUE_SQL = f"""
+WITH m AS (SELECT "timestamp", string_split({q.PAYLOAD_TEXT}, ',') AS t FROM {q.DISTINCT_MESSAGES}),
+     r AS (SELECT "timestamp", {q.result_row('t')} FROM m)
+SELECT country, make_timestamp(epoch_us("timestamp") - epoch_us("timestamp") % 3600000000) AS hour,
+       count(*) AS lines, sum(total_cost) AS revenue
+FROM r GROUP BY 1, 2
+"""
