@@ -28,6 +28,7 @@ CASES = [
     (source_jobs.encoding_shift_check_job, source_jobs.ENCODING_SHIFT_CHECK_SQL),
     (source_jobs.returns_by_country_job, source_jobs.RETURNS_BY_COUNTRY_SQL),
     (source_jobs.quoted_roundtrip_job, source_jobs.QUOTED_ROUNDTRIP_SQL),
+    (source_jobs.approx_top_items_job, source_jobs.APPROX_TOP_ITEMS_SQL),
     (producer_jobs.encode_payload_job, producer_jobs.ENCODE_PAYLOAD_SQL),
     (topic_jobs.decode_payload_job, topic_jobs.DECODE_PAYLOAD_SQL),
     (topic_jobs.split_fields_job, topic_jobs.SPLIT_FIELDS_SQL),

@@ -216,6 +216,12 @@ def approx_top_items_job(spark: SparkSession, folder: str, k: int = 20) -> DataF
     return top_values(rows, "itemcode", k=k, count_col="lines")
 
 
+APPROX_TOP_ITEMS_SQL = """
+SELECT itemcode, count(*) AS lines FROM txn_rows WHERE itemcode IS NOT NULL
+GROUP BY itemcode ORDER BY lines DESC, itemcode ASC LIMIT 20
+"""
+
+
 def bernoulli_sample_job(spark: SparkSession, folder: str, fraction: float = 0.1,
                          seed: int = 42) -> DataFrame:
     """Each source row kept independently with probability ``fraction``."""
