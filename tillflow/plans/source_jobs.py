@@ -20,7 +20,7 @@ from tillflow.operators.profiles import (
     returns_by_country,
     top_values,
 )
-from tillflow.operators.sampling import bernoulli_sample, draws_with_replacement
+from tillflow.operators.sampling import bernoulli_sample, dense_index, draws_with_replacement
 from tillflow.plans import sql_text as q
 from tillflow.schemas import SOURCE_FIELDS
 from tillflow.sources.tables import source_rows
@@ -232,8 +232,6 @@ def source_sample_job(spark: SparkSession, folder: str, n: int | None = None,
                       seed: int = 42) -> DataFrame:
     """Exactly ``n`` seeded draws with replacement (default: the row count)."""
     rows = source_rows(spark, folder)
-    from tillflow.operators.sampling import dense_index
-
     indexed = dense_index(rows, "row_no")
     draws = n if n is not None else indexed[1]
     return draws_with_replacement(spark, rows, draws, seed, indexed=indexed).select(
