@@ -55,3 +55,11 @@ def test_main_parses_arguments_and_runs_a_job(spark, small_dir, scratch_dir):
     main(["job", "country_totals", "--tables", small_dir, "--output", f"{scratch_dir}/ct"])
     out = spark.read.parquet(f"{scratch_dir}/ct")
     assert out.columns == ["country", "lines", "items", "revenue"] and out.count() > 0
+
+
+def test_jobs_lists_every_job_with_a_description():
+    from tillflow.cli import job_names
+
+    names = job_names()
+    assert "feed_to_table" in names and "country_totals" in names and len(names) >= 70
+    assert all(about for about in names.values())

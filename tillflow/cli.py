@@ -4,6 +4,7 @@
              (or, with ``--once``, until everything retained is processed);
 ``produce``  draw source rows and publish them to the topic;
 ``preview``  print the first messages of each micro-batch of the topic as text;
+``jobs``     list the jobs that ``job`` runs;
 ``job``      run one named job over a tables folder and write its result.
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster,
@@ -39,6 +40,18 @@ def _topic(args) -> TopicSource:
     )
 
 
+def job_names() -> dict[str, str]:
+    """Every job's name with the first line of its description."""
+    names = {}
+    for module in _JOB_MODULES:
+        mod = importlib.import_module(f"tillflow.plans.{module}")
+        for attr in sorted(dir(mod)):
+            fn = getattr(mod, attr)
+            if attr.endswith("_job") and callable(fn):
+                names[attr[: -len("_job")]] = (fn.__doc__ or "").strip().split("\n")[0]
+    return names
+
+
 def find_job(name: str):
     """The job function named ``name`` (as registered, without the ``_job`` suffix)."""
     for module in _JOB_MODULES:
@@ -130,6 +143,8 @@ def main(argv: list[str] | None = None) -> None:
     v.add_argument("--interval", default="5 seconds")
     v.add_argument("--once", action="store_true")
 
+    sub.add_parser("jobs", help="list the jobs that `job` can run")
+
     j = sub.add_parser("job", help="run one job over a tables folder")
     j.add_argument("name")
     j.add_argument("--tables", required=True)
@@ -137,5 +152,9 @@ def main(argv: list[str] | None = None) -> None:
     j.add_argument("--format", default="parquet")
 
     args = parser.parse_args(argv)
+    if args.command == "jobs":
+        for name, about in sorted(job_names().items()):
+            print(f"{name:32s} {about}")
+        return
     spark = SparkSession.builder.appName(f"tillflow-{args.command}").getOrCreate()
     {"consume": consume, "produce": produce, "preview": preview, "job": job}[args.command](spark, args)
