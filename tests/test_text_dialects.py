@@ -185,3 +185,20 @@ def test_spark_csv_scan_reads_quoted_line_breaks_in_multi_line_mode(spark, scrat
         fh.write(CSV_HEADER + "\n" + '1,2,T,3,"TWO\nLINES",4,1.25,France\n')
     (row,) = scan_csv(spark, folder, multi_line=True).collect()
     assert row.itemdescription == "TWO\nLINES" and row.costperitem == 1.25 and row.country == "France"
+
+
+def test_parsers_handle_very_long_fields(spark):
+    from tillflow.functions.quoted import decode_quoted, quoted_line
+
+    # A description made up for the test: 50,000 characters with commas and quotes.
+    long_text = ('AB, "C" ' * 6250)[:50000]
+    line = '1,2,T,3,"' + long_text.replace('"', '""') + '",4,1.5,France'
+    df = spark.createDataFrame([("f.csv", 0, line)], "file_name STRING, line_no LONG, line STRING")
+    (row,) = parse_csv_lines(df, keep=()).collect()
+    assert row.itemdescription == long_text and row.country == "France" and not row.malformed
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in SOURCE_FIELDS])
+    rows = spark.createDataFrame([tuple([long_text] * 8)], schema)
+    enc = rows.select(quoted_line(schema, SOURCE_FIELDS).alias("line"))
+    (back,) = enc.select(*decode_quoted("line", schema, SOURCE_FIELDS)).collect()
+    assert all(v == long_text for v in back)
