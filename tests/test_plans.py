@@ -43,3 +43,36 @@ def test_late_messages_window_is_partitioned_by_offset_block(spark, sf_dir):
 def test_sampling_index_avoids_single_partition_window(spark, sf_dir):
     plan = _plan(source_jobs.source_sample_job(spark, sf_dir, n=10))
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_replay_join_shuffles_only_the_draws(spark, small_dir, scratch_dir):
+    from tillflow.streaming.replay import replay_draws
+
+    # A small index would be broadcast; switch broadcasts off to see the plan a large one gets.
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        rows = spark.read.parquet(f"{small_dir}/txn_rows.parquet")
+        draws = replay_draws(rows, f"{scratch_dir}/index", rate=50, seed=1)
+        q = (draws.writeStream.format("noop").option("checkpointLocation", f"{scratch_dir}/ckpt")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        plan = q._jsq.explainInternal(False)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    lines = plan.splitlines()
+    exchanged = {re.search(r"Exchange hashpartitioning\((\S+?)#", line).group(1)
+                 for line in lines if "Exchange hashpartitioning" in line}
+    # One shuffle, of the draws by index; the bucketed index is read as it lies.
+    assert exchanged == {"idx"}
+    for i, line in enumerate(lines):
+        if "FileScan" in line and "tillflow_draw_index" in line:
+            assert "Exchange" not in lines[i - 1] and "Exchange" not in lines[i - 2]
+        if "Exchange hashpartitioning" in line:
+            assert "MicroBatchScan" in "\n".join(lines[i:i + 4])
