@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +55,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(roots)
 
 
+def equal_runs(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """Positions of the rows of each key."""
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    return iter(np.split(order, np.flatnonzero(ordered[1:] != ordered[:-1]) + 1))
+
+
 def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
     """Links that keep a small graph's components together: each node and its least relative.
 

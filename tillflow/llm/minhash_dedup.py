@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.components import connected_components, spanning_links
+from tillflow.llm.components import connected_components, equal_runs, spanning_links
 from tillflow.llm.corpus import read_corpus_table, stored
 
 SHINGLE_WORDS = 4
@@ -140,15 +140,16 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _links(block: pd.DataFrame) -> pd.DataFrame:
-    """Links within one block, or between two, that keep linked documents together."""
-    sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
-    shared = shared_counts(sets)
-    sizes = shared.diagonal()
-    linked = 100 * shared >= SIMILARITY_PERCENT * (sizes[:, None] + sizes - shared)
-    ids = block["doc_id"].to_numpy()
-    pairs = spanning_links(linked)
-    return pd.DataFrame({"a": [ids[a] for a, _ in pairs], "b": [ids[b] for _, b in pairs]}, dtype="int64")
+def _links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links within each comparison that keep its linked documents together."""
+    ids, sets = rows["doc_id"].to_numpy(), rows["shingles"].to_numpy()
+    found = []
+    for at in equal_runs(rows["comparison"].to_numpy()):
+        shared = shared_counts([np.frombuffer(s, np.uint64) for s in sets[at]])
+        sizes = shared.diagonal()
+        linked = 100 * shared >= SIMILARITY_PERCENT * (sizes[:, None] + sizes - shared)
+        found += [(ids[at[a]], ids[at[b]]) for a, b in spanning_links(linked)]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def candidate_groups(distinct: DataFrame) -> DataFrame:
@@ -171,14 +172,14 @@ def confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
         _shingle_sets, "doc_id long, group long, blocks int, block int, shingles binary"
     )
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    sides = F.least("block", "other"), F.greatest("block", "other")
     pairs = sets.withColumn("other", other).select(
-        "group",
-        F.least("block", "other").alias("left"),
-        F.greatest("block", "other").alias("right"),
-        "doc_id",
-        "shingles",
+        "blocks", F.xxhash64("group", *sides).alias("comparison"), "doc_id", "shingles"
     )
-    return pairs.groupBy("group", "left", "right").applyInPandas(_links, "a long, b long")
+    # Small groups are compared several to a task; a large one has a task for each two blocks.
+    tasks = F.lit(-(-groups.count() // BLOCK) or 1)
+    task = F.when(F.col("blocks") == 1, F.pmod("comparison", tasks)).otherwise(F.col("comparison"))
+    return pairs.groupBy(task.alias("task")).applyInPandas(_links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
