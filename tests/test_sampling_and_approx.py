@@ -158,28 +158,20 @@ def test_user_segments_cover_every_user(spark, small_dir):
 
 def test_demand_forecast_holds_next_week(spark, small_dir):
     fc = analytics_jobs.item_demand_forecast_job(spark, small_dir)
-    days = fc.select("forecast_day").distinct().count()
-    assert 1 <= days <= 7
+    per_item = {r["count"] for r in fc.groupBy("item_code").count().collect()}
+    assert per_item == {7}
     items = spark.read.parquet(f"{small_dir}/stored_txns.parquet").select("item_code")
     assert fc.select("item_code").subtract(items).count() == 0
     assert fc.select("item_code", "forecast_day").distinct().count() == fc.count()
 
 
-def test_few_draws_are_uniform_repeatable_and_need_no_index(spark):
-    from collections import Counter
+def test_more_draws_begin_with_the_same_ones(spark, small_dir):
+    from tillflow.operators.sampling import draws_with_replacement
 
-    from tillflow.operators.sampling import few_draws
-
-    # Five rows made up for the test; 120 seeds x 10 draws should hit each about 240 times.
-    src = spark.createDataFrame([(k, f"r{k}") for k in (3, 9, 27, 81, 243)], "row_no LONG, tag STRING")
-    counts = Counter()
-    for seed in range(120):
-        rows = few_draws(src, 10, seed).collect()
-        assert sorted(r.draw for r in rows) == list(range(10))
-        counts.update(r.row_no for r in rows)
-    assert set(counts) == {3, 9, 27, 81, 243}
-    assert all(190 < c < 290 for c in counts.values())
-    a = sorted(tuple(r) for r in few_draws(src, 10, 7).collect())
-    assert a == sorted(tuple(r) for r in few_draws(src, 10, 7).collect())
+    rows = spark.read.parquet(f"{small_dir}/txn_rows.parquet").select("row_no")
+    few = {r.draw: r.row_no for r in draws_with_replacement(spark, rows, 20, 42).collect()}
+    many = {r.draw: r.row_no for r in draws_with_replacement(spark, rows, 1000, 42).collect()}
+    assert len(few) == 20 and few == {d: many[d] for d in range(20)}
     with pytest.raises(ValueError):
-        few_draws(spark.createDataFrame([], "row_no LONG, tag STRING"), 3, 1)
+        draws_with_replacement(spark, rows.where("false"), 3, 1)
+

@@ -8,8 +8,6 @@ gets the number of rows before it (one small count per partition). The
 indexed table is materialised once in the checkpoint folder, so both passes see
 the same partitions, and a draw is a join on the index.
 
-A handful of draws (a preview) needs no index: each draw takes the row with
-the smallest seeded hash, found by one hash aggregation over the keys.
 Bernoulli samples keep a row when a seeded hash of its key falls below the
 fraction, so they do not depend on how the table is split into tasks.
 """
@@ -88,32 +86,6 @@ def draw_index(seed: int, draw: Column | str, rows: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(int(seed)), d), F.lit(int(rows)))
 
 
-# Up to this many draws are picked by a smallest-hash scan instead of a dense index.
-SMALL_DRAWS = 64
-
-
-def few_draws(source: DataFrame, n: int, seed: int, key: str = "row_no",
-              draw_col: str = "draw") -> DataFrame:
-    """``n`` independent uniform draws with replacement, for small ``n``.
-
-    Draw ``d`` picks the row whose seeded hash of (``d``, ``key``) is smallest:
-    every row is equally likely and draws are independent. One scan finds, per
-    draw, the winning key with a hash aggregation (partial per task, so no
-    source row is shuffled); a second scan joins the ``n`` winners back,
-    broadcast since there are at most ``SMALL_DRAWS`` of them. No index is built.
-    """
-    if n > SMALL_DRAWS:
-        raise ValueError(f"few_draws takes at most {SMALL_DRAWS} draws")
-    keys = source.select(key).withColumn(draw_col, F.explode(F.sequence(F.lit(0), F.lit(int(n) - 1))))
-    score = F.xxhash64(F.lit(int(seed)), F.col(draw_col), F.col(key))
-    # At most n rows, kept so the emptiness check and the join share one scan.
-    winners = keys.groupBy(draw_col).agg(F.min_by(F.col(key), score).alias(key)).cache()
-    if winners.count() < n:
-        raise ValueError("cannot draw from an empty source table")
-    return F.broadcast(winners.select(F.col(draw_col).cast("bigint").alias(draw_col), key)) \
-        .join(source, key)
-
-
 def draws_with_replacement(
     spark: SparkSession,
     source: DataFrame,
@@ -126,12 +98,9 @@ def draws_with_replacement(
     """Exactly ``n`` independent uniform draws of ``source`` rows, with replacement.
 
     Draw ``d`` picks row ``hash(seed, d) mod N`` in ``order_col`` order, so the
-    same seed and input give the same rows. An empty source is an error. Up
-    to ``SMALL_DRAWS`` draws without a prepared index use :func:`few_draws`,
-    which needs no index of the whole table.
+    same seed and input give the same rows, and more draws begin with the same
+    ones. An empty source is an error.
     """
-    if indexed is None and 0 < n <= SMALL_DRAWS:
-        return few_draws(source, n, seed, key=order_col, draw_col=draw_col)
     table, rows = indexed if indexed is not None else dense_index(source, order_col)
     if rows == 0:
         raise ValueError("cannot draw from an empty source table")

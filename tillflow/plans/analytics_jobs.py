@@ -29,7 +29,7 @@ def user_features(stored: DataFrame, source: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
     )
     returns = source.select(
-        numeric_repair("userid").cast("int").alias("user_id"),
+        F.coalesce(numeric_repair("userid").try_cast("int"), F.lit(0)).alias("user_id"),
         F.col("numberofitemspurchased").alias("q"),
     ).groupBy("user_id").agg(
         (F.count_if(F.col("q") < 0) / F.count(F.lit(1))).alias("return_share")
@@ -74,7 +74,7 @@ def item_demand_forecast(stored: DataFrame, horizon: int = 7, weeks: int = 4) ->
     Seasonal by weekday: the forecast for a day is the item's mean daily
     quantity on that weekday over the last ``weeks`` weeks of history (days
     without sales count as zero). Everything is one aggregation per (item,
-    weekday) and an equi-join with the few forecast days on the weekday.
+    weekday); every item gets a row for each of the few forecast days.
     """
     sales = stored.select("item_code", sale_date().alias("day"), "number_of_items_purchased") \
         .where(F.col("day").isNotNull())
@@ -95,8 +95,10 @@ def item_demand_forecast(stored: DataFrame, horizon: int = 7, weeks: int = 4) ->
     days = spark.range(1, horizon + 1).select(
         F.date_add(F.lit(last_day), F.col("id").cast("int")).alias("forecast_day")
     ).withColumn("weekday", F.dayofweek("forecast_day"))
-    return profile.join(F.broadcast(days), "weekday").select(
-        "item_code", "forecast_day", "weekday", "forecast_quantity"
+    wanted = daily.select("item_code").distinct().crossJoin(F.broadcast(days))
+    quantity = F.coalesce("forecast_quantity", F.lit(0.0)).alias("forecast_quantity")
+    return wanted.join(profile, ["item_code", "weekday"], "left").select(
+        "item_code", "forecast_day", "weekday", quantity
     )
 
 
