@@ -175,15 +175,18 @@ def test_late_alert_state_spans_batches(spark, scratch_dir):
     from tillflow.schemas import ENVELOPE_SCHEMA
     from tillflow.sinks.topic import publish
     from tillflow.streaming.consumer import start_stream
-    from tillflow.streaming.running import HIGH_WATER_SCHEMA, LATE_SCHEMA, late_alert_writer
+    from tillflow.streaming.running import BLOCK_SCHEMA, LATE_SCHEMA, SEEN_SCHEMA, late_alert_writer
 
     t0 = datetime.datetime(2026, 2, 1, 12, 0, 0)
     # Offsets and times made up for the test: offset 2 is late against offset 1 of the
     # previous file, offset 4 against offset 3, and offset 3 is a re-delivered copy too.
+    # Offset 200001 lies in a later block; it is late only against offset 200000, which
+    # arrives after it.
     files = [
         [(0, 0), (1, 60)],
         [(2, 30), (3, 90)],
-        [(3, 90), (4, 10), (5, 100)],
+        [(3, 90), (4, 10), (5, 100), (200001, 150)],
+        [(200000, 170)],
     ]
     topic = f"{scratch_dir}/late_topic"
     for i, f in enumerate(files):
@@ -192,18 +195,17 @@ def test_late_alert_state_spans_batches(spark, scratch_dir):
     stream = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", 1) \
         .option("recursiveFileLookup", "true").parquet(topic)
     alerts = KeyedTable(f"{scratch_dir}/alerts", LATE_SCHEMA, key=["topic", "partition", "offset"])
-    high_water = KeyedTable(f"{scratch_dir}/hw", HIGH_WATER_SCHEMA, key=["topic", "partition"])
-    alerts.create(spark)
-    high_water.create(spark)
+    seen = KeyedTable(f"{scratch_dir}/seen", SEEN_SCHEMA, key=["topic", "partition", "offset"], immutable=True)
+    blocks = KeyedTable(f"{scratch_dir}/blocks", BLOCK_SCHEMA, key=["topic", "partition", "block"])
+    for table in (alerts, seen, blocks):
+        table.create(spark)
     ckpt = f"{scratch_dir}/late_ckpt"
-    q = start_stream(stream, ckpt, late_alert_writer(alerts, high_water, ckpt),
+    q = start_stream(stream, ckpt, late_alert_writer(alerts, seen, blocks, ckpt),
                      trigger={"availableNow": True})
     run_bounded(q)
-    assert len(q.recentProgress) == 3
+    assert len(q.recentProgress) == 4
     got = sorted((r.offset, r.lag_us) for r in alerts.read(spark).collect())
-    assert got == [(2, 30_000_000), (4, 80_000_000)]
-    (state,) = high_water.read(spark).collect()
-    assert state.max_offset == 5
+    assert got == [(2, 30_000_000), (4, 80_000_000), (200001, 20_000_000)]
 
 
 def test_batch_read_of_a_topic_folder(spark, small_dir, landed):
@@ -320,3 +322,70 @@ def test_publish_then_read_keeps_every_envelope(spark, small_dir, scratch_dir):
     cols = ["key", "value", "topic", "partition", "offset", "timestampType"]
     assert back.select(*cols).exceptAll(messages.select(*cols)).count() == 0
     assert messages.select(*cols).exceptAll(back.select(*cols)).count() == 0
+
+
+@pytest.fixture()
+def as_folders(spark, small_dir, scratch_dir):
+    """The streamed tables stored as folders of several part files."""
+    for name in ("txn_messages", "txn_upserts", "stored_txns"):
+        rows = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        rows.repartition(5).write.parquet(f"{scratch_dir}/{name}.parquet")
+    return scratch_dir
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, as_folders):
+    from tillflow.plans import stream_jobs
+
+    for job in (stream_jobs.topic_backfill_job, stream_jobs.stream_upsert_table_job,
+                stream_jobs.stream_late_alerts_job, stream_jobs.stream_message_count_job):
+        assert rows_of(job(spark, as_folders)) == rows_of(job(spark, small_dir))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        stream_jobs.topic_backfill_job(spark, f"{as_folders}/missing")
+
+
+def test_later_write_wins_under_a_new_checkpoint(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from tillflow.streaming.consumer import keyed_batch_writer
+
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("n", T.LongType())])
+    table = KeyedTable(f"{scratch_dir}/keyed", schema)
+    first = keyed_batch_writer(table, "first-checkpoint")
+    for batch_id in range(3):
+        first(spark.createDataFrame([("a", batch_id)], schema), batch_id)
+    keyed_batch_writer(table, "second-checkpoint")(spark.createDataFrame([("a", 9)], schema), 0)
+    assert [tuple(r) for r in table.read(spark).collect()] == [("a", 9)]
+
+
+def test_rounds_hold_at_most_k_messages_and_continue(spark, small_dir, scratch_dir):
+    from tillflow.plans.stream_jobs import load_rounds, offset_rounds
+
+    messages = spark.read.parquet(f"{small_dir}/txn_messages.parquet")
+    rounds = offset_rounds(messages, 100)
+    for ranges in rounds[:3]:
+        here = " or ".join(f"(partition = {p} and offset >= {a} and offset < {b})" for p, a, b in ranges)
+        assert 0 < messages.where(here).select("partition", "offset").distinct().count() <= 100
+    table = KeyedTable(f"{scratch_dir}/rounds", RESULT_SCHEMA, immutable=True)
+    assert load_rounds(table, messages, 400) == len(offset_rounds(messages, 400))
+    assert load_rounds(table, messages, 400) == 0
+    assert rows_of(table.read(spark)) == _expected(spark, small_dir)
+
+
+def test_catalog_table_holds_the_rows_of_every_run(spark, small_dir):
+    from tillflow.plans.stream_jobs import feed_to_table_job
+
+    rows = rows_of(feed_to_table_job(spark, small_dir))
+    assert rows_of(feed_to_table_job(spark, small_dir)) == rows
+    stored = scan_table(spark, "transaction_data.transaction_data_table")
+    assert not set(rows) - set(rows_of(stored))
+
+
+def test_file_names_keep_spaces_percent_and_plus(spark, tmp_path):
+    from tillflow.operators.csv_landing import read_csv_folder
+
+    root = tmp_path / "landing root"
+    names = {"a b.csv", "50%.csv", "x+y.csv", "sub dir/c.csv"}
+    for name in names:
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text("1,2\n")
+    assert {r.file_name for r in read_csv_folder(spark, str(root)).collect()} == names

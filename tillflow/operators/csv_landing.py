@@ -102,8 +102,10 @@ def with_relative_name(lines: DataFrame, root: str) -> DataFrame:
     """Replace the absolute file path with the path relative to ``root``."""
     path = urlparse(root).path if "://" in root or root.startswith("file:") else root
     marker = path.rstrip("/") + "/"
-    start = F.instr(F.col("_path"), F.lit(marker)) + F.lit(len(marker))
-    return lines.select(F.substring(F.col("_path"), start, F.length("_path")).alias("file_name"), "line")
+    # Spark gives the path URL-encoded, where a plus sign stands for itself.
+    plain = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
+    start = F.instr(plain, F.lit(marker)) + F.lit(len(marker))
+    return lines.select(F.substring(plain, start, F.length(plain)).alias("file_name"), "line")
 
 
 def csv_file_summary(lines: DataFrame, header: str = CSV_HEADER) -> DataFrame:

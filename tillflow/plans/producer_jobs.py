@@ -46,7 +46,9 @@ def topic_publish_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every source row as a keyless message at offset row_no of partition 0."""
     rows = source_rows(spark, folder)
     lines = rows.select("row_no", delimited_line(rows.schema, SOURCE_FIELDS).alias("line"))
-    return to_envelope(lines, offset="row_no", partition=0, topic=TOPIC)
+    target = join_path(run_folder(spark, "topic_publish"), "topic")
+    publish(to_envelope(lines, offset="row_no", partition=0, topic=TOPIC), path=target)
+    return spark.read.parquet(target)
 
 
 def encode_payload_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from tillflow.operators.profiles import (
 from tillflow.operators.sampling import bernoulli_sample, dense_index, draws_with_replacement
 from tillflow.plans import sql_text as q
 from tillflow.schemas import SOURCE_FIELDS
+from tillflow.session import join_path, run_folder
 from tillflow.sources.tables import source_rows
 
 
@@ -111,7 +112,9 @@ ENCODE_DELIMITED_SQL = f"SELECT row_no, {q.producer_line()} AS line FROM txn_row
 def source_to_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """Producer and consumer without the broker: encode, parse, repair, store."""
     lines = encode_delimited(source_rows(spark, folder))
-    return lines_to_results(lines, "line", keep=("row_no",))
+    table = join_path(run_folder(spark, "source_to_table"), "stored")
+    lines_to_results(lines, "line", keep=("row_no",)).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 SOURCE_TO_TABLE_SQL = f"""

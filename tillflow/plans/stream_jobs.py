@@ -9,6 +9,7 @@ the same run folder resumes.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,9 +28,15 @@ from tillflow.schemas import (
 )
 from tillflow.session import join_path, run_folder
 from tillflow.operators.keyed import apply_keyed_writes
-from tillflow.sinks.keyed_table import VERSION_COLUMN, KeyedTable, ensure_table, writer_name
+from tillflow.sinks.keyed_table import (
+    VERSION_COLUMN,
+    KeyedTable,
+    catalog_keyed_table,
+    ensure_table,
+    writer_name,
+)
 from tillflow.sinks.topic import publish
-from tillflow.sources.tables import read_table
+from tillflow.sources.tables import read_table, stream_path
 from tillflow.sources.topic import TopicSource, read_topic_stream
 from tillflow.streaming.consumer import (
     keyed_batch_writer,
@@ -39,8 +46,9 @@ from tillflow.streaming.consumer import (
     start_stream,
 )
 from tillflow.streaming.running import (
-    HIGH_WATER_SCHEMA,
+    BLOCK_SCHEMA,
     LATE_SCHEMA,
+    SEEN_SCHEMA,
     dedupe_positions,
     late_alert_writer,
     start_update_aggregate,
@@ -49,7 +57,7 @@ from tillflow.streaming.running import (
 
 def topic_source(folder: str, **kw) -> TopicSource:
     """The retained topic of a tables folder as a file-backed topic source."""
-    return TopicSource(path=folder, glob="txn_messages.parquet", **kw)
+    return TopicSource(path=stream_path(SparkSession.active(), folder, "txn_messages"), **kw)
 
 
 def _result_table(run: str) -> KeyedTable:
@@ -58,15 +66,21 @@ def _result_table(run: str) -> KeyedTable:
 
 
 def feed_to_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The consumer job: stream the topic into the keyed result table until caught up."""
+    """The consumer job: stream the topic into the keyed result table until caught up.
+
+    Rows go to the table that the catalog names, next to those of earlier runs;
+    the rows of this run are returned.
+    """
     run = run_folder(spark, "feed_to_table")
-    table = _result_table(run)
-    ensure_table(spark, table, RESULT_NAMESPACE, RESULT_TABLE,
-                 namespace_location=join_path(run, f"{RESULT_NAMESPACE}.db"))
-    query = start_consumer(spark, topic_source(folder), table, join_path(run, "checkpoint"),
+    name = ensure_table(spark, _result_table(run), RESULT_NAMESPACE, RESULT_TABLE,
+                        namespace_location=join_path(run, f"{RESULT_NAMESPACE}.db"))
+    table = catalog_keyed_table(spark, name, RESULT_SCHEMA, RESULT_KEY, immutable=True)
+    checkpoint = join_path(run, "checkpoint")
+    query = start_consumer(spark, topic_source(folder), table, checkpoint,
                            trigger={"processingTime": "1 second"})
     run_until_caught_up(query)
-    return table.read(spark)
+    spark.catalog.refreshTable(name)
+    return table.read(spark, writer=writer_name(checkpoint))
 
 
 def topic_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,8 +129,9 @@ def resume_after_stop_job(spark: SparkSession, folder: str, rounds: int = 3) ->
     query = start_consumer(spark, source, table, checkpoint, after_write=crash)
     try:
         query.awaitTermination()
-    except Exception:
-        pass
+    except StreamingQueryException as stopped:
+        if _StopAfterWrite.__name__ not in str(stopped):
+            raise
     # Further runs: process one batch each, then stop.
     for _ in range(rounds - 1):
         query = start_consumer(spark, source, table, checkpoint, trigger={"processingTime": "1 second"})
@@ -129,25 +144,57 @@ def resume_after_stop_job(spark: SparkSession, folder: str, rounds: int = 3) ->
     return table.read(spark)
 
 
+def offset_rounds(messages: DataFrame, k: int) -> list[list[tuple[int, int, int]]]:
+    """Rounds of at most ``k`` messages each, as (partition, first offset, end offset) ranges.
+
+    Offsets are cut into blocks of at most ``k``; only the blocks' counts reach
+    the driver, at most a few per round.
+    """
+    width = 1 << max(0, k.bit_length() - 2)
+    block = F.floor(F.col("offset") / width)
+    counts = messages.groupBy("partition", block.alias("block")).agg(
+        F.count_distinct("topic", "offset").alias("n")
+    )
+    rounds, held = [], k
+    for r in counts.orderBy("partition", "block").collect():
+        if held + r.n > k:
+            rounds.append([])
+            held = 0
+        rounds[-1].append((r.partition, r.block * width, (r.block + 1) * width))
+        held += r.n
+    return rounds
+
+
 def chunked_backfill_job(spark: SparkSession, folder: str, k: int | None = None,
                          rounds: int = 8) -> DataFrame:
     """Load the retained topic in rounds of at most ``k`` messages until caught up.
 
-    By default ``k`` is an eighth of the retained messages, so the backfill
-    takes ``rounds`` rounds at any scale.
+    Each round reads its offset ranges in place, on all cores, and writes a batch
+    of its own; a batch that is complete records the round as done. By default
+    ``k`` is an eighth of the retained messages.
     """
-    run = run_folder(spark, "chunked_backfill")
-    if k is None:
-        k = max(1, -(-read_table(spark, folder, "txn_messages").count() // rounds))
-    topic_dir = land_topic(spark, folder, join_path(run, "topic"), max_per_file=k)
-    table = _result_table(run)
+    table = _result_table(run_folder(spark, "chunked_backfill"))
     table.create(spark)
-    query = start_consumer(spark, TopicSource(path=topic_dir, max_files_per_trigger=1), table,
-                           join_path(run, "checkpoint"), trigger={"availableNow": True})
-    run_bounded(query)
+    messages = read_table(spark, folder, "txn_messages")
+    k = k or max(1, -(-messages.count() // rounds))
+    load_rounds(table, messages, k)
     return table.read(spark)
 
 
+def load_rounds(table: KeyedTable, messages: DataFrame, k: int, writer: str = "backfill") -> int:
+    """Write the rounds that ``table`` does not hold yet; returns how many were written."""
+    spark, done = messages.sparkSession, 0
+    for number, ranges in enumerate(offset_rounds(messages, k)):
+        if table.has_batch(spark, writer, number):
+            continue
+        wanted = F.lit(False)
+        for partition, first, end in ranges:
+            wanted |= (F.col("partition") == partition) & (F.col("offset") >= first) & (F.col("offset") < end)
+        table.write(messages_to_results(messages.where(wanted)), writer, number)
+        done += 1
+    return done
+
+
 def topic_read_job(spark: SparkSession, folder: str) -> DataFrame:
     """Subscribe from the earliest position and deliver every message unchanged."""
     run = run_folder(spark, "topic_read")
@@ -172,8 +219,8 @@ def microbatch_append_job(spark: SparkSession, folder: str) -> DataFrame:
                        immutable=True)
     table.create(spark)
     checkpoint = join_path(run, "checkpoint")
-    # Copies are dropped in the stream, so the folder itself holds each position once.
-    stream = dedupe_positions(read_topic_stream(spark, topic_source(folder)))
+    # The table is keyed by position, so copies need no memory in the stream.
+    stream = read_topic_stream(spark, topic_source(folder))
     query = start_stream(stream, checkpoint, keyed_batch_writer(table, checkpoint),
                          trigger={"availableNow": True})
     run_bounded(query)
@@ -216,7 +263,9 @@ def stream_message_count_job(spark: SparkSession, folder: str) -> DataFrame:
     schema = T.StructType([T.StructField("_one", T.IntegerType()),
                            T.StructField("messages", T.LongType()),
                            T.StructField("null_payloads", T.LongType())])
-    return run_running_aggregate(spark, "stream_message_count", agg, ["_one"], schema).drop("_one")
+    counts = run_running_aggregate(spark, "stream_message_count", agg, ["_one"], schema)
+    # One row even if no message ever came.
+    return counts.agg(*(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("messages", "null_payloads")))
 
 
 def stream_country_totals_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,8 +292,8 @@ def stream_hourly_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_distinct_users_job(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Running estimate of distinct user tokens per UTC day (HyperLogLog++)."""
-    stream = dedupe_positions(read_topic_stream(spark, topic_source(folder)))
-    users = stream.where(F.col("value").isNotNull()).select(
+    # Copies do not change the estimate; days with NULL payloads only count no user.
+    users = read_topic_stream(spark, topic_source(folder)).select(
         utc_day_text("timestamp").alias("day"),
         F.substring_index(payload_text("value"), ",", 1).alias("user"),
     )
@@ -283,7 +332,8 @@ def stream_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
         finally:
             checked.unpersist()
 
-    stream = dedupe_positions(read_topic_stream(spark, topic_source(folder)))
+    # Both tables are keyed by position, so copies need no memory in the stream.
+    stream = read_topic_stream(spark, topic_source(folder))
     query = start_stream(stream, checkpoint, route, trigger={"availableNow": True})
     run_bounded(query)
     return quarantine.read(spark)
@@ -292,14 +342,14 @@ def stream_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Flag, as the stream runs, messages behind the newest time seen in their partition."""
     run = run_folder(spark, "stream_late_alerts")
-    alerts = KeyedTable(join_path(run, "alerts"), LATE_SCHEMA, key=list(POSITION_COLUMNS),
-                        immutable=True)
-    high_water = KeyedTable(join_path(run, "high_water"), HIGH_WATER_SCHEMA, key=["topic", "partition"])
-    alerts.create(spark)
-    high_water.create(spark)
+    alerts = KeyedTable(join_path(run, "alerts"), LATE_SCHEMA, key=list(POSITION_COLUMNS))
+    seen = KeyedTable(join_path(run, "seen"), SEEN_SCHEMA, key=list(POSITION_COLUMNS), immutable=True)
+    blocks = KeyedTable(join_path(run, "blocks"), BLOCK_SCHEMA, key=["topic", "partition", "block"])
+    for table in (alerts, seen, blocks):
+        table.create(spark)
     checkpoint = join_path(run, "checkpoint")
     query = start_stream(read_topic_stream(spark, topic_source(folder)), checkpoint,
-                         late_alert_writer(alerts, high_water, checkpoint),
+                         late_alert_writer(alerts, seen, blocks, checkpoint),
                          trigger={"availableNow": True})
     run_bounded(query)
     return alerts.read(spark)
@@ -323,18 +373,16 @@ def stream_preview_job(spark: SparkSession, folder: str, n: int = 20) -> DataFra
     writer = writer_name(checkpoint)
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
-        have = preview.read(spark).count()
-        room = n - have
+        # A replayed batch starts from what the batches before it showed.
+        earlier = preview.versions(spark).where(F.col(VERSION_COLUMN) < batch_id)
+        shown = earlier.select("partition", "offset").distinct()
+        room = n - shown.count()
         if room <= 0:
             return
-        shown = preview.read(spark).select("partition", "offset")
-        fresh = (
-            batch.select("partition", "offset", payload_text("value").alias("line"))
-            .dropDuplicates(["partition", "offset"])
-            .join(shown, ["partition", "offset"], "left_anti")
-            .limit(room)
-        )
-        preview.write(fresh, writer, batch_id)
+        position = ["partition", "offset"]
+        fresh = batch.select(position).distinct().join(shown, position, "left_anti").limit(room)
+        lines = batch.join(F.broadcast(fresh), position).dropDuplicates(position)
+        preview.write(lines.select(*position, payload_text("value").alias("line")), writer, batch_id)
 
     query = start_stream(read_topic_stream(spark, topic_source(folder)), checkpoint, keep_first,
                          trigger={"availableNow": True})
@@ -355,8 +403,8 @@ def stream_upsert_table_job(spark: SparkSession, folder: str) -> DataFrame:
     writes.create(spark)
     upsert_schema = read_table(spark, folder, "txn_upserts").schema
     stream = (
-        spark.readStream.schema(upsert_schema).option("pathGlobFilter", "txn_upserts.parquet")
-        .parquet(folder)
+        spark.readStream.schema(upsert_schema)
+        .parquet(stream_path(spark, folder, "txn_upserts"))
     )
     checkpoint = join_path(run, "checkpoint")
     query = start_stream(stream, checkpoint,

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,48 +60,37 @@ class KeyedTable:
                         v.cast(self.version_type).alias(VERSION_COLUMN))
         out.write.mode("overwrite").parquet(self.batch_path(writer, batch_id))
 
-    def versions(self, spark: SparkSession) -> DataFrame:
+    def versions(self, spark: SparkSession, writer: str | None = None) -> DataFrame:
         """Every written row with its version, before resolution."""
+        path = join_path(self.writes_path, f"writer={writer}") if writer else self.writes_path
         return (
             spark.read.schema(self.stored_schema)
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet")
-            .parquet(self.writes_path)
+            .parquet(path)
         )
 
     def batch_path(self, writer: str, batch_id: int) -> str:
         return join_path(self.writes_path, f"writer={writer}", f"batch={int(batch_id):020d}")
 
-    def read_batch(self, spark: SparkSession, writer: str, batch_id: int) -> DataFrame:
-        """The rows one batch wrote, without versions; empty when that batch wrote nothing.
-
-        A stream that rewrites its whole small state every batch reads the
-        previous batch's state this way, so reading state costs the same on
-        the millionth batch as on the first, and a replayed batch sees the
-        same state as its first attempt.
-        """
-        names = [f.name for f in self.schema.fields]
-        if batch_id < 0:
-            return spark.createDataFrame([], self.schema)
-        try:
-            return spark.read.schema(self.stored_schema).parquet(self.batch_path(writer, batch_id)) \
-                .select(*names)
-        except AnalysisException:
-            return spark.createDataFrame([], self.schema)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table: the latest version of each key.
+    def read(self, spark: SparkSession, writer: str | None = None) -> DataFrame:
+        """The table: the latest version of each key; with ``writer``, of its writes only.
 
         For an ``immutable`` table every version of a key holds the same row
         (a replayed message parses to the same row), so a hash distinct of
         whole rows resolves it; see :func:`exact_distinct`.
         """
-        keys = [self.key] if isinstance(self.key, str) else list(self.key)
+        versions = self.versions(spark, writer)
         if self.immutable:
-            return exact_distinct(self.versions(spark).drop(VERSION_COLUMN))
-        latest = latest_per_key(self.versions(spark), self.key, VERSION_COLUMN, keep_version=False)
+            return exact_distinct(versions.drop(VERSION_COLUMN))
+        latest = latest_per_key(versions, self.key, VERSION_COLUMN, keep_version=False)
         return latest.select(*[f.name for f in self.schema.fields])
 
+    def has_batch(self, spark: SparkSession, writer: str, batch_id: int) -> bool:
+        """Whether this batch was written to its end."""
+        marker = spark._jvm.org.apache.hadoop.fs.Path(join_path(self.batch_path(writer, batch_id), "_SUCCESS"))
+        return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
     def create(self, spark: SparkSession) -> None:
         """Make the table's folder exist, so an empty table reads as empty."""
         spark.createDataFrame([], self.stored_schema).write.mode("append").parquet(
@@ -134,6 +122,14 @@ def ensure_table(spark: SparkSession, table: KeyedTable, namespace: str, name: s
     return f"`{namespace}`.`{name}`"
 
 
+def catalog_keyed_table(spark: SparkSession, qualified_name: str, schema: T.StructType,
+                        key: str | list[str], immutable: bool = False) -> KeyedTable:
+    """The keyed table behind a catalog table, at the location the catalog names."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name}")
+    location = described.where("col_name = 'Location'").first()["data_type"]
+    return KeyedTable(location.rstrip("/").removesuffix("/writes"), schema, key=key, immutable=immutable)
+
+
 def register_table(spark: SparkSession, location: str, namespace: str, key: str,
                    namespace_location: str | None = None, fmt: str = "parquet") -> str:
     """Declare an existing stored table in the catalog (created if missing), with its key.

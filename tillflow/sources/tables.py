@@ -14,29 +14,20 @@ def table_path(folder: str, name: str) -> str:
     return join_path(folder, f"{name}.parquet")
 
 
-# Scans of fewer tasks than this (and than the cores) are spread over the cores.
-FEW_TASKS = 32
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table; a missing table is an error, not an empty result."""
+    return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields only a handful of tasks.
+def stream_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a file stream finds all of one table; a missing table is an error.
 
-    A small file stored as one row group is read by one task, and every
-    narrow step after it would run in that task. Only scans of fewer than
-    ``FEW_TASKS`` tasks (and fewer than the cores) are spread; a table already
-    split into many tasks is left alone, so a big cluster never reshuffles a
-    moderately sized table just to use every core.
+    The file source accepts a single file only as a pattern, so the table's own
+    path is written as one. It matches a single file and a folder of part files.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = df.rdd.getNumPartitions()
-    if tasks < min(cores, FEW_TASKS):
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table; a missing table is an error, not an empty result."""
-    return spread(spark.read.parquet(table_path(folder, name)))
+    path = table_path(folder, name)
+    spark.read.parquet(path)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def source_rows(spark: SparkSession, folder: str) -> DataFrame:

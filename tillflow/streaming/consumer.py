@@ -10,16 +10,20 @@ restart therefore neither loses nor repeats a row.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.operators.enrich import messages_to_results
 from tillflow.sinks.keyed_table import KeyedTable, writer_name
-from tillflow.sources.tables import spread
 from tillflow.sources.topic import TopicSource, read_topic_stream
 
+# Room for batch numbers below the start time in a row's version.
+BATCH_BITS = 20
+
 
 def start_stream(df: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame, int], None],
                  trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
@@ -39,18 +43,19 @@ def keyed_batch_writer(table: KeyedTable, checkpoint: str,
                        ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that writes each batch to ``table``.
 
-    ``transform`` turns the micro-batch into table rows; it runs after the
-    batch is spread over the cluster's cores, so a batch read from few files
-    is still processed in parallel. ``version_col`` names a column holding the
-    row version; by default the version is the batch number. ``after_write``
-    runs after the write and before the batch is committed.
+    ``transform`` turns the micro-batch into table rows. ``version_col`` names a
+    column holding the row version; by default versions grow with the time the
+    writer was started, then with the batch number, so a writer with a new
+    checkpoint, whose batches count from 0 again, still overwrites older rows.
+    ``after_write`` runs after the write and before the batch is committed.
     """
     writer = writer_name(checkpoint)
+    started = int(time.time() * 1000) << BATCH_BITS
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if transform is not None:
-            batch = transform(spread(batch))
-        version = batch[version_col] if version_col else None
+            batch = transform(batch)
+        version = batch[version_col] if version_col else F.lit(started + batch_id)
         table.write(batch, writer, batch_id, version=version)
         if after_write is not None:
             after_write(batch_id)
