@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.corpus import BROADCAST_ROWS, join_small, read_corpus_table, stored
+from tillflow.llm.corpus import join_small, read_corpus_table, stored
+from tillflow.session import run_folder
 
 BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
@@ -103,17 +104,22 @@ def rarest_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def build_index(docs: DataFrame, words: DataFrame, around: int) -> DataFrame:
-    """The stored postings of the given words over all documents."""
+    """The stored postings of the given words (word, leads) over all documents.
+
+    Only words that lead, as the rarest of some window, keep what is around them.
+    """
     index = join_small(_postings(docs, around), words, "word")
-    lower = F.transform("around", ascii_lower)
-    return stored(index.select("word", "doc_id", "pos", "first", lower.alias("around")))
+    lower = F.when(F.col("leads"), F.transform("around", ascii_lower))
+    path = run_folder(docs.sparkSession, "postings")
+    index.select("word", "leads", "doc_id", "pos", "first", lower.alias("around")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def _shifted(index: DataFrame, windows: DataFrame, rank: int) -> DataFrame:
     """Where each window would start, judged by its word of this rank."""
     term = F.col("rarest")[rank]
     wanted = windows.select("window", "terms", term["word"].alias("word"), term["offset"].alias("offset"))
-    return index.join(wanted, "word").withColumn("start", F.col("pos") - F.col("offset"))
+    return join_small(index, wanted, "word").withColumn("start", F.col("pos") - F.col("offset"))
 
 
 def find_windows(index: DataFrame, windows: DataFrame) -> DataFrame:
@@ -122,7 +128,7 @@ def find_windows(index: DataFrame, windows: DataFrame) -> DataFrame:
     ``windows`` has window, terms and rarest. Exact matches hold the window's
     words in order; the others hold most of them close together.
     """
-    rarest = _shifted(index, windows, 0)
+    rarest = _shifted(index.where("leads"), windows, 0)
     length = F.size("terms")
     skipped = F.col("start") - F.col("first")
     there = F.slice("around", F.greatest(skipped, F.lit(0)) + 1, length)
@@ -132,7 +138,8 @@ def find_windows(index: DataFrame, windows: DataFrame) -> DataFrame:
     close = rarest.where(near).select(
         "doc_id", "window", "start", length.alias("length"), same.alias("same")
     )
-    next_rarest = _shifted(index, windows, 1).select("doc_id", "window", "start").distinct()
+    plain = index.select("word", "doc_id", "pos")
+    next_rarest = _shifted(plain, windows, 1).select("doc_id", "window", "start").distinct()
     agreed = next_rarest.withColumn("agreed", F.lit(True))
     key = [close[c].eqNullSafe(agreed[c]) for c in ("doc_id", "window", "start")]
     exact = F.col("same") & F.coalesce(F.col("agreed"), F.lit(False))
@@ -169,7 +176,8 @@ def contaminated_words(
     windows, holders = benchmark_windows(benchmark, words)
     windows, holders = stored(windows), stored(holders)
     windows = stored(windows.join(rarest_words(docs, windows), "window"))
-    wanted = stored(windows.select(F.explode("rarest.word").alias("word")).distinct())
+    ranked = windows.select(F.posexplode("rarest.word").alias("rank", "word"))
+    wanted = stored(ranked.groupBy("word").agg((F.min("rank") == 0).alias("leads")))
     found = find_windows(build_index(docs, wanted, words + SLOP), windows)
     held = holders.groupBy("window").agg(
         F.collect_set(F.col("item_id").cast("string")).alias("items")
