@@ -38,9 +38,10 @@ SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-# What a worker remembers: transitions, until it starts anew, and the first chunks.
-KNOWN_TRANSITIONS = 600_000
-KNOWN_CHUNKS = 400_000
+# What a worker remembers: transitions and pairs, until it starts anew, and the first chunks.
+KNOWN_TRANSITIONS = 500_000
+KNOWN_PAIRS = 150_000
+KNOWN_CHUNKS = 300_000
 # Ids decoded at a time.
 DECODE_IDS = 65_536
 
@@ -73,7 +74,7 @@ class ByteBpe:
         lines = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.prefixes = {t[:n] for t in self.ranks for n in range(1, len(t) + 1)}
+        self.prefixes = {t[:n]: t[:n] for t in self.ranks for n in range(1, len(t) + 1)}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.whole: dict[bytes, bool] = {}
         self.chunks = _Chunks(self)
@@ -104,7 +105,7 @@ class ByteBpe:
             return self.whole[token]
         pair = (last, self.ranks[token])
         if pair not in self.pairs:
-            if len(self.pairs) > KNOWN_TRANSITIONS:
+            if len(self.pairs) > KNOWN_PAIRS:
                 self.pairs.clear()
             before = self.tokens[last]
             self.pairs[pair] = self.merged(before + token) == [before, token]
@@ -114,8 +115,8 @@ class ByteBpe:
         """Tokens that become certain with the next byte, and the next state."""
         after: list[Hypothesis] = []
         for pending, last, read in self.states[state]:
-            read += bytes((byte,))
-            if read not in self.prefixes:
+            read = self.prefixes.get(read + bytes((byte,)))
+            if read is None:
                 continue
             after.append((pending, last, read))
             if read in self.ranks and self._follows(last, read):

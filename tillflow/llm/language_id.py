@@ -38,7 +38,7 @@ LANGUAGES = 64
 NGRAMS_PER_LANGUAGE = 20_000
 
 # Characters whose n-grams are counted at a time.
-PIECE = 1 << 20
+PIECE = 1 << 18
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 _SPACE = ord(" ")
@@ -67,10 +67,11 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How often each n-gram occurs per language, summed over many texts at a time."""
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
-            joined = "\n".join(texts)
-            for codes in ngrams(joined):
-                code, n = np.unique(codes, return_counts=True)
-                yield pd.DataFrame({"lang": lang, "code": code.view(np.int64), "n": n})
+            ends = texts.str.len().cumsum() // PIECE
+            for _, some in texts.groupby(ends):
+                for codes in ngrams("\n".join(some)):
+                    code, n = np.unique(codes, return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "code": code.view(np.int64), "n": n})
 
 
 def ngram_frequencies(labelled: DataFrame) -> DataFrame:
