@@ -99,7 +99,7 @@ def _plain(sentence: str) -> str:
 def _known(pieces: Column) -> Column:
     """Identifiers of the known sentences among the pieces, in order."""
     by_text = {_plain(text): name for name, text in SENTENCES.items()}
-    known = F.filter(F.transform(pieces, F.trim), lambda s: s.isin(*by_text))
+    known = F.filter(F.transform(pieces, lambda s: F.trim(s)), lambda s: s.isin(*by_text))
     names = F.create_map(*(F.lit(x) for pair in by_text.items() for x in pair))
     return F.transform(known, lambda s: names[s])
 
