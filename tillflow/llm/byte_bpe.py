@@ -29,7 +29,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.corpus import read_corpus_table
+from tillflow.llm.corpus import bound_text_batches, read_corpus_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -189,6 +189,7 @@ def rank_file_bytes(tokenizers: str | None = None) -> bytes:
 
 def encode_and_decode(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """doc_id, ids (binary, little-endian 32-bit) and the text decoded from them."""
+    bound_text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

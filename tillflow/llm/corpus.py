@@ -12,12 +12,22 @@ from tillflow.session import ensure_checkpoint_dir, join_path
 # A joined table of at most this many rows is sent whole to every executor.
 BROADCAST_ROWS = 200_000
 
+# Whole texts are large rows, so Python workers take fewer at a time than Spark's default.
+TEXTS_PER_BATCH = "1000"
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the corpus, stored as a Parquet file or a folder of part files."""
     return spark.read.parquet(join_path(folder, f"{name}.parquet"))
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in small batches, unless the session sets a size itself."""
+    if spark.conf.get(BATCH_SETTING) == "10000":
+        spark.conf.set(BATCH_SETTING, TEXTS_PER_BATCH)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read from there.
 

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.corpus import read_corpus_table, stored
+from tillflow.llm.corpus import bound_text_batches, read_corpus_table, stored
 
 UNDETERMINED = "und"
 NGRAM = 4
@@ -79,6 +79,7 @@ def ngram_frequencies(labelled: DataFrame) -> DataFrame:
 
     Counts cover all labelled texts with a text and a language.
     """
+    bound_text_batches(labelled.sparkSession)
     texts = labelled.where("text is not null and lang is not null").select(
         F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")
     )
@@ -143,6 +144,7 @@ class LanguageFilters:
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """The rows as ``row``, with ``lang_pred`` and ``score``; only the text is looked at."""
+    bound_text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.corpus import count_kind, joined_spans, read_corpus_table
+from tillflow.llm.corpus import bound_text_batches, count_kind, joined_spans, read_corpus_table
 
 SHAPES = ("assign", "access", "hex")
 KINDS = (*SHAPES, "guess")
@@ -133,6 +133,7 @@ def _secret_spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``secrets``: every span with its kind, place and guess cost."""
+    bound_text_batches(docs.sparkSession)
     spans = F.pandas_udf(_secret_spans, SPANS)
     return docs.select("doc_id", spans(F.col("text").cast("string")).alias("secrets"))
 
