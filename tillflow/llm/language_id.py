@@ -152,7 +152,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
             found = [shared.value.predict(t) for t in texts]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    udf = F.pandas_udf(predicted, "lang_pred string, score double")
+    # Else a filter on the language would run the prediction a second time, in workers of its own.
+    udf = F.pandas_udf(predicted, "lang_pred string, score double").asNondeterministic()
     rows = docs.select(F.struct("*").alias("row"), udf(F.col("text").cast("string")).alias("found"))
     return rows.select("row", "found.lang_pred", "found.score")
 
