@@ -73,6 +73,7 @@ CASES = [
     (stream_jobs.stream_upsert_table_job, table_jobs.KEYED_APPEND_SQL),
     (sales_jobs.basket_size_distribution_job, sales_jobs.BASKET_SIZE_DISTRIBUTION_SQL),
     (sales_jobs.country_daily_revenue_job, sales_jobs.COUNTRY_DAILY_REVENUE_SQL),
+    (sales_jobs.curated_sales_job, sales_jobs.CURATED_SALES_SQL),
     (sales_jobs.stream_item_totals_job, sales_jobs.STREAM_ITEM_TOTALS_SQL),
     (sales_jobs.returns_by_item_job, sales_jobs.RETURNS_BY_ITEM_SQL),
     (sales_jobs.repeat_buyer_share_job, sales_jobs.REPEAT_BUYER_SHARE_SQL),

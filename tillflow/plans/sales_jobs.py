@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.operators.enrich import messages_to_results
+from tillflow.operators.keyed import distinct_content
 from tillflow.plans import sql_text as q
 from tillflow.operators.dates import sale_date
 from tillflow.operators.topic_health import utc_hour
 from tillflow.plans.stream_jobs import run_running_aggregate, topic_source
+from tillflow.schemas import RESULT_COLUMNS, RESULT_KEY
+from tillflow.session import join_path, run_folder
 from tillflow.sources.tables import source_rows, stored_rows
 from tillflow.sources.topic import read_topic_stream
 from tillflow.streaming.running import dedupe_positions
@@ -211,3 +214,65 @@ SELECT country, make_timestamp(epoch_us("timestamp") - epoch_us("timestamp") % 3
        count(*) AS lines, sum(total_cost) AS revenue
 FROM r GROUP BY 1, 2
 """
+
+
+def curated_sales(stored: DataFrame) -> DataFrame:
+    """Stored rows as analysts need them: each sale once, with real times and real NULLs.
+
+    Rows with a number as country are left out, since a comma shifted their
+    fields. Clock times are taken as UTC.
+    """
+    country = F.btrim("country", F.lit(" "))
+    whole = stored.where(~F.coalesce(country.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), F.lit(False)))
+    clock = r"^[A-Za-z]{3} ([A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) [A-Z]+ ([0-9]{4})\z"
+    parts = [F.regexp_extract("transaction_time", clock, k) for k in (1, 2)]
+    sold_at = F.try_to_timestamp(
+        F.concat_ws(" ", *parts, F.lit("+00:00")), F.lit("MMM dd HH:mm:ss yyyy XXX")
+    )
+
+    def known(text: Column) -> Column:
+        return F.when(~text.isin("nan", "unknown", ""), text)
+
+    def number(name: str) -> Column:
+        return F.when(~F.isnan(name), F.col(name)).alias(name)
+
+    return distinct_content(whole, RESULT_KEY).withColumn("sold_at", sold_at).select(
+        "id",
+        F.date_from_unix_date(F.floor(F.unix_seconds("sold_at") / 86400).cast("int")).alias("sale_date"),
+        "sold_at",
+        *(F.nullif(F.col(c), F.lit(0)).alias(c) for c in ("user_id", "transaction_id", "item_code")),
+        known(F.col("item_description")).alias("item_description"),
+        "number_of_items_purchased",
+        number("cost_per_item"),
+        known(country).alias("country"),
+        number("total_cost"),
+    )
+
+
+def curated_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the curated sales to a table of their own and read it."""
+    table = join_path(run_folder(spark, "curated_sales"), "sales")
+    curated_sales(stored_rows(spark, folder).select(*RESULT_COLUMNS)).write.parquet(table)
+    return spark.read.parquet(table)
+
+
+CURATED_SALES_SQL = """
+WITH whole AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY user_id, transaction_id, transaction_time, item_code, item_description,
+                 number_of_items_purchased, cost_per_item + 0.0, country, total_cost + 0.0
+    ORDER BY id) AS copy
+  FROM stored_txns WHERE NOT regexp_full_match(trim(country, ' '), '-?[0-9]+([.][0-9]+)?')),
+timed AS (
+  SELECT *, try_strptime(substr(transaction_time, 5, 15) || substr(transaction_time, -5),
+                         '%b %d %H:%M:%S %Y') AS sold_at
+  FROM whole WHERE copy = 1)
+SELECT id, sold_at::DATE AS sale_date, sold_at, nullif(user_id, 0) AS user_id,
+       nullif(transaction_id, 0) AS transaction_id, nullif(item_code, 0) AS item_code,
+       CASE WHEN item_description NOT IN ('nan', 'unknown', '') THEN item_description END AS item_description,
+       number_of_items_purchased,
+       CASE WHEN NOT isnan(cost_per_item) THEN cost_per_item END AS cost_per_item,
+       CASE WHEN trim(country, ' ') NOT IN ('nan', 'unknown', '') THEN trim(country, ' ') END AS country,
+       CASE WHEN NOT isnan(total_cost) THEN total_cost END AS total_cost
+FROM timed
+"""
