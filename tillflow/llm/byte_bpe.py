@@ -5,7 +5,7 @@ prefix of a piece ends in exactly one last token, so the machine follows all
 tokens that the next bytes may complete: each hypothesis holds the tokens before
 it that are not yet certain, and the bytes of the token it is reading. A token
 is emitted when all hypotheses agree on it. The sets of hypotheses are states;
-a transition is worked out when first needed and then remembered.
+a transition is worked out when first needed, and the first ones are remembered.
 
 Decoding turns ids into bytes and runs them through an incremental UTF-8
 decoder, so characters may be cut anywhere between tokens.
@@ -38,16 +38,26 @@ SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-# What a worker remembers: transitions and pairs, until it starts anew, and the first chunks.
-KNOWN_TRANSITIONS = 500_000
-KNOWN_PAIRS = 150_000
-KNOWN_CHUNKS = 300_000
+# What a worker remembers: the first transitions and chunks that it meets.
+KNOWN_TRANSITIONS = 100_000
+KNOWN_CHUNKS = 200_000
 # Ids decoded at a time.
 DECODE_IDS = 65_536
 
 # A hypothesis: tokens not yet emitted, the last token before the current one, bytes read of it.
 Hypothesis = tuple[tuple[int, ...], int, bytes]
-START: tuple[Hypothesis, ...] = (((), -1, b""),)
+
+# Later than any merge.
+NEVER = 1 << 32
+
+
+class _State(dict[int, "tuple[tuple[int, ...], _State]"]):
+    """Hypotheses, and per next byte the tokens that become certain and the state after it."""
+
+    __slots__ = ("hypotheses",)
+
+    def __init__(self, hypotheses: tuple[Hypothesis, ...]):
+        self.hypotheses = hypotheses
 
 
 class _Chunks(dict[str, "bytes | None"]):
@@ -75,76 +85,104 @@ class ByteBpe:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.prefixes = {t[:n]: t[:n] for t in self.ranks for n in range(1, len(t) + 1)}
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.whole: dict[bytes, bool] = {}
+        self.parts: dict[int, tuple[int, ...]] = {}
+        self.borders: tuple[dict[int, list[int]], ...] = ({}, {})
         self.chunks = _Chunks(self)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.numbers = {START: 0}
-        self.states = [START]
-        self.moves: list[dict[int, tuple[tuple[int, ...], int]]] = [{}]
+        self.start = _State((((), -1, b""),))
+        self.states = {self.start.hypotheses: self.start}
         self.known = 0
 
-    def merged(self, piece: bytes) -> list[bytes]:
-        """Plain BPE: join the neighbours of least rank until none can be joined."""
+    def merged(self, piece: bytes, before: int = NEVER) -> list[bytes]:
+        """Plain BPE: join the neighbours of least rank until none can be joined.
+
+        Only merges of a rank under ``before`` are made.
+        """
         parts = [piece[k : k + 1] for k in range(len(piece))]
         while len(parts) > 1:
-            ranked = [(self.ranks.get(a + b), k) for k, (a, b) in enumerate(zip(parts, parts[1:]))]
-            rank, k = min((x for x in ranked if x[0] is not None), default=(None, 0))
-            if rank is None:
+            ranks = [self.ranks.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+            if (rank := min(ranks)) >= before:
                 break
+            k = ranks.index(rank)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
-    def _follows(self, last: int, token: bytes) -> bool:
-        """Whether the merges leave ``token`` whole after the token ``last``."""
-        if token not in self.whole:
-            self.whole[token] = len(self.merged(token)) == 1
-        if not self.whole[token] or last < 0:
-            return self.whole[token]
-        pair = (last, self.ranks[token])
-        if pair not in self.pairs:
-            if len(self.pairs) > KNOWN_PAIRS:
-                self.pairs.clear()
-            before = self.tokens[last]
-            self.pairs[pair] = self.merged(before + token) == [before, token]
-        return self.pairs[pair]
-
-    def _move(self, state: int, byte: int) -> tuple[tuple[int, ...], int]:
+    def _parts(self, rank: int) -> tuple[int, ...]:
+        """The two tokens that a token is merged from; none for a byte, others if no merge makes it."""
+        if rank not in self.parts:
+            token = self.tokens[rank]
+            halves = self.merged(token, rank) if len(token) > 1 else []
+            self.parts[rank] = tuple(self.ranks[h] for h in halves)
+        return self.parts[rank]
+
+    def _border(self, rank: int, side: int) -> list[int]:
+        """What stands at one side of a token while it is merged, from a byte to the token."""
+        known = self.borders[side]
+        if rank not in known:
+            parts = self._parts(rank)
+            known[rank] = [*self._border(parts[-side], side), rank] if parts else [rank]
+        return known[rank]
+
+    def _follows(self, last: int, rank: int) -> bool:
+        """Whether the merges leave a token whole after the token ``last``.
+
+        A token's parts have lower ranks than the token, so merges happen in the
+        order of rank: what stands left and right of the border grows in that
+        order, unless a merge across the border comes first.
+        """
+        if len(self._parts(rank)) not in (0, 2):
+            return False
+        if last < 0:
+            return True
+        left, right = self._border(last, 1), self._border(rank, 0)
+        i = j = 0
+        while True:
+            across = self.ranks.get(self.tokens[left[i]] + self.tokens[right[j]], NEVER)
+            next_left = left[i + 1] if i + 1 < len(left) else NEVER
+            next_right = right[j + 1] if j + 1 < len(right) else NEVER
+            if across < next_left and across <= next_right and across < NEVER:
+                return False
+            if next_left == next_right == NEVER:
+                return True
+            if next_left <= next_right:
+                i += 1
+            else:
+                j += 1
+
+    def _move(self, state: _State, byte: int) -> tuple[tuple[int, ...], _State]:
         """Tokens that become certain with the next byte, and the next state."""
         after: list[Hypothesis] = []
-        for pending, last, read in self.states[state]:
+        for pending, last, read in state.hypotheses:
             read = self.prefixes.get(read + bytes((byte,)))
             if read is None:
                 continue
             after.append((pending, last, read))
-            if read in self.ranks and self._follows(last, read):
-                rank = self.ranks[read]
+            rank = self.ranks.get(read)
+            if rank is not None and self._follows(last, rank):
                 after.append(((*pending, rank), rank, b""))
-        certain = os.path.commonprefix([h[0] for h in after])
-        key = tuple((h[0][len(certain) :], h[1], h[2]) for h in after)
-        if key not in self.numbers:
-            self.numbers[key] = len(self.states)
-            self.states.append(key)
-            self.moves.append({})
-        self.known += 1
-        move = self.moves[state][byte] = (tuple(certain), self.numbers[key])
-        return move
+        certain = after[0][0]
+        for pending, _, _ in after:
+            while pending[: len(certain)] != certain:
+                certain = certain[:-1]
+        cut = len(certain)
+        key = tuple((h[0][cut:], h[1], h[2]) for h in after) if cut else tuple(after)
+        following = self.states.get(key) or _State(key)
+        if self.known < KNOWN_TRANSITIONS:
+            self.known += 1
+            self.states[key] = following
+            state[byte] = certain, following
+        return certain, following
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one match of the split pattern."""
         if (rank := self.ranks.get(piece)) is not None:
             return [rank]
-        if self.known > KNOWN_TRANSITIONS:
-            self._forget()
         out: list[int] = []
-        state, moves = 0, self.moves
+        state = self.start
         for byte in piece:
-            certain, state = moves[state].get(byte) or self._move(state, byte)
+            certain, state = state.get(byte) or self._move(state, byte)
             if certain:
                 out += certain
-        return out + next(list(h[0]) for h in self.states[state] if not h[2])
+        return out + next(list(h[0]) for h in state.hypotheses if not h[2])
 
     def encode_whole(self, text: str) -> bytes:
         """Ids of a text, split as a whole."""
