@@ -39,8 +39,8 @@ SPLIT = regex.compile(
 )
 
 # What a worker remembers: the first transitions and chunks that it meets.
-KNOWN_TRANSITIONS = 100_000
-KNOWN_CHUNKS = 200_000
+KNOWN_TRANSITIONS = 200_000
+KNOWN_CHUNKS = 300_000
 # Ids decoded at a time.
 DECODE_IDS = 65_536
 
