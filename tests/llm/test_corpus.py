@@ -112,6 +112,15 @@ def test_token_files_round_trip(spark, tmp_path):
         start += len(ids)
 
 
+def test_words_are_encoded_alike_once_the_memory_is_full(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_CHUNKS", 3)
+    definition = token_files.tokenizer_definition()
+    coder, whole = token_files.WordTokenizer(definition), Tokenizer.from_str(definition)
+    for texts in (["", "a b c"], ["a  new\n\nword", "", "b new"]):
+        expected = [whole.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in coder.encode(texts)] == expected
+
+
 def test_a_damaged_frame_is_noticed():
     file = io.BytesIO()
     writer = token_files.FrameWriter(file)

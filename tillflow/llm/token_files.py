@@ -69,8 +69,8 @@ class WordTokenizer:
         fresh = {c: struct.pack(f"<{len(e.ids)}I", *e.ids) for c, e in zip(new, coded)}
         if len(known) < KNOWN_CHUNKS:
             known.update(fresh)
-            fresh = known
-        return [b"".join([known.get(c) or fresh[c] for c in chunks]) for chunks in cut]
+            fresh = {}
+        return [b"".join([fresh[c] if c in fresh else known[c] for c in chunks]) for chunks in cut]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
