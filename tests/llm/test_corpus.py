@@ -52,6 +52,16 @@ def test_near_duplicates(spark, monkeypatch, block):
     assert {r.doc_id for r in kept.collect()} == {d for d, (_, c) in expected.items() if c == d}
 
 
+def test_near_duplicates_are_dropped_row_by_row(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(30)) for name in "abcd"]
+    rows = [(7, texts[0]), (3, texts[0]), (7, texts[1]), (None, texts[2]), (None, texts[2]),
+            (None, texts[0]), (None, texts[3]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = minhash_dedup.drop_near_duplicates(docs).collect()
+    expected = [(3, texts[0]), (7, texts[1]), (None, texts[2]), (None, texts[3]), (None, None)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
+
+
 def test_connected_components(spark):
     edges = [(k, k + 1) for k in range(20)] + [(50, 40), (40, 50), (60, 60)]
     found = connected_components(spark.createDataFrame(edges, "x long, y long"))

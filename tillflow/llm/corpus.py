@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.session import ensure_checkpoint_dir, join_path
+from tillflow.session import ensure_checkpoint_dir, join_path, run_folder
 
 # A joined table of at most this many rows is sent whole to every executor.
 BROADCAST_ROWS = 200_000
@@ -37,6 +37,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def keyed_rows(df: DataFrame) -> DataFrame:
+    """(key, row): every row with a long key of its own, where ids may be missing or repeat.
+
+    Keys follow from how rows lie in partitions, so they are stored once.
+    """
+    path = run_folder(df.sparkSession, "keyed-rows")
+    keyed = df.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row"))
+    keyed.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def join_small(df: DataFrame, small: DataFrame, on: str, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Inner join of a large table with one that is expected to be small.
 

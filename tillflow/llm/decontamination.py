@@ -18,7 +18,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.corpus import join_small, read_corpus_table, stored
+from tillflow.llm.corpus import join_small, keyed_rows, read_corpus_table, stored
 from tillflow.session import run_folder
 
 BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -197,9 +197,14 @@ def contaminated_words(
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no window of the benchmark, with all their columns."""
-    dirty = contaminated_words(docs, benchmark).where("n_hit > 0").select("doc_id")
-    return docs.join(dirty, docs["doc_id"].eqNullSafe(dirty["doc_id"]), "left_anti")
+    """The documents that hold no window of the benchmark, with all their columns.
+
+    Every row is judged by its own text, also if its id is missing or repeats.
+    """
+    rows = keyed_rows(docs)
+    found = contaminated_words(rows.select(F.col("key").alias("doc_id"), "row.text"), benchmark)
+    dirty = found.where("n_hit > 0").select(F.col("doc_id").alias("key"))
+    return rows.join(dirty, "key", "left_anti").select("row.*")
 
 
 def benchmark_overlap_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.components import connected_components, equal_runs, spanning_links
-from tillflow.llm.corpus import read_corpus_table, stored
+from tillflow.llm.corpus import keyed_rows, read_corpus_table, stored
 
 SHINGLE_WORDS = 4
 SIMILARITY_PERCENT = 80
@@ -211,9 +211,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    copies = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    """One document of each group of near duplicates, with all its columns.
+
+    The one with the least ``doc_id`` stays. Every row is judged by its own
+    text, also if its id is missing or repeats.
+    """
+    rows = keyed_rows(docs)
+    found = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    found = stored(found.select(F.col("doc_id").alias("key"), "component_id"))
+    copied = found.where("key <> component_id").select("component_id").distinct()
+    groups = found.join(copied, "component_id").join(rows.select("key", "row.doc_id"), "key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = groups.groupBy("component_id").agg(F.min(order)["key"].alias("first"))
+    copies = groups.join(first, "component_id").where("key <> first").select("key")
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
