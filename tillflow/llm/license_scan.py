@@ -88,6 +88,43 @@ RULES = (
     ("CC0-1.0", ("cc0",)),
 )
 
+# The notices of the GNU licences differ in name, version and the word for the work.
+_GNU = (
+    ("GPL-2.0", "General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+)
+
+# Licences that a single sentence states: identifier, licence and sentence.
+NOTICES = [
+    # The stop after "v" ends the sentence.
+    ("mpl-header", "MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v"),
+    ("cc-by-sa", "CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    (
+        "cc-by-sa-long",
+        "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
+    ("unlicense", "Unlicense", "This is free and unencumbered software released into the public domain."),
+]
+for _name, _title, _version in _GNU:
+    _id = _name.lower()
+    _notice = f"This work is licensed under the GNU {_title} Public License, version {_version}."
+    NOTICES.append((f"{_id}-notice", f"{_name}-only", _notice))
+    for _work in ("program", "library"):
+        _header = (
+            f"This {_work} is free software; you can redistribute it and/or modify it under the terms of"
+            f" the GNU {_title} Public License as published by the Free Software Foundation; either"
+            f" version {_version} of the License, or (at your option) any later version."
+        )
+        NOTICES.append((f"{_id}-{_work}", f"{_name}-or-later", _header))
+SENTENCES |= {name: text for name, _, text in NOTICES}
+
+# The BSD sentence that names the holder, whose name may hold stops, and its usual form.
+HOLDER = r"(?s)neither\W+the\W+names?\W+of\W.{1,200}?\Wnor\W+the\W+names\W+of\W+(?:its|their)\W+contributors\W+may"
+ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors may"
+
 # Marks that survive normalisation: the end of a sentence, and of a line.
 SENTENCE_END, LINE_END = "\x01", "\x02"
 
@@ -112,7 +149,10 @@ def _licences(ids: Column) -> Column:
         run = F.lit("".join(f"|{s}|" for s in sentences))
         found.append(F.when(F.contains(rest, run), F.lit(name)))
         rest = F.replace(rest, run, F.lit("||"))
-    return F.array_distinct(F.array_compact(F.array(*found)))
+    stated = F.create_map(*(F.lit(x) for name, licence, _ in NOTICES for x in (name, licence)))
+    noticed = F.filter(ids, lambda s: s.isin(*(name for name, _, _ in NOTICES)))
+    noticed = F.transform(noticed, lambda s: stated[s])
+    return F.array_union(F.array_compact(F.array(*found)), noticed)
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -122,6 +162,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
     a stop before it, so the text is cut both ways.
     """
     lower = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    lower = F.regexp_replace(lower, HOLDER, ANY_HOLDER)
     marked = F.regexp_replace(lower, r"[.!?]+(?=\s|$)|[:;]+(?=\s*\n|\s*$)|\n\s*\n", SENTENCE_END)
     marked = F.regexp_replace(marked, r"\n", LINE_END)
     plain = F.regexp_replace(marked, f"[^a-z0-9{SENTENCE_END}{LINE_END}]+", " ")
