@@ -168,3 +168,15 @@ def test_embedding_links(spark):
         assert found[k].n_links == linked[k].sum() - 1
         assert found[k].component_id == np.flatnonzero(linked[k])[0]
     assert all(found[k].n_links == 0 and found[k].kept for k in (200, 201, 202, 203, 204, 300))
+
+
+def test_lone_pairs_meet_in_a_large_label(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "MEETING", 4)
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((4000, 32))
+    vectors[:200] = vectors[200:400] + 0.3 * rng.standard_normal((200, 32))
+    rows = [(k, v.tolist(), 0) for k, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    graph = embedding_dedup.first_graph(embedding_dedup.unit_vectors(table), 3, 1, seed=0)
+    met = graph.where("a < 200 and b = a + 200").select("a").distinct().count()
+    assert met >= 190

@@ -1,13 +1,17 @@
 """Near-duplicate vectors by NN-descent: a neighbour graph refined through its neighbours.
 
 Vectors are compared only within their label. A first graph joins vectors whose
-random projections share their signs. In each round every vector introduces its
-neighbours to each other, and all keep the nearest they have met, until few
-lists change. A vector whose whole list passes the threshold may have further
-links, so its list is enlarged without bound: it is compared with all vectors of
-its label, block by block. A sample of the other vectors goes the same way to
-audit the graph; if too many of their links are missing, the search goes on with
-longer lists and more projections.
+random projections share their signs; larger labels use more signs, so that few
+vectors share them, and more projections, so that near ones still do. In each
+round every vector introduces its neighbours, and those it is a neighbour of, to
+each other, and all keep the nearest they have met, until few lists change. A
+vector whose whole list passes the threshold may have further links, so its list
+is enlarged without bound: it is compared with all vectors of its label, block by
+block. A sample of the other vectors goes the same way to audit the graph. Since
+links may be too rare for a sample, some vectors also get a twin at the threshold
+for the time of the search, which must find it. If too many links or twins are
+missing, the search starts again with longer lists and more projections, and in
+the end all vectors are compared with all of their label.
 
 Vectors that are NULL, zero or hold NULL or non-finite components, or have no
 label, link with nothing.
@@ -15,6 +19,7 @@ label, link with nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,11 +35,17 @@ NEIGHBOURS = 8
 PROJECTIONS = 16
 PROJECTION_BITS = 8
 
+# Chance that two vectors at the threshold have the same sign in a projection, and that
+# they share no bucket of the first graph.
+SAME_SIGN = 1 - math.acos(THRESHOLD) / math.pi
+MISSED = 0.01
+
 # Rounds end when fewer than this part of the lists' places changes.
 LEAST_CHANGE = 0.01
 MOST_ROUNDS = 6
 
 AUDITED = 1000
+TWIN_COSINE = THRESHOLD + 0.001
 LEAST_RECALL = 0.98
 MOST_ATTEMPTS = 3
 
@@ -104,20 +115,30 @@ def _meet(guests: DataFrame, meetings: int) -> DataFrame:
     return guests.groupBy(hall.alias("hall")).applyInPandas(_introduced, EDGES)
 
 
-def first_graph(vectors: DataFrame, keep: int, projections: int, seed: int) -> DataFrame:
-    """Candidate edges between vectors whose projections have the same signs."""
+def first_graph(vectors: DataFrame, keep: int, effort: int, seed: int) -> DataFrame:
+    """Candidate edges between vectors whose projections have the same signs.
+
+    ``effort`` multiplies the number of projections.
+    """
+    bits = F.greatest(F.lit(PROJECTION_BITS), F.ceil(F.log2(2 * F.col("n") / MEETING))).cast("int")
+    needed = F.ceil(math.log(MISSED) / F.log(1 - F.pow(F.lit(SAME_SIGN), F.col("bits"))))
+    turns = (effort * F.greatest(F.lit(PROJECTIONS), needed)).cast("int")
+    spaces = vectors.groupBy("space").agg(F.count("*").alias("n")).withColumn("bits", bits)
+    spaces = stored(spaces.withColumn("turns", turns))
 
     def signs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, some in batch.groupby("space"):
+            for (_, bits, turns), some in batch.groupby(["space", "bits", "turns"]):
                 matrix = _matrix(some["unit"])
                 random = np.random.default_rng(seed)
-                planes = random.standard_normal((matrix.shape[1], projections * PROJECTION_BITS))
-                bits = (matrix @ planes > 0).reshape(len(some), projections, PROJECTION_BITS)
-                codes = bits @ (1 << np.arange(PROJECTION_BITS))
-                yield some.assign(codes=list(codes.astype(np.int64)))
+                planes = random.standard_normal((matrix.shape[1], turns * bits))
+                positive = (matrix @ planes > 0).reshape(len(some), turns, bits)
+                codes = positive @ (1 << np.arange(bits))
+                yield some[["vec_id", "space", "unit"]].assign(codes=list(codes.astype(np.int64)))
 
-    coded = vectors.mapInPandas(signs, "vec_id long, space string, unit binary, codes array<long>")
+    coded = vectors.join(F.broadcast(spaces.drop("n")), "space").mapInPandas(
+        signs, "vec_id long, space string, unit binary, codes array<long>"
+    )
     coded = coded.select("vec_id", "space", "unit", F.posexplode("codes").alias("turn", "code"))
     place = ["space", "turn", "code"]
     sizes = coded.groupBy(place).agg(F.ceil(F.count("*") / MEETING).alias("meetings"))
@@ -130,7 +151,8 @@ def first_graph(vectors: DataFrame, keep: int, projections: int, seed: int) -> D
         F.lit(keep).alias("keep"),
         F.lit(-1.0).alias("worst"),
     )
-    return _meet(guests, vectors.count() * projections // MEETING)
+    seats = spaces.agg(F.sum(F.col("n") * F.col("turns"))).first()[0] or 0
+    return _meet(guests, seats // MEETING)
 
 
 def _nearest(edges: DataFrame, keep: int) -> DataFrame:
@@ -149,7 +171,8 @@ def refine(vectors: DataFrame, graph: DataFrame, keep: int) -> DataFrame:
         known = vectors.join(worst, vectors["vec_id"] == worst["a"], "left").select(
             "vec_id", "unit", F.coalesce("worst", F.lit(-1.0)).alias("worst")
         )
-        hosts = graph.select(F.col("a").alias("host"), F.col("b").alias("guest"))
+        back = _nearest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"), keep)
+        hosts = graph.select("a", "b").unionAll(back.select("a", "b")).distinct().toDF("host", "guest")
         own = vectors.select(F.col("vec_id").alias("host"), F.col("vec_id").alias("guest"))
         guests = hosts.unionAll(own).join(known, F.col("guest") == known["vec_id"])
         guests = guests.select(
@@ -198,30 +221,70 @@ def compare_with_all(vectors: DataFrame, asking: DataFrame) -> DataFrame:
     return pairs.applyInPandas(_compared, "a long, b long, links long")
 
 
+def twins(vectors: DataFrame) -> DataFrame:
+    """Vectors just above the threshold from ``AUDITED`` of the given ones, as ``twin_of``."""
+
+    def turned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            units = []
+            for vec_id, unit in zip(batch["vec_id"], batch["unit"]):
+                v = np.frombuffer(unit, np.float64)
+                away = np.random.default_rng(abs(vec_id)).standard_normal(len(v))
+                away -= (away @ v) * v
+                away *= math.sqrt(1 - TWIN_COSINE**2) / max(math.sqrt(away @ away), 1e-9)
+                units.append(_unit(TWIN_COSINE * v + away))
+            yield batch.assign(unit=units)
+
+    some = vectors.orderBy(F.xxhash64("vec_id", F.lit("twin"))).limit(AUDITED)
+    made = some.withColumn("twin_of", F.col("vec_id")).mapInPandas(
+        turned, "vec_id long, space string, unit binary, twin_of long"
+    )
+    made = made.withColumn("vec_id", F.xxhash64(F.lit("twin"), "vec_id"))
+    return stored(made.join(vectors.select("vec_id"), "vec_id", "left_anti"))
+
+
+def _recall(met: int | None, true: int | None) -> float:
+    return (met or 0) / true if true else 1.0
+
+
 def embedding_links(vectors: DataFrame) -> DataFrame:
     """vec_id, n_links, component_id, kept and the audited recall of the search.
 
     Rows that repeat a ``vec_id`` count as one vector.
     """
     ready = stored(unit_vectors(vectors).dropDuplicates(["vec_id"]))
-    keep, found = NEIGHBOURS, None
+    planted = twins(ready)
+    searched = stored(ready.unionByName(planted.drop("twin_of")))
+    twin_ids = F.broadcast(planted.select(F.col("vec_id").alias("twin"), "twin_of"))
+    keep = NEIGHBOURS
     for attempt in range(MOST_ATTEMPTS):
-        start = first_graph(ready, keep, PROJECTIONS << attempt, seed=attempt)
-        graph = refine(ready, stored(_nearest(start, keep)), keep)
+        start = first_graph(searched, keep, 1 << attempt, seed=attempt)
+        graph = refine(searched, stored(_nearest(start, keep)), keep)
         close = graph.where(F.col("cosine") >= THRESHOLD).select("a", "b")
-        links = stored(close.unionAll(close.select("b", "a")).distinct())
+        near = stored(close.unionAll(close.select("b", "a")).distinct())
+        crowded = near.groupBy("a").agg(F.count("*").alias("n")).where(F.col("n") >= keep)
+        full = stored(crowded.select(F.col("a").alias("vec_id")).join(ready.select("vec_id"), "vec_id"))
+        met = near.join(twin_ids, (F.col("a") == F.col("twin_of")) & (F.col("b") == F.col("twin")))
+        compared = full.join(twin_ids, F.col("vec_id") == F.col("twin_of"))
+        met = met.select("twin_of").unionAll(compared.select("twin_of"))
+        twins_met = _recall(met.distinct().count(), planted.count())
+        links = near.join(twin_ids, F.col("a") == F.col("twin"), "left_anti")
+        links = stored(links.join(twin_ids, F.col("b") == F.col("twin"), "left_anti"))
         counts = links.groupBy("a").agg(F.count("*").alias("n"))
-        full = counts.where(F.col("n") >= keep).select(F.col("a").alias("vec_id"))
         audited = ready.select("vec_id").join(full, "vec_id", "left_anti")
         audited = stored(audited.orderBy(F.xxhash64("vec_id")).limit(AUDITED))
         found = stored(compare_with_all(ready, full.unionAll(audited)))
         exact = found.where("a = b").groupBy("a").agg(F.sum("links").alias("exact"))
         checked = exact.join(audited, exact["a"] == audited["vec_id"]).join(counts, "a", "left")
-        true, met = checked.agg(F.sum("exact"), F.sum(F.least("exact", "n"))).first()
-        recall = (met or 0) / true if true else 1.0
+        true, known = checked.agg(F.sum("exact"), F.sum(F.least("exact", "n"))).first()
+        recall = min(twins_met, _recall(known, true))
         if recall >= LEAST_RECALL:
             break
         keep *= 2
+    else:
+        found = stored(compare_with_all(ready, ready.select("vec_id")))
+        exact = found.where("a = b").groupBy("a").agg(F.sum("links").alias("exact"))
+        recall = 1.0
     ties = connected_components(links.unionAll(found.where("a <> b").select("a", "b")))
     exact = exact.withColumnRenamed("a", "vec_id")
     counts = counts.withColumnRenamed("a", "vec_id")
