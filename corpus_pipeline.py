@@ -21,8 +21,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return minhash_dedup.drop_near_duplicates(docs)
+    """One document of each group of near duplicates, judged by runs of five words."""
+    return minhash_dedup.drop_near_duplicates(docs, shingle_words=5)
 
 
 def keep_unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

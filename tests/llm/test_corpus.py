@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillflow.llm import byte_bpe, embedding_dedup, language_id, minhash_dedup, sharding, token_files
 from tillflow.llm.components import connected_components
 
@@ -62,6 +63,14 @@ def test_near_duplicates_are_dropped_row_by_row(spark):
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
 
 
+def test_the_pipeline_keeps_texts_that_differ_in_runs_of_five_words(spark):
+    # One changed word of 44: similarity 0.82 by runs of four words, 0.78 by runs of five.
+    words = [f"w{k}" for k in range(44)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:20], "new", *words[21:]])), (3, " ".join(words))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()} == {1, 2}
+
+
 def test_connected_components(spark):
     edges = [(k, k + 1) for k in range(20)] + [(50, 40), (40, 50), (60, 60)]
     found = connected_components(spark.createDataFrame(edges, "x long, y long"))

@@ -1,6 +1,6 @@
 """Near-duplicate documents: MinHash candidates, confirmed on whole shingle sets.
 
-A document is the set of its four-word shingles. One hash per shingle fills 256
+A document is the set of its shingles, runs of four words unless told otherwise. One hash per shingle fills 256
 bins with their least value; an empty bin borrows from the first full one in a
 random order of its own. Documents that agree on all bins of a band share a
 bucket. Every bucket ties its members to its first document only, so a bucket
@@ -66,7 +66,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingle_hashes(text: str | None) -> np.ndarray:
+def shingle_hashes(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's shingles.
 
     Words are parted by ASCII white space and compared without ASCII case; a
@@ -76,7 +76,7 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     if not words:
         return np.empty(0, np.uint64)
     hashes = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
-    width = min(SHINGLE_WORDS, len(words))
+    width = min(shingle_words, len(words))
     count = len(words) - width + 1
     total = np.full(count, width, np.uint64)
     for k in range(width):
@@ -101,11 +101,11 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _signatures(batches: Iterator[pd.DataFrame], shingle_words: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for text in batch["text"]:
-            shingles = shingle_hashes(text)
+            shingles = shingle_hashes(text, shingle_words)
             if len(shingles):
                 same = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
                 rows.append((len(shingles), same, band_keys(shingles)))
@@ -115,9 +115,9 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out.assign(doc_id=batch["doc_id"].to_numpy())
 
 
-def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _shingle_sets(batches: Iterator[pd.DataFrame], shingle_words: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [shingle_hashes(text).tobytes() for text in batch["text"]]
+        sets = [shingle_hashes(text, shingle_words).tobytes() for text in batch["text"]]
         yield batch.drop(columns="text").assign(shingles=sets)
 
 
@@ -161,7 +161,7 @@ def candidate_groups(distinct: DataFrame) -> DataFrame:
     return groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
 
 
-def confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
+def confirmed_links(docs: DataFrame, groups: DataFrame, shingle_words: int) -> DataFrame:
     """(a, b): links of sufficient similarity that connect each group's linked documents."""
     sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = groups.join(sizes, "group").withColumn(
@@ -169,7 +169,8 @@ def confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     )
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     sets = texts.join(placed, "doc_id").mapInPandas(
-        _shingle_sets, "doc_id long, group long, blocks int, block int, shingles binary"
+        lambda batches: _shingle_sets(batches, shingle_words),
+        "doc_id long, group long, blocks int, block int, shingles binary",
     )
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     sides = F.least("block", "other"), F.greatest("block", "other")
@@ -182,12 +183,13 @@ def confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.groupBy(task.alias("task")).applyInPandas(_links, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, n_shingles, component_id (least linked id) and kept (one per component)."""
     docs = docs.select("doc_id", "text")
     signed = stored(
         docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInPandas(
-            _signatures, "n_shingles long, shingle_set binary, bands array<long>, doc_id long"
+            lambda batches: _signatures(batches, shingle_words),
+            "n_shingles long, shingle_set binary, bands array<long>, doc_id long",
         )
     )
     distinct = (
@@ -197,7 +199,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     distinct = stored(distinct)
     groups = stored(candidate_groups(distinct))
-    linked = connected_components(confirmed_links(docs, groups))
+    linked = connected_components(confirmed_links(docs, groups, shingle_words))
     classes = distinct.join(linked, distinct["doc_id"] == linked["node"], "left").select(
         "shingle_set", F.coalesce("component", "doc_id").alias("class")
     )
@@ -210,14 +212,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One document of each group of near duplicates, with all its columns.
 
     The one with the least ``doc_id`` stays. Every row is judged by its own
     text, also if its id is missing or repeats.
     """
     rows = keyed_rows(docs)
-    found = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    found = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"), shingle_words)
     found = stored(found.select(F.col("doc_id").alias("key"), "component_id"))
     copied = found.where("key <> component_id").select("component_id").distinct()
     groups = found.join(copied, "component_id").join(rows.select("key", "row.doc_id"), "key")
