@@ -46,6 +46,21 @@ def apply_keyed_writes(base: DataFrame, writes: DataFrame, key: str, version: st
     return untouched.unionByName(latest.select(*base.columns))
 
 
+def apply_newer_writes(base: DataFrame, writes: DataFrame, key: str | Sequence[str], version: str) -> DataFrame:
+    """The table after keyed ``writes`` that may be older than the rows of ``base``.
+
+    Both sides carry ``version``; a key takes the row of the highest, and keeps its base
+    row if versions are equal. A base row without a version is older than any write.
+    As in :func:`apply_keyed_writes`, only the writes are resolved per key.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    latest = latest_per_key(writes.select(*base.columns), keys, version)
+    held = base.select(*keys, F.col(version).alias("_held")).join(latest.select(*keys), keys, "left_semi")
+    newer = latest.join(held, keys, "left").where(F.col("_held").isNull() | (F.col(version) > F.col("_held")))
+    newer = newer.select(*base.columns)
+    return base.join(newer.select(*keys), keys, "left_anti").select(*base.columns).unionByName(newer)
+
+
 def distinct_content(df: DataFrame, key: str) -> DataFrame:
     """One row per identical content of every column but ``key``; smallest key kept.
 

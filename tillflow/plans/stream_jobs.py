@@ -27,7 +27,6 @@ from tillflow.schemas import (
     RESULT_TABLE,
 )
 from tillflow.session import join_path, run_folder
-from tillflow.operators.keyed import apply_keyed_writes
 from tillflow.sinks.keyed_table import (
     VERSION_COLUMN,
     KeyedTable,
@@ -36,7 +35,7 @@ from tillflow.sinks.keyed_table import (
     writer_name,
 )
 from tillflow.sinks.topic import publish
-from tillflow.sources.tables import read_table, stream_path
+from tillflow.sources.tables import read_table, stream_path, table_path
 from tillflow.sources.topic import TopicSource, read_topic_stream
 from tillflow.streaming.consumer import (
     keyed_batch_writer,
@@ -390,17 +389,15 @@ def stream_preview_job(spark: SparkSession, folder: str, n: int = 20) -> DataFra
     return preview.read(spark)
 
 
-def stream_upsert_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream keyed write batches into the result table; the highest batch id wins.
+def _upserted_table(spark: SparkSession, folder: str, job: str) -> KeyedTable:
+    """The result table with all keyed write batches streamed into it; the highest batch id wins.
 
-    The stream keeps only the writes, each micro-batch in its own folder; the
-    stored table is read where it lies and merged with the latest write per
-    id, so it is never copied, sorted or grouped.
+    The table starts as the rows stored by earlier runs, read where they lie; each
+    micro-batch adds a batch of versions, and reads apply the latest of each id.
     """
-    run = run_folder(spark, "stream_upsert_table")
-    # Keyed writes carry new rows for existing ids: resolve by version (the batch id).
-    writes = KeyedTable(join_path(run, "writes"), RESULT_SCHEMA, key=RESULT_KEY)
-    writes.create(spark)
+    run = run_folder(spark, job)
+    table = KeyedTable(join_path(run, "result_table"), RESULT_SCHEMA, key=RESULT_KEY)
+    table.adopt(spark, table_path(folder, "stored_txns"))
     upsert_schema = read_table(spark, folder, "txn_upserts").schema
     stream = (
         spark.readStream.schema(upsert_schema)
@@ -408,11 +405,24 @@ def stream_upsert_table_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     checkpoint = join_path(run, "checkpoint")
     query = start_stream(stream, checkpoint,
-                         keyed_batch_writer(writes, checkpoint, version_col="batch_id"),
+                         keyed_batch_writer(table, checkpoint, version_col="batch_id"),
                          trigger={"availableNow": True})
     run_bounded(query)
-    base = read_table(spark, folder, "stored_txns").select(*[f.name for f in RESULT_SCHEMA.fields])
-    return apply_keyed_writes(base, writes.versions(spark), RESULT_KEY, VERSION_COLUMN)
+    return table
+
+
+def stream_upsert_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream keyed write batches into the result table; the highest batch id wins."""
+    return _upserted_table(spark, folder, "stream_upsert_table").read(spark)
+
+
+def compact_result_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the result table, with all its keyed writes, as one row per id; returns the stored rows.
+
+    Later reads no longer resolve the versions written so far.
+    """
+    table = _upserted_table(spark, folder, "compact_result_table")
+    return table.generation_rows(spark, table.compact(spark))
 
 
 # Reference results of the streaming jobs, in DuckDB SQL over the same tables.

@@ -6,6 +6,13 @@ checkpoint) and its batch number, and a replayed batch overwrites its own
 folder, so replays change nothing. Each row carries a version; a read keeps,
 for each key, the row with the highest version.
 
+Compaction rewrites the table as one generation, with one row per key, so that
+reads resolve only what was written since. The rows go to a new folder, then one
+small record names it and the writes it contains; readers follow the latest record,
+so they see the same rows before, during and after, and a rewrite that fails leaves
+the old table in force. An existing Parquet table can be adopted as the first
+generation where it lies.
+
 The table can also be declared in the session catalog (namespace and table
 created if missing), with the key and version recorded as table properties.
 """
@@ -13,13 +20,18 @@ created if missing), with the key and version recorded as table properties.
 from __future__ import annotations
 
 import hashlib
+import json
+import uuid
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.operators.keyed import exact_distinct, latest_per_key
+from tillflow.functions.ranges import in_ranges, merged_ranges
+from tillflow.operators.keyed import apply_newer_writes, exact_distinct, latest_per_key
 from tillflow.session import join_path
+from tillflow.sinks.files import matching_files, read_record, write_record
 
 VERSION_COLUMN = "_version"
 
@@ -29,6 +41,16 @@ def writer_name(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
 
 
+@dataclass(frozen=True)
+class Generation:
+    """One rewrite of a table: where its rows lie, and which batches of each writer they contain."""
+
+    number: int
+    rows: str
+    versioned: bool
+    contains: dict[str, list[list[int]]]
+
+
 class KeyedTable:
     """A keyed table in a folder, resolved to the latest version per key on read.
 
@@ -80,12 +102,100 @@ class KeyedTable:
         (a replayed message parses to the same row), so a hash distinct of
         whole rows resolves it; see :func:`exact_distinct`.
         """
+        generation = None if writer else self.generation(spark)
+        if generation:
+            return self._since(spark, generation).select(*self.schema.names)
         versions = self.versions(spark, writer)
         if self.immutable:
             return exact_distinct(versions.drop(VERSION_COLUMN))
         latest = latest_per_key(versions, self.key, VERSION_COLUMN, keep_version=False)
         return latest.select(*[f.name for f in self.schema.fields])
 
+    def generation(self, spark: SparkSession) -> Generation | None:
+        """The generation in force, if the table was ever adopted or compacted."""
+        records = matching_files(spark, join_path(self.path, "generations", "*.json"))
+        for record in sorted(records, reverse=True):
+            text = read_record(spark, record)
+            if text.endswith("}\n"):  # else it is still being written
+                return Generation(**json.loads(text))
+        return None
+
+    def generation_rows(self, spark: SparkSession, generation: Generation) -> DataFrame:
+        """The rows of a generation as stored, without resolving anything."""
+        return spark.read.parquet(generation.rows).select(*self.schema.names)
+
+    def adopt(self, spark: SparkSession, rows: str) -> Generation:
+        """Make an existing Parquet table, one row per key, the first generation of an empty table.
+
+        Its files are read where they lie; any write to this table overrides them.
+        """
+        if self.generation(spark):
+            raise ValueError(f"{self.path} already has rows of its own")
+        return self._put_in_force(spark, Generation(1, rows, False, {}))
+
+    def compact(self, spark: SparkSession) -> Generation:
+        """Rewrite the table as a new generation with one row per key; returns the one in force.
+
+        Batches still being written stay outside and are resolved on read, as are
+        later ones. A batch that a generation contains may be replayed without effect; new
+        rows need a new batch. Compacting again without new writes changes nothing.
+        """
+        before = self.generation(spark)
+        batches = self._complete_batches(spark)
+        contained = before.contains if before else {}
+        contains = {
+            writer: [*map(list, merged_ranges([*contained.get(writer, []), *((b, b) for b in numbers)]))]
+            for writer, numbers in batches.items()
+        }
+        if before and before.versioned and not self._paths_since(spark, before):
+            return before
+        rows = join_path(self.path, "generations", uuid.uuid4().hex)
+        if before:
+            resolved = self._since(spark, before)
+        else:
+            paths = [self.batch_path(w, b) for w, numbers in batches.items() for b in numbers]
+            written = self._written(spark, paths)
+            resolved = latest_per_key(written, self.key, VERSION_COLUMN)
+        resolved.select(*self.stored_schema.names).write.parquet(rows)
+        return self._put_in_force(spark, Generation((before.number if before else 0) + 1, rows, True, contains))
+
+    def _put_in_force(self, spark: SparkSession, generation: Generation) -> Generation:
+        record = join_path(self.path, "generations", f"{generation.number:010d}.json")
+        write_record(spark, record, json.dumps(asdict(generation)) + "\n")
+        return generation
+
+    def _complete_batches(self, spark: SparkSession) -> dict[str, list[int]]:
+        """Numbers of the batches that each writer wrote to their end."""
+        found: dict[str, list[int]] = {}
+        for marker in matching_files(spark, join_path(self.writes_path, "writer=*", "batch=*", "_SUCCESS")):
+            writer, batch = marker.split("/")[-3:-1]
+            found.setdefault(writer.removeprefix("writer="), []).append(int(batch.removeprefix("batch=")))
+        return found
+
+    def _paths_since(self, spark: SparkSession, generation: Generation) -> list[str]:
+        """Folders of complete batches that a generation does not contain."""
+        return [
+            self.batch_path(writer, batch)
+            for writer, numbers in self._complete_batches(spark).items()
+            for batch in numbers
+            if not in_ranges(batch, generation.contains.get(writer, []))
+        ]
+
+    def _written(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        reader = spark.read.schema(self.stored_schema)
+        return reader.parquet(*paths) if paths else spark.createDataFrame([], self.stored_schema)
+
+    def _since(self, spark: SparkSession, generation: Generation) -> DataFrame:
+        """A generation with all later writes applied, versions included."""
+        rows = spark.read.parquet(generation.rows)
+        if not generation.versioned:
+            rows = rows.withColumn(VERSION_COLUMN, F.lit(None).cast(self.version_type))
+        rows = rows.select(*self.stored_schema.names)
+        paths = self._paths_since(spark, generation)
+        if not paths:
+            return rows
+        return apply_newer_writes(rows, self._written(spark, paths), self.key, VERSION_COLUMN)
+
     def has_batch(self, spark: SparkSession, writer: str, batch_id: int) -> bool:
         """Whether this batch was written to its end."""
         marker = spark._jvm.org.apache.hadoop.fs.Path(join_path(self.batch_path(writer, batch_id), "_SUCCESS"))
@@ -94,7 +204,7 @@ class KeyedTable:
     def create(self, spark: SparkSession) -> None:
         """Make the table's folder exist, so an empty table reads as empty."""
         spark.createDataFrame([], self.stored_schema).write.mode("append").parquet(
-            join_path(self.writes_path, "writer=init", "batch=0")
+            self.batch_path("init", 0)
         )
 
 
@@ -125,8 +235,8 @@ def ensure_table(spark: SparkSession, table: KeyedTable, namespace: str, name: s
 def catalog_keyed_table(spark: SparkSession, qualified_name: str, schema: T.StructType,
                         key: str | list[str], immutable: bool = False) -> KeyedTable:
     """The keyed table behind a catalog table, at the location the catalog names."""
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name}")
-    location = described.where("col_name = 'Location'").first()["data_type"]
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name}").collect()
+    location = next(r["data_type"] for r in described if r["col_name"] == "Location")
     return KeyedTable(location.rstrip("/").removesuffix("/writes"), schema, key=key, immutable=immutable)
 
 
@@ -157,10 +267,9 @@ def scan_table(spark: SparkSession, qualified_name: str) -> DataFrame:
     version = props.get("version_column")
     if not key or not version:
         return raw
-    if props.get("copies_only") == "true":
-        return exact_distinct(raw.drop(version))
-    latest = latest_per_key(raw, key.split(","), version, keep_version=False)
-    return latest.select(*[c for c in raw.columns if c != version])
+    schema = T.StructType([f for f in raw.schema.fields if f.name != version])
+    copies = props.get("copies_only") == "true"
+    return catalog_keyed_table(spark, qualified_name, schema, key.split(","), immutable=copies).read(spark)
 
 
 def describe_table(spark: SparkSession, qualified_name: str) -> DataFrame:
