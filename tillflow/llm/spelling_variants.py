@@ -112,7 +112,9 @@ def near_words(words: DataFrame) -> DataFrame:
 
     ``words`` has distinct words of at least four letters.
     """
-    keys = stored(gram_keys(words, gram_frequencies(words)))
+    # Hashes of the keys take less room; what they bring together is compared anyway.
+    keys = gram_keys(words, gram_frequencies(words)).withColumn("key", F.xxhash64("key"))
+    keys = stored(keys)
     found_by = keys.select("key", F.col("word").alias("other"), F.col("place").alias("other_place"))
     close = (F.abs(F.col("place") - F.col("other_place")) <= 1) & (F.col("word") != F.col("other"))
     near = F.levenshtein("word", "other", 1) == 1
