@@ -363,10 +363,16 @@ def test_rounds_hold_at_most_k_messages_and_continue(spark, small_dir, scratch_d
     messages = spark.read.parquet(f"{small_dir}/txn_messages.parquet")
     rounds = offset_rounds(messages, 100)
     for ranges in rounds[:3]:
-        here = " or ".join(f"(partition = {p} and offset >= {a} and offset < {b})" for p, a, b in ranges)
+        here = " or ".join(f"(partition = {p} and offset between {a} and {b})" for p, a, b in ranges)
         assert 0 < messages.where(here).select("partition", "offset").distinct().count() <= 100
     table = KeyedTable(f"{scratch_dir}/rounds", RESULT_SCHEMA, immutable=True)
-    assert load_rounds(table, messages, 400) == len(offset_rounds(messages, 400))
+    # The topic grows between runs, and the second run takes other rounds.
+    early = messages.where("offset % 100000 < 300")
+    first = early.groupBy("partition").agg(F.max("offset").alias("newest"))
+    grown = messages.join(F.broadcast(first), "partition").where("offset <= newest").drop("newest")
+    assert load_rounds(table, grown, 200) == len(offset_rounds(grown, 200))
+    assert load_rounds(table, grown, 150) == 0
+    load_rounds(table, messages, 400)
     assert load_rounds(table, messages, 400) == 0
     assert rows_of(table.read(spark)) == _expected(spark, small_dir)
 

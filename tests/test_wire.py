@@ -149,8 +149,13 @@ def test_rejection_reasons(spark):
         (b"1,2,T,3,MUG, RED,6,1.5,France", "fields"),
         (b"1,2,T,x,MUG,6,1.5,France", "number"),
         (b"1,2,T,3,MUG,6,free,France", "number"),
-        (b"1,2,T,3,MUG,6,1.5d,France", "number"),
-        (b"1,2,T,3,MUG,6,NaN,France", "number"),
+        (b"1,2,T,3,MUG,1e3,1.5,France", "number"),
+        (b"NaN,2,T,3,MUG,6,1.5,France", "number"),
+        (b"1,2,T,3,MUG,6,1.5d,France", None),
+        (b"1,2,T,3,MUG,6,1.5f,France", None),
+        (b"1,2,T,3,MUG,6,NAN,France", None),
+        (b"1,2,T,3,MUG,6,-nan,France", None),
+        (b" nan ,2,T,3,MUG,\tnan, nan ,France", None),
         (b"1,2,T,3,MUG,6,-Infinity,France", None),
         (b"nan,nan,T,nan,MUG,nan,nan,France", None),
         (b"1.0,2,T,3,MUG,6,1e3,France", None),

@@ -14,9 +14,9 @@ fraction, so they do not depend on how the table is split into tasks.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.session import ensure_checkpoint_dir
@@ -44,23 +44,23 @@ def dense_index(df: DataFrame, order_col: str, index_col: str = "idx",
     part = F.shiftright("_mid", _POSITION_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition: small and bounded by the partition count.
-    starts = counts.withColumn(
-        "_start",
-        F.coalesce(
-            F.sum("_rows").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).cache()
-    total = starts.agg(F.sum("_rows")).first()[0] or 0
+    total, before = 0, []
+    for row in sorted(counts.collect()):
+        before.append((row["_part"], total))
+        total += row["_rows"]
+    starts = spark.createDataFrame(before, "_part long, _start long")
     local = F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1)
     indexed = (
-        tagged.join(F.broadcast(starts.select("_part", "_start")), part == F.col("_part"))
+        tagged.join(F.broadcast(starts), part == F.col("_part"))
         .withColumn(index_col, F.col("_start") + local)
         .drop("_mid", "_part", "_start")
     )
-    return indexed, int(total)
+    return indexed, total
+
+
+def index_name(path: str) -> str:
+    """Catalog name of the index stored at ``path``; drop it when its readers have stopped."""
+    return "tillflow_draw_index_" + hashlib.sha1(path.encode("utf-8")).hexdigest()
 
 
 def bucketed_index(indexed: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def bucketed_index(indexed: DataFrame, path: str, buckets: int | None = None) ->
     """
     spark = indexed.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = "tillflow_draw_index_" + uuid.uuid4().hex
+    name = index_name(path)
     (
         indexed.write.bucketBy(n, "idx").sortBy("idx")
         .option("path", path).format("parquet").saveAsTable(name)

@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.casts import is_strict_number, lenient_int, strip_edges
-from tillflow.schemas import CSV_HEADER, INTEGER_FIELDS, SOURCE_FIELDS
+from tillflow.functions.casts import is_number, lenient_int, strip_edges
+from tillflow.schemas import CSV_HEADER, INTEGER_FIELDS, MISSING_TOKEN, SOURCE_FIELDS
 
 
 def payload_text(value: Column | str = "value") -> Column:
@@ -73,24 +73,20 @@ def rejection_reason(value: Column | str = "value", header_first_token: str | No
     The first reason that applies: ``null`` (NULL payload), ``encoding``
     (invalid UTF-8), ``empty`` (zero bytes), ``header`` (first token is the
     header's first name), ``fields`` (not exactly eight tokens), ``number``
-    (an integer field is not an integer, or the price not a decimal or
-    exponent number or inf/infinity; the exact text ``nan`` passes anywhere).
+    (an integer field is neither an integer nor ``nan``, or the price is no number
+    that the consumer reads; spaces around either do not matter).
     """
     v = F.col(value) if isinstance(value, str) else value
     head = header_first_token if header_first_token is not None else CSV_HEADER.split(",")[0]
     text = payload_text(v)
     tokens = split_tokens(text)
 
-    def passes(tok: Column, ok: Column) -> Column:
-        return (tok == F.lit("nan")) | ok
-
     int_checks = [
-        passes(token(tokens, i), lenient_int(token(tokens, i)).isNotNull())
+        (strip_edges(token(tokens, i)) == MISSING_TOKEN) | lenient_int(token(tokens, i)).isNotNull()
         for i, name in enumerate(SOURCE_FIELDS)
         if name in INTEGER_FIELDS
     ]
-    cost = token(tokens, SOURCE_FIELDS.index("costperitem"))
-    numbers_ok = passes(cost, is_strict_number(cost))
+    numbers_ok = is_number(token(tokens, SOURCE_FIELDS.index("costperitem")))
     for check in int_checks:
         numbers_ok = numbers_ok & check
     return (

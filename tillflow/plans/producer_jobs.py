@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tillflow.functions.text import delimited_line
 from tillflow.operators.producer import encode_payload, to_envelope
 from tillflow.operators.sampling import dense_index, draws_with_replacement
-from tillflow.schemas import SOURCE_FIELDS, TOPIC
+from tillflow.schemas import ENVELOPE_SCHEMA, SOURCE_FIELDS, TOPIC
 from tillflow.session import join_path, run_folder
 from tillflow.sinks.topic import publish
 from tillflow.sources.tables import csv_lines, source_rows
+from tillflow.streaming.producer import start_producer
 from tillflow.streaming.replay import start_replay
 
 
@@ -59,6 +60,26 @@ def encode_payload_job(spark: SparkSession, folder: str) -> DataFrame:
 ENCODE_PAYLOAD_SQL = "SELECT file_name, line_no, encode(line) AS value FROM txn_csv_lines"
 
 
+def continuous_producer_job(spark: SparkSession, folder: str, rate: int | None = None,
+                            seed: int = 42, runs: int = 2) -> DataFrame:
+    """The producer as a running job, stopped and started again; returns the topic.
+
+    Each run publishes ``rate`` messages a second (default: an eighth of the source table)
+    until it is stopped, here after its first micro-batches, and continues the offsets.
+    """
+    rows = source_rows(spark, folder)
+    rate = rate or max(1, -(-rows.count() // 8))
+    topic = join_path(run_folder(spark, "continuous_producer"), "topic")
+    for _ in range(runs):
+        query = start_producer(rows, rate, seed, path=topic)
+        while query.isActive and not any(p["numInputRows"] for p in query.recentProgress):
+            query.awaitTermination(0.2)
+        query.stop()
+        if query.exception() is not None:
+            raise RuntimeError(f"the producer failed: {query.exception()}")
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(topic)
+
+
 def source_replay_stream_job(spark: SparkSession, folder: str, rate: int | None = None,
                              batches: int = 4, seed: int = 42) -> DataFrame:
     """Replay the source table as a paced stream of seeded random draws.

@@ -9,6 +9,8 @@ the same run folder resumes.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from tillflow.schemas import (
     RESULT_TABLE,
 )
 from tillflow.session import join_path, run_folder
+from tillflow.sinks.files import matching_files, read_record, write_record
 from tillflow.sinks.keyed_table import (
     VERSION_COLUMN,
     KeyedTable,
@@ -34,6 +37,7 @@ from tillflow.sinks.keyed_table import (
     ensure_table,
     writer_name,
 )
+from tillflow.sinks.store import append_once, read_store
 from tillflow.sinks.topic import publish
 from tillflow.sources.tables import read_table, stream_path, table_path
 from tillflow.sources.topic import TopicSource, read_topic_stream
@@ -144,22 +148,24 @@ def resume_after_stop_job(spark: SparkSession, folder: str, rounds: int = 3) ->
 
 
 def offset_rounds(messages: DataFrame, k: int) -> list[list[tuple[int, int, int]]]:
-    """Rounds of at most ``k`` messages each, as (partition, first offset, end offset) ranges.
+    """Rounds of at most ``k`` messages each, as (partition, first offset, last offset) ranges.
 
     Offsets are cut into blocks of at most ``k``; only the blocks' counts reach
-    the driver, at most a few per round.
+    the driver, at most a few per round. Rounds take each partition in offset order.
     """
     width = 1 << max(0, k.bit_length() - 2)
     block = F.floor(F.col("offset") / width)
     counts = messages.groupBy("partition", block.alias("block")).agg(
-        F.count_distinct("topic", "offset").alias("n")
+        F.count_distinct("topic", "offset").alias("n"),
+        F.min("offset").alias("first"),
+        F.max("offset").alias("last"),
     )
     rounds, held = [], k
     for r in counts.orderBy("partition", "block").collect():
         if held + r.n > k:
             rounds.append([])
             held = 0
-        rounds[-1].append((r.partition, r.block * width, (r.block + 1) * width))
+        rounds[-1].append((r.partition, r.first, r["last"]))
         held += r.n
     return rounds
 
@@ -169,8 +175,7 @@ def chunked_backfill_job(spark: SparkSession, folder: str, k: int | None = None,
     """Load the retained topic in rounds of at most ``k`` messages until caught up.
 
     Each round reads its offset ranges in place, on all cores, and writes a batch
-    of its own; a batch that is complete records the round as done. By default
-    ``k`` is an eighth of the retained messages.
+    of its own. By default ``k`` is an eighth of the retained messages.
     """
     table = _result_table(run_folder(spark, "chunked_backfill"))
     table.create(spark)
@@ -181,17 +186,43 @@ def chunked_backfill_job(spark: SparkSession, folder: str, k: int | None = None,
 
 
 def load_rounds(table: KeyedTable, messages: DataFrame, k: int, writer: str = "backfill") -> int:
-    """Write the rounds that ``table`` does not hold yet; returns how many were written."""
-    spark, done = messages.sparkSession, 0
-    for number, ranges in enumerate(offset_rounds(messages, k)):
-        if table.has_batch(spark, writer, number):
-            continue
+    """Load what ``table`` does not hold yet, at most ``k`` messages a round; returns the number of rounds.
+
+    After each round a record tells how far each topic partition is loaded, so a later
+    run continues there, whatever ``k`` it has and however the topic grew. A round that
+    was written but not recorded is loaded again into the same batch.
+    """
+    spark = messages.sparkSession
+    records = join_path(table.path, "rounds", writer)
+    done = sorted(matching_files(spark, join_path(records, "*.json")))
+    loaded = {int(p): last for p, last in json.loads(read_record(spark, done[-1])).items()} if done else {}
+    waiting = messages
+    for partition, last in loaded.items():
+        waiting = waiting.where((F.col("partition") != partition) | (F.col("offset") > last))
+    rounds = offset_rounds(waiting, k)
+    for number, ranges in enumerate(rounds, len(done)):
         wanted = F.lit(False)
-        for partition, first, end in ranges:
-            wanted |= (F.col("partition") == partition) & (F.col("offset") >= first) & (F.col("offset") < end)
+        for partition, first, last in ranges:
+            wanted |= (F.col("partition") == partition) & F.col("offset").between(first, last)
+            loaded[partition] = last
         table.write(messages_to_results(messages.where(wanted)), writer, number)
-        done += 1
-    return done
+        write_record(spark, join_path(records, f"{number:010d}.json"), json.dumps(loaded))
+    return len(rounds)
+
+
+def feed_to_store_job(spark: SparkSession, folder: str, fmt: str = "parquet",
+                      options: dict[str, str] | None = None) -> DataFrame:
+    """The consumer into a store of any format: each micro-batch is appended through ``fmt`` and ``options``.
+
+    Without options the store is a new folder. Every message is stored once, also after
+    a stop between a write and its commit.
+    """
+    run = run_folder(spark, "feed_to_store")
+    options = options or {"path": join_path(run, "store")}
+    stream = dedupe_positions(read_topic_stream(spark, topic_source(folder)))
+    append = append_once(fmt, options, RESULT_SCHEMA, transform=messages_to_results)
+    run_bounded(start_stream(stream, join_path(run, "checkpoint"), append, trigger={"availableNow": True}))
+    return read_store(spark, fmt, options, RESULT_SCHEMA)
 
 
 def topic_read_job(spark: SparkSession, folder: str) -> DataFrame:

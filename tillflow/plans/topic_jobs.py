@@ -205,13 +205,11 @@ def quarantine_bad_messages_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _int_ok(tok: str) -> str:
-    return f"({tok} = 'nan' OR ({q.lenient_int(tok)}) IS NOT NULL)"
+    return f"({q.strip_edges(tok)} = 'nan' OR ({q.lenient_int(tok)}) IS NOT NULL)"
 
 
 def _num_ok(tok: str) -> str:
-    s = q.strip_edges(tok)
-    return (f"({tok} = 'nan' OR regexp_full_match({s}, "
-            f"'[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))'))")
+    return f"({q.lenient_double(tok)}) IS NOT NULL"
 
 
 QUARANTINE_BAD_MESSAGES_SQL = f"""
