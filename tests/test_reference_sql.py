@@ -70,6 +70,12 @@ CASES = [
     (stream_jobs.stream_hourly_counts_job, stream_jobs.STREAM_HOURLY_COUNTS_SQL),
     (stream_jobs.stream_quarantine_job, topic_jobs.QUARANTINE_BAD_MESSAGES_SQL),
     (stream_jobs.stream_late_alerts_job, stream_jobs.STREAM_LATE_ALERTS_SQL),
+    (stream_jobs.recover_shifted_messages_job, stream_jobs.RECOVER_SHIFTED_MESSAGES_SQL),
+    (stream_jobs.feed_to_store_job, stream_jobs.CONSUMER_SQL),
+    (stream_jobs.compact_result_table_job, table_jobs.KEYED_APPEND_SQL),
+    (table_jobs.describe_namespace_job, table_jobs.DESCRIBE_NAMESPACE_SQL),
+    (sales_jobs.match_returns_job, sales_jobs.MATCH_RETURNS_SQL),
+    (sales_jobs.items_bought_together_job, sales_jobs.ITEMS_BOUGHT_TOGETHER_SQL),
     (stream_jobs.stream_upsert_table_job, table_jobs.KEYED_APPEND_SQL),
     (sales_jobs.basket_size_distribution_job, sales_jobs.BASKET_SIZE_DISTRIBUTION_SQL),
     (sales_jobs.country_daily_revenue_job, sales_jobs.COUNTRY_DAILY_REVENUE_SQL),

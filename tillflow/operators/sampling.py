@@ -60,7 +60,7 @@ def dense_index(df: DataFrame, order_col: str, index_col: str = "idx",
 
 def index_name(path: str) -> str:
     """Catalog name of the index stored at ``path``; drop it when its readers have stopped."""
-    return "tillflow_draw_index_" + hashlib.sha1(path.encode("utf-8")).hexdigest()
+    return "default.tillflow_draw_index_" + hashlib.sha1(path.encode("utf-8")).hexdigest()
 
 
 def bucketed_index(indexed: DataFrame, path: str, buckets: int | None = None) -> DataFrame:

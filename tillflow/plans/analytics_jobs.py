@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.cleaning import numeric_repair
 from tillflow.operators.dates import sale_date
+from tillflow.operators.recommend import purchases, recommend_items
 from tillflow.sources.tables import source_rows, stored_rows
 
 _FINITE = "total_cost IS NOT NULL AND NOT isnan(total_cost) AND abs(total_cost) < double('inf')"
@@ -105,3 +106,8 @@ def item_demand_forecast(stored: DataFrame, horizon: int = 7, weeks: int = 4) ->
 def item_demand_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Next week's daily quantity per item from the stored history."""
     return item_demand_forecast(stored_rows(spark, folder))
+
+
+def item_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten items for each known buyer that they have not bought yet, best first."""
+    return recommend_items(purchases(stored_rows(spark, folder)))

@@ -14,6 +14,8 @@ from tillflow.operators.topic_health import utc_hour
 from tillflow.plans.stream_jobs import run_running_aggregate, topic_source
 from tillflow.schemas import RESULT_COLUMNS, RESULT_KEY
 from tillflow.session import join_path, run_folder
+from tillflow.operators.baskets import items_bought_together
+from tillflow.operators.returns import match_returns
 from tillflow.sources.tables import source_rows, stored_rows
 from tillflow.sources.topic import read_topic_stream
 from tillflow.streaming.running import dedupe_positions
@@ -276,3 +278,40 @@ SELECT id, sold_at::DATE AS sale_date, sold_at, nullif(user_id, 0) AS user_id,
        CASE WHEN NOT isnan(total_cost) THEN total_cost END AS total_cost
 FROM timed
 """
+
+
+def match_returns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each return line of the source with the purchase it reverses and the refund it is worth."""
+    return match_returns(source_rows(spark, folder))
+
+
+MATCH_RETURNS_SQL = """
+WITH l AS (SELECT *, CASE WHEN regexp_full_match(transactiontime,
+                       '[A-Za-z]{3} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [^ ]+ [0-9]{4}')
+             THEN try_strptime(substr(transactiontime, 5, 15) || right(transactiontime, 5),
+                               '%b %d %H:%M:%S %Y') END AS at
+           FROM txn_rows),
+     m AS (SELECT r.row_no, max(struct_pack(at := s.at, row_no := s.row_no, price := s.costperitem)) AS sale
+           FROM l r JOIN l s ON r.userid = s.userid AND r.itemcode = s.itemcode AND s.at <= r.at
+           WHERE r.numberofitemspurchased < 0 AND s.numberofitemspurchased > 0 AND r.userid <> -1
+           GROUP BY r.row_no)
+SELECT row_no, sale.row_no AS sale_row_no, abs(numberofitemspurchased)::DOUBLE * sale.price AS refund
+FROM txn_rows LEFT JOIN m USING (row_no) WHERE numberofitemspurchased < 0
+"""
+
+
+def items_bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of items that share at least two baskets, with their lift."""
+    return items_bought_together(stored_rows(spark, folder))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT transaction_id AS basket, item_code FROM stored_txns
+           WHERE transaction_id <> 0 AND item_code <> 0),
+     h AS (SELECT item_code, count(*) AS held FROM b GROUP BY item_code),
+     p AS (SELECT x.item_code, y.item_code AS other_item_code, count(*) AS baskets
+           FROM b x JOIN b y ON x.basket = y.basket AND x.item_code < y.item_code GROUP BY ALL)
+SELECT p.*, baskets * (SELECT count(DISTINCT basket) FROM b) / (x.held * y.held) AS lift
+FROM p JOIN h x ON x.item_code = p.item_code JOIN h y ON y.item_code = p.other_item_code
+WHERE baskets >= 2
+"""

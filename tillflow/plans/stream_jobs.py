@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.operators.enrich import messages_to_results
-from tillflow.operators.topic_health import utc_day_text, utc_hour
+from tillflow.operators.shifted import recover_shifted
+from tillflow.operators.topic_health import distinct_positions, utc_day_text, utc_hour
 from tillflow.operators.wire import payload_text, rejection_reason
 from tillflow.plans import sql_text as q
 from tillflow.schemas import (
@@ -225,6 +226,30 @@ def feed_to_store_job(spark: SparkSession, folder: str, fmt: str = "parquet",
     return read_store(spark, fmt, options, RESULT_SCHEMA)
 
 
+def recover_shifted_messages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the stored rows that unquoted commas corrupted, from the retained messages.
+
+    The result table gets one more batch, which overwrites the corrupted rows under their
+    ids and leaves all others; the repaired fields are returned with their positions.
+    """
+    run = run_folder(spark, "recover_shifted_messages")
+    messages = read_table(spark, folder, "txn_messages")
+    table = KeyedTable(join_path(run, "result_table"), RESULT_SCHEMA, key=RESULT_KEY)
+    table.write(messages_to_results(distinct_positions(messages)), "consumer", 0)
+    return repair_shifted(table, messages, join_path(run, "recovered"))
+
+
+def repair_shifted(table: KeyedTable, messages: DataFrame, recovered: str) -> DataFrame:
+    """Overwrite the shifted rows of ``table``; the repairs are kept at the path ``recovered``."""
+    spark = messages.sparkSession
+    recover_shifted(messages).write.parquet(recovered)
+    repaired = spark.read.parquet(recovered)
+    newest = table.read_versions(spark).agg(F.max(VERSION_COLUMN)).first()[0] or 0
+    table.write(repaired, "repair", newest + 1)
+    return repaired.select(*POSITION_COLUMNS, "item_description", "number_of_items_purchased",
+                           "cost_per_item", "country", "total_cost")
+
+
 def topic_read_job(spark: SparkSession, folder: str) -> DataFrame:
     """Subscribe from the earliest position and deliver every message unchanged."""
     run = run_folder(spark, "topic_read")
@@ -485,6 +510,25 @@ SELECT make_timestamp(epoch_us("timestamp") - epoch_us("timestamp") % 3600000000
 FROM {q.DISTINCT_MESSAGES} GROUP BY 1
 """
 
+_INTEGER_AT = f"({q.strip_edges('t[i + 1]')} = 'nan' OR ({q.lenient_int('t[i + 1]')}) IS NOT NULL)"
+
+RECOVER_SHIFTED_MESSAGES_SQL = f"""
+WITH m AS (SELECT topic, partition, "offset", string_split(decode(value), ',') AS t
+           FROM {q.DISTINCT_MESSAGES} WHERE NOT regexp_matches(hex(value), '^(..)*?(F[5-9A-F]|C[01])')),
+     s AS (SELECT *, list_filter(range(5, len(t) - 1), lambda i: {_INTEGER_AT}
+                       AND ({q.lenient_double('t[i + 2]')}) IS NOT NULL)[1] AS i FROM m),
+     c AS (SELECT *, list_position(list_transform(t[i + 4:], lambda x: starts_with(x, ' ')), false) AS stop
+           FROM s WHERE i IS NOT NULL),
+     r AS (SELECT topic, partition, "offset", array_to_string(t[5:i], ',') AS item_description,
+                  coalesce(array_to_string(CASE WHEN i + 3 <= len(t) THEN
+                    CASE WHEN stop > 0 THEN t[i + 3:i + 2 + stop] ELSE t[i + 3:] END END, ','), 'unknown') AS country,
+                  ({q.repair_int(q.lenient_int('t[i + 1]'))})::INTEGER AS number_of_items_purchased,
+                  {q.lenient_double('t[i + 2]')} AS cost_per_item FROM c)
+SELECT topic, partition, "offset", item_description, number_of_items_purchased, cost_per_item, country,
+       number_of_items_purchased::DOUBLE * cost_per_item AS total_cost
+FROM r WHERE contains(item_description, ',') OR contains(country, ',')
+"""
+
 STREAM_LATE_ALERTS_SQL = """
 WITH m AS (SELECT DISTINCT topic, partition, "offset", "timestamp" FROM txn_messages),
      r AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"

@@ -16,9 +16,9 @@ from tillflow.operators.reports import (
     user_totals,
 )
 from tillflow.operators.upserts import upsert_batch_summary
-from tillflow.schemas import RESULT_COLUMNS, RESULT_KEY, RESULT_NAMESPACE
+from tillflow.schemas import RESULT_COLUMNS, RESULT_KEY, RESULT_NAMESPACE, RESULT_TABLE
 from tillflow.session import checkpoint_root, join_path, run_folder
-from tillflow.sinks.keyed_table import describe_table, register_table
+from tillflow.sinks.keyed_table import describe_namespace, describe_table, register_table
 from tillflow.sources.tables import stored_rows, table_path, upsert_batches
 
 
@@ -29,8 +29,8 @@ def describe_result_table_job(spark: SparkSession, folder: str) -> DataFrame:
     missing, the key kept as a table property) and described from there.
     """
     name = register_table(
-        spark, table_path(folder, "stored_txns"), RESULT_NAMESPACE, RESULT_KEY,
-        namespace_location=join_path(checkpoint_root(spark), "catalog", f"{RESULT_NAMESPACE}.db"),
+        spark, table_path(folder, "stored_txns"), f"{RESULT_NAMESPACE}_stores", RESULT_KEY,
+        namespace_location=join_path(checkpoint_root(spark), "catalog", f"{RESULT_NAMESPACE}_stores.db"),
     )
     return describe_table(spark, name)
 
@@ -45,6 +45,24 @@ SELECT * FROM (VALUES
 """
 
 
+def describe_namespace_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Select the result table's namespace and list the tables it holds.
+
+    The result table is declared first if the catalog does not have it yet.
+    """
+    register_table(
+        spark, table_path(folder, "stored_txns"), RESULT_NAMESPACE, RESULT_KEY, name=RESULT_TABLE,
+        namespace_location=join_path(checkpoint_root(spark), "catalog", f"{RESULT_NAMESPACE}.db"),
+    )
+    return describe_namespace(spark, RESULT_NAMESPACE)
+
+
+DESCRIBE_NAMESPACE_SQL = """
+SELECT 'transaction_data' AS namespace, 'transaction_data_table' AS table_name, 10 AS column_count,
+       'id' AS key_column
+"""
+
+
 def scan_result_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored row, all ten columns unchanged."""
     return stored_rows(spark, folder).select(*RESULT_COLUMNS)

@@ -133,6 +133,12 @@ class KeyedTable:
             raise ValueError(f"{self.path} already has rows of its own")
         return self._put_in_force(spark, Generation(1, rows, False, {}))
 
+    def read_versions(self, spark: SparkSession) -> DataFrame:
+        """The versions of the rows in force and of all writes since; one column."""
+        generation = self.generation(spark)
+        resolved = self._since(spark, generation) if generation else self.versions(spark)
+        return resolved.select(VERSION_COLUMN)
+
     def compact(self, spark: SparkSession) -> Generation:
         """Rewrite the table as a new generation with one row per key; returns the one in force.
 
@@ -241,16 +247,17 @@ def catalog_keyed_table(spark: SparkSession, qualified_name: str, schema: T.Stru
 
 
 def register_table(spark: SparkSession, location: str, namespace: str, key: str,
-                   namespace_location: str | None = None, fmt: str = "parquet") -> str:
+                   namespace_location: str | None = None, fmt: str = "parquet",
+                   name: str | None = None) -> str:
     """Declare an existing stored table in the catalog (created if missing), with its key.
 
     The table is external: it points at ``location`` and dropping it never
-    touches the data. Its name is derived from the location, so two stores
+    touches the data. Without a ``name`` it is named after the location, so two stores
     never share a catalog entry. Returns the qualified name.
     """
     where = f" LOCATION '{namespace_location}'" if namespace_location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`{where}")
-    name = "stored_" + hashlib.sha1(location.encode("utf-8")).hexdigest()[:12]
+    name = name or "stored_" + hashlib.sha1(location.encode("utf-8")).hexdigest()[:12]
     path = location.replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` USING {fmt} LOCATION '{path}' "
@@ -291,3 +298,18 @@ def describe_table(spark: SparkSession, qualified_name: str) -> DataFrame:
         rows.append((len(rows) + 1, r.col_name, r.data_type, r.col_name in keys))
     schema = "position INT, col_name STRING, data_type STRING, is_key BOOLEAN"
     return spark.createDataFrame(rows, schema)
+
+
+def describe_namespace(spark: SparkSession, namespace: str) -> DataFrame:
+    """Select a namespace and list its tables with their number of columns and their key.
+
+    Afterwards its tables can be named without it. A missing namespace is an error;
+    temporary views, which belong to no namespace, are left out.
+    """
+    spark.sql(f"USE `{namespace}`")
+    rows = []
+    for found in spark.sql(f"SHOW TABLES IN `{namespace}`").where("not isTemporary").collect():
+        columns = describe_table(spark, f"`{namespace}`.`{found.tableName}`").collect()
+        keys = ",".join(c.col_name for c in columns if c.is_key)
+        rows.append((namespace.lower(), found.tableName.lower(), len(columns), keys or None))
+    return spark.createDataFrame(rows, "namespace STRING, table_name STRING, column_count INT, key_column STRING")
