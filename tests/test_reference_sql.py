@@ -57,6 +57,8 @@ CASES = [
     (table_jobs.basket_totals_job, table_jobs.BASKET_TOTALS_SQL),
     (table_jobs.upsert_batch_summary_job, table_jobs.UPSERT_BATCH_SUMMARY_SQL),
     (table_jobs.unit_price_outliers_job, table_jobs.UNIT_PRICE_OUTLIERS_SQL),
+    (csv_jobs.csv_landing_load_job, csv_jobs.CSV_LOAD_SQL),
+    (csv_jobs.csv_folder_stream_job, csv_jobs.CSV_LOAD_SQL),
     (csv_jobs.csv_file_summary_job, csv_jobs.CSV_FILE_SUMMARY_SQL),
     (stream_jobs.topic_backfill_job, stream_jobs.CONSUMER_SQL),
     (stream_jobs.feed_to_table_job, stream_jobs.CONSUMER_SQL),

@@ -395,3 +395,22 @@ def test_file_names_keep_spaces_percent_and_plus(spark, tmp_path):
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text("1,2\n")
     assert {r.file_name for r in read_csv_folder(spark, str(root)).collect()} == names
+
+
+def test_one_landing_file_is_written_by_many_tasks(spark, scratch_dir, request):
+    from tillflow.operators.csv_landing import read_csv_folder
+    from tillflow.sinks.landing import write_landing_files
+
+    # Spark would join the few rows of this test in fewer tasks.
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"
+    request.addfinalizer(lambda: spark.conf.unset(joined))
+    spark.conf.set(joined, "false")
+    names = ["sub dir/a+b 50%.csv", "x=1:2.csv"]
+    lines = spark.range(5000).selectExpr("id line_no", "concat('line ', id) line")
+    lines = lines.withColumn("file_name", F.when(F.col("line_no") == 7, names[1]).otherwise(names[0]))
+    write_landing_files(lines, f"{scratch_dir}/landing root")
+    landed = read_csv_folder(spark, f"{scratch_dir}/landing root")
+    assert sorted(map(tuple, landed.collect())) == sorted(
+        map(tuple, lines.select("file_name", "line").collect())
+    )
+    assert landed.select(F.input_file_name()).distinct().count() > 3

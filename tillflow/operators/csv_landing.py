@@ -85,7 +85,12 @@ def parse_csv_lines(lines: DataFrame, line: str = "line", keep: tuple[str, ...]
     return data.select(*keep, *values, bad.alias("malformed"))
 
 
-def read_csv_folder(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+# Names of landed files: whole ones, and parts of a file that Spark wrote.
+LANDED = "*.{csv,txt}"
+PART_OF = r"^file_name=(.*)/[^/]*\z"
+
+
+def read_csv_folder(spark: SparkSession, root: str, glob: str = LANDED) -> DataFrame:
     """Lines of every CSV file under ``root`` with each file's path relative to ``root``.
 
     A missing folder is an error, not an empty table.
@@ -99,13 +104,19 @@ def read_csv_folder(spark: SparkSession, root: str, glob: str = "*.csv") -> Data
 
 
 def with_relative_name(lines: DataFrame, root: str) -> DataFrame:
-    """Replace the absolute file path with the path relative to ``root``."""
+    """Replace the absolute file path with the path relative to ``root``.
+
+    Parts of a file (see :func:`tillflow.sinks.landing.write_landing_files`) get the name of the file.
+    """
     path = urlparse(root).path if "://" in root or root.startswith("file:") else root
     marker = path.rstrip("/") + "/"
     # Spark gives the path URL-encoded, where a plus sign stands for itself.
     plain = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
     start = F.instr(plain, F.lit(marker)) + F.lit(len(marker))
-    return lines.select(F.substring(plain, start, F.length(plain)).alias("file_name"), "line")
+    name = F.substring(plain, start, F.length(plain))
+    # Names of folders are encoded once more.
+    whole = F.url_decode(F.replace(F.regexp_extract(name, PART_OF, 1), F.lit("+"), F.lit("%2B")))
+    return lines.select(F.when(name.rlike(PART_OF), whole).otherwise(name).alias("file_name"), "line")
 
 
 def csv_file_summary(lines: DataFrame, header: str = CSV_HEADER) -> DataFrame:
