@@ -38,9 +38,12 @@ SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-# What a worker remembers: the first transitions and chunks that it meets.
-KNOWN_TRANSITIONS = 200_000
-KNOWN_CHUNKS = 300_000
+# What a worker remembers: the first transitions and chunks that it meets, the latest
+# chunks besides, and which tokens may follow each other.
+KNOWN_TRANSITIONS = 150_000
+KNOWN_CHUNKS = 200_000
+LATEST_CHUNKS = 100_000
+KNOWN_NEIGHBOURS = 200_000
 # Ids decoded at a time.
 DECODE_IDS = 65_536
 
@@ -63,17 +66,25 @@ class _State(dict[int, "tuple[tuple[int, ...], _State]"]):
 class _Chunks(dict[str, "bytes | None"]):
     """Ids of the text after a space; None if white space at an edge joins it to its neighbours.
 
-    The first chunks seen are remembered: frequent ones come early.
+    The first chunks seen are remembered, since frequent ones come early, and so are
+    the latest.
     """
 
     def __init__(self, coder: ByteBpe):
         self.coder = coder
+        self.latest: dict[str, bytes | None] = {}
 
     def __missing__(self, chunk: str) -> bytes | None:
+        if chunk in self.latest:
+            return self.latest[chunk]
         apart = chunk and not (chunk[0].isspace() or chunk[-1].isspace())
         ids = self.coder.encode_whole(f" {chunk}") if apart else None
         if len(self) < KNOWN_CHUNKS:
             self[chunk] = ids
+        else:
+            if len(self.latest) >= LATEST_CHUNKS:
+                self.latest.clear()
+            self.latest[chunk] = ids
         return ids
 
 
@@ -88,6 +99,7 @@ class ByteBpe:
         self.parts: dict[int, tuple[int, ...]] = {}
         self.borders: tuple[dict[int, list[int]], ...] = ({}, {})
         self.chunks = _Chunks(self)
+        self.neighbours: dict[int, bool] = {}
         self.start = _State((((), -1, b""),))
         self.states = {self.start.hypotheses: self.start}
         self.known = 0
@@ -157,7 +169,15 @@ class ByteBpe:
                 continue
             after.append((pending, last, read))
             rank = self.ranks.get(read)
-            if rank is not None and self._follows(last, rank):
+            if rank is None:
+                continue
+            pair = last << 32 | rank
+            follows = self.neighbours.get(pair)
+            if follows is None:
+                follows = self._follows(last, rank)
+                if len(self.neighbours) < KNOWN_NEIGHBOURS:
+                    self.neighbours[pair] = follows
+            if follows:
                 after.append(((*pending, rank), rank, b""))
         certain = after[0][0]
         for pending, _, _ in after:
