@@ -21,7 +21,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -44,33 +44,71 @@ WITH_CHECKSUMS = 0x80
 ENTRY = struct.Struct("<III")
 FOOTER = struct.Struct("<IBI")
 
-# The first chunks of text whose ids a worker remembers, and chunks encoded at a time.
+# Parts of text whose ids a worker remembers before it starts anew, and texts encoded at a time.
 KNOWN_CHUNKS = 600_000
 DOCS_AT_ONCE = 256
+PARTS_AT_ONCE = 64
 
 MANIFEST = "path string, part int, n_docs long, n_tokens long"
 
 
+class _Numbered(dict):
+    """Numbers each key when it is first asked for."""
+
+    def __missing__(self, key) -> int:
+        number = self[key] = len(self)
+        return number
+
+
 class WordTokenizer:
-    """Encodes texts through a tokenizer that treats the parts between spaces alone."""
+    """Encodes texts through a tokenizer that treats the parts between spaces alone.
+
+    The ids of all parts seen lie in one array, and each part has a number that tells where.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.chunks: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.chunks = _Numbered()
+        self.ids, self.ends = np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    def _coded(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all parts, and how many each has; parts are handed over many to a text."""
+        rows = [parts[k : k + PARTS_AT_ONCE] for k in range(0, len(parts), PARTS_AT_ONCE)]
+        coded = self.tokenizer.encode_batch([" ".join(row) for row in rows], add_special_tokens=False)
+        counts = []
+        for row, text in zip(rows, coded):
+            ends = np.cumsum(np.fromiter(map(len, row), np.int64, len(row)) + 1)
+            starts = np.fromiter((start for start, _ in text.offsets), np.int64, len(text))
+            counts.append(np.bincount(np.searchsorted(ends, starts, side="right"), minlength=len(row)))
+        ids = np.fromiter(chain.from_iterable(text.ids for text in coded), "<u4")
+        return ids, np.concatenate(counts)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
+        if len(self.chunks) > KNOWN_CHUNKS:
+            self.forget()
+        known = len(self.chunks)
         cut = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.chunks
-        new = list({c for chunks in cut for c in chunks if c not in known})
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {c: struct.pack(f"<{len(e.ids)}I", *e.ids) for c, e in zip(new, coded)}
-        if len(known) < KNOWN_CHUNKS:
-            known.update(fresh)
-            fresh = {}
-        return [b"".join([fresh[c] if c in fresh else known[c] for c in chunks]) for chunks in cut]
+        sizes = np.fromiter(map(len, cut), np.int64, len(cut))
+        numbers = np.fromiter(
+            map(self.chunks.__getitem__, chain.from_iterable(cut)), np.int64, int(sizes.sum())
+        )
+        if len(self.chunks) > known:
+            new = [*islice(reversed(self.chunks), len(self.chunks) - known)][::-1]
+            fresh, counts = self._coded(new)
+            self.ids = np.concatenate([self.ids, fresh])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+        starts = self.ends[numbers]
+        counts = self.ends[numbers + 1] - starts
+        until = np.concatenate([[0], np.cumsum(counts)])
+        ids = self.ids[np.repeat(starts - until[:-1], counts) + np.arange(until[-1])]
+        bounds = until[np.concatenate([[0], np.cumsum(sizes)])]
+        return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
