@@ -101,6 +101,14 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _forget_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same batches; once a task is done, its worker gives back the memory of word hashes."""
+    try:
+        yield from batches
+    finally:
+        _word_hashes.clear()
+
+
 def _signatures(batches: Iterator[pd.DataFrame], shingle_words: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -169,7 +177,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, shingle_words: int) -> D
     )
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     sets = texts.join(placed, "doc_id").mapInPandas(
-        lambda batches: _shingle_sets(batches, shingle_words),
+        lambda batches: _forget_words(_shingle_sets(batches, shingle_words)),
         "doc_id long, group long, blocks int, block int, shingles binary",
     )
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -188,7 +196,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     docs = docs.select("doc_id", "text")
     signed = stored(
         docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInPandas(
-            lambda batches: _signatures(batches, shingle_words),
+            lambda batches: _forget_words(_signatures(batches, shingle_words)),
             "n_shingles long, shingle_set binary, bands array<long>, doc_id long",
         )
     )
