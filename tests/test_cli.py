@@ -14,8 +14,9 @@ def test_produce_then_consume_once(spark, small_dir, scratch_dir):
     import argparse
 
     topic = f"{scratch_dir}/topic"
-    produce(spark, argparse.Namespace(tables=small_dir, n=500, seed=3, topic_path=topic,
-                                      bootstrap_servers=None, topic="transaction_data"))
+    for n in (300, 200):  # the second run continues the offsets
+        produce(spark, argparse.Namespace(tables=small_dir, n=n, seed=3, topic_path=topic, rate=None,
+                                          bootstrap_servers=None, topic="transaction_data"))
     args = argparse.Namespace(
         topic_path=topic, topic_glob=None, bootstrap_servers=None, topic="transaction_data",
         max_per_trigger=None, max_files_per_trigger=None, table_path=f"{scratch_dir}/table",
@@ -27,6 +28,8 @@ def test_produce_then_consume_once(spark, small_dir, scratch_dir):
 
     rows = KeyedTable(f"{scratch_dir}/table", RESULT_SCHEMA, immutable=True).read(spark)
     assert rows.count() == 500 and rows.select("id").distinct().count() == 500
+    main(["compact", "--table-path", f"{scratch_dir}/table"])
+    assert KeyedTable(f"{scratch_dir}/table", RESULT_SCHEMA).read(spark).count() == 500
 
 
 def test_job_writes_result(spark, small_dir, scratch_dir):

@@ -2,7 +2,9 @@
 
 ``consume``  run the consumer stream into the keyed result table until stopped
              (or, with ``--once``, until everything retained is processed);
-``produce``  draw source rows and publish them to the topic;
+``produce``  draw source rows and publish them to the topic, once, or with ``--rate``
+             so many a second until stopped; offsets go on after the highest;
+``compact``  rewrite the result table with one stored row per id;
 ``preview``  print the first messages of each micro-batch of the topic as text;
 ``jobs``     list the jobs that ``job`` runs;
 ``job``      run one named job over a tables folder and write its result.
@@ -79,18 +81,28 @@ def produce(spark: SparkSession, args) -> None:
     from tillflow.operators.producer import to_envelope
     from tillflow.operators.sampling import dense_index, draws_with_replacement
     from tillflow.schemas import SOURCE_FIELDS
-    from tillflow.sinks.topic import publish
+    from tillflow.sinks.topic import next_offset, publish
     from tillflow.sources.tables import source_rows
+    from tillflow.streaming.producer import start_producer
 
     rows = source_rows(spark, args.tables)
+    if args.rate:
+        start_producer(rows, args.rate, args.seed, path=args.topic_path, topic=args.topic,
+                       bootstrap_servers=args.bootstrap_servers, checkpoint=args.checkpoint).awaitTermination()
+        return
     indexed = dense_index(rows, "row_no")
     n = args.n if args.n is not None else indexed[1]
     draws = draws_with_replacement(spark, rows, n, args.seed, indexed=indexed)
     lines = draws.select("draw", delimited_line(rows.schema, SOURCE_FIELDS).alias("line"))
-    messages = to_envelope(lines, offset="draw", topic=args.topic)
+    first = next_offset(spark, args.topic_path) if args.topic_path else 0
+    messages = to_envelope(lines, offset=lines["draw"] + first, topic=args.topic)
     publish(messages, path=args.topic_path, bootstrap_servers=args.bootstrap_servers, topic=args.topic)
 
 
+def compact(spark: SparkSession, args) -> None:
+    KeyedTable(args.table_path, RESULT_SCHEMA, key=RESULT_KEY).compact(spark)
+
+
 def preview(spark: SparkSession, args):
 
     from tillflow.operators.wire import payload_text
@@ -136,6 +148,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--tables", required=True)
     p.add_argument("-n", type=int)
     p.add_argument("--seed", type=int, default=42)
+    p.add_argument("--rate", type=int, help="messages a second, until stopped")
+    p.add_argument("--checkpoint", help="progress of --rate; needed with a broker")
+
+    t = sub.add_parser("compact", help="rewrite the result table with one row per id")
+    t.add_argument("--table-path", required=True)
 
     v = sub.add_parser("preview", help="print live topic messages as text")
     topic_args(v)
@@ -157,4 +174,4 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:32s} {about}")
         return
     spark = SparkSession.builder.appName(f"tillflow-{args.command}").getOrCreate()
-    {"consume": consume, "produce": produce, "preview": preview, "job": job}[args.command](spark, args)
+    {"consume": consume, "produce": produce, "compact": compact, "preview": preview, "job": job}[args.command](spark, args)

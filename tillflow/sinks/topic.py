@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.schemas import TOPIC
+from tillflow.session import join_path
+from tillflow.sinks.files import matching_files
+
+
+def next_offset(spark: SparkSession, path: str) -> int:
+    """The offset after the highest in a topic folder; 0 if it holds no messages."""
+    if not matching_files(spark, join_path(path, "*.parquet")):
+        return 0
+    highest = spark.read.parquet(path).agg(F.max("offset")).first()[0]
+    return 0 if highest is None else highest + 1
 
 
 def publish(messages: DataFrame, path: str | None = None, bootstrap_servers: str | None = None,
