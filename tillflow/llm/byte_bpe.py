@@ -252,10 +252,14 @@ def encode_and_decode(docs: DataFrame, rank_file: bytes) -> DataFrame:
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = _coder(shared.value)
-        for batch in batches:
-            ids = [coder.encode(t or "") for t in batch["text"]]
-            texts = ["".join(coder.decode(np.frombuffer(i, "<u4").tolist())) for i in ids]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "decoded": texts})
+        try:
+            for batch in batches:
+                ids = [coder.encode(t or "") for t in batch["text"]]
+                texts = ["".join(coder.decode(np.frombuffer(i, "<u4").tolist())) for i in ids]
+                yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "decoded": texts})
+        finally:
+            # The worker lives on and may need its memory for other work.
+            _coder.cache_clear()
 
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
