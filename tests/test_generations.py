@@ -100,3 +100,12 @@ def test_jobs_keep_one_row_per_id(spark, small_dir):
     con = duck(small_dir)
     assert_same(stream_jobs.compact_result_table_job(spark, small_dir), con, table_jobs.KEYED_APPEND_SQL)
     assert_same(stream_jobs.stream_upsert_table_job(spark, small_dir), con, table_jobs.KEYED_APPEND_SQL)
+
+
+def test_the_consumer_writes_to_a_table_that_was_only_described(spark, small_dir):
+    spark.sql("DROP TABLE IF EXISTS transaction_data.transaction_data_table")
+    assert table_jobs.describe_namespace_job(spark, small_dir).count() == 1
+    stored = spark.read.parquet(f"{small_dir}/stored_txns.parquet").count()
+    rows = stream_jobs.feed_to_table_job(spark, small_dir).count()
+    assert scan_table(spark, "transaction_data.transaction_data_table").count() == stored + rows
+    spark.sql("USE default")

@@ -16,9 +16,15 @@ from tillflow.operators.reports import (
     user_totals,
 )
 from tillflow.operators.upserts import upsert_batch_summary
-from tillflow.schemas import RESULT_COLUMNS, RESULT_KEY, RESULT_NAMESPACE, RESULT_TABLE
+from tillflow.schemas import RESULT_COLUMNS, RESULT_KEY, RESULT_NAMESPACE, RESULT_SCHEMA, RESULT_TABLE
 from tillflow.session import checkpoint_root, join_path, run_folder
-from tillflow.sinks.keyed_table import describe_namespace, describe_table, register_table
+from tillflow.sinks.keyed_table import (
+    KeyedTable,
+    describe_namespace,
+    describe_table,
+    ensure_table,
+    register_table,
+)
 from tillflow.sources.tables import stored_rows, table_path, upsert_batches
 
 
@@ -48,12 +54,15 @@ SELECT * FROM (VALUES
 def describe_namespace_job(spark: SparkSession, folder: str) -> DataFrame:
     """Select the result table's namespace and list the tables it holds.
 
-    The result table is declared first if the catalog does not have it yet.
+    If the catalog does not have the result table yet, it is made, with the stored rows as
+    its first generation; the consumer may write to it afterwards.
     """
-    register_table(
-        spark, table_path(folder, "stored_txns"), RESULT_NAMESPACE, RESULT_KEY, name=RESULT_TABLE,
-        namespace_location=join_path(checkpoint_root(spark), "catalog", f"{RESULT_NAMESPACE}.db"),
-    )
+    if not spark.catalog.tableExists(f"{RESULT_NAMESPACE}.{RESULT_TABLE}"):
+        run = run_folder(spark, "describe_namespace")
+        table = KeyedTable(join_path(run, "result_table"), RESULT_SCHEMA, key=RESULT_KEY)
+        ensure_table(spark, table, RESULT_NAMESPACE, RESULT_TABLE,
+                     namespace_location=join_path(run, f"{RESULT_NAMESPACE}.db"))
+        table.adopt(spark, table_path(folder, "stored_txns"))
     return describe_namespace(spark, RESULT_NAMESPACE)
 
 
