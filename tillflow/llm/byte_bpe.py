@@ -245,8 +245,12 @@ def rank_file_bytes(tokenizers: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_and_decode(docs: DataFrame, rank_file: bytes) -> DataFrame:
-    """doc_id, ids (binary, little-endian 32-bit) and the text decoded from them."""
+def encode_and_decode(docs: DataFrame, rank_file: bytes, keep_encoder: bool = True) -> DataFrame:
+    """doc_id, ids (binary, little-endian 32-bit) and the text decoded from them.
+
+    Workers keep what the encoder has learned for their next task. Where they go on to
+    other work that needs the memory, ``keep_encoder=False`` lets them drop it after each task.
+    """
     bound_text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
 
@@ -258,8 +262,8 @@ def encode_and_decode(docs: DataFrame, rank_file: bytes) -> DataFrame:
                 texts = ["".join(coder.decode(np.frombuffer(i, "<u4").tolist())) for i in ids]
                 yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "decoded": texts})
         finally:
-            # The worker lives on and may need its memory for other work.
-            _coder.cache_clear()
+            if not keep_encoder:
+                _coder.cache_clear()
 
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
