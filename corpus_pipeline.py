@@ -37,7 +37,7 @@ def mask_people(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and the text they decode to."""
-    return byte_bpe.encode_and_decode(docs, byte_bpe.rank_file_bytes())
+    return byte_bpe.encode_and_decode(docs, byte_bpe.rank_file_bytes(), keep_encoder=False)
 
 
 STAGES = [
