@@ -25,6 +25,9 @@ NEARBY = 40
 LEAST_SCORE = 0.5
 CONTEXT_BONUS = 0.3
 
+# Texts with spans are cut into blocks of this many characters, to reach any place quickly.
+BLOCK_CHARS = 1024
+
 
 def _digits(hit: Column) -> Column:
     return F.regexp_replace(hit, "[^0-9]", "")
@@ -156,6 +159,39 @@ STRICT_KINDS = (
 KINDS = (*BASE_KINDS, *STRICT_KINDS)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running totals of an array of counts under ``combine``, such as a sum or ``greatest``.
+
+    Adding to an array copies it. The totals are therefore taken within parts of
+    about the square root of the array's length, and then carried from part to part.
+    """
+
+    def within(part: Column) -> Column:
+        none = F.struct(F.lit(0).alias("last"), F.array().cast("array<int>").alias("all"))
+
+        def step(acc: Column, value: Column) -> Column:
+            total = combine(acc["last"], value)
+            return F.struct(total.alias("last"), F.concat(acc["all"], F.array(total)).alias("all"))
+
+        return F.aggregate(part, none, step)
+
+    def carried(acc: Column, part: Column) -> Column:
+        moved = F.transform(part["all"], lambda total: combine(acc["last"], total))
+        last = combine(acc["last"], part["last"])
+        return F.struct(last.alias("last"), F.concat(acc["all"], F.array(moved)).alias("all"))
+
+    width = F.greatest(F.ceil(F.sqrt(F.size(values))), F.lit(1)).cast("int")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), width)
+    parts = F.transform(starts, lambda start: within(F.slice(values, start, width)))
+    none = F.struct(F.lit(0).alias("last"), F.array().cast("array<array<int>>").alias("all"))
+    return F.aggregate(parts, none, carried, lambda acc: F.flatten(acc["all"]))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern with their places.
 
@@ -165,28 +201,35 @@ def matches(text: Column, pattern: str) -> Column:
     pieces = F.zip_with(
         F.split(text, pattern, -1),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")),
+        lambda gap, hit: F.struct((F.length(gap) + F.length(hit)).alias("size"), hit.alias("hit")),
     )
 
-    def step(acc: Column, piece: Column) -> Column:
-        start = acc["at"] + piece["gap"]
-        end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), piece["hit"].alias("hit"))
-        found = F.when(piece["hit"].isNull(), acc["found"]).otherwise(
-            F.concat(acc["found"], F.array(span))
+    def placed(hits: Column) -> Column:
+        ends = running(F.transform(hits, lambda h: h["size"]), lambda a, b: a + b)
+        return F.zip_with(
+            ends,
+            hits,
+            lambda end, h: F.struct(
+                (end - F.length(h["hit"])).alias("start"), end.alias("end"), h["hit"].alias("hit")
+            ),
         )
-        return F.struct(end.alias("at"), found.alias("found"))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("found"))
-    return F.aggregate(pieces, none, step, lambda acc: acc["found"])
+    return _with(F.filter(pieces, lambda p: p["hit"].isNotNull()), placed)
+
+
+def _passage(blocks: Column, start: Column, end: Column) -> Column:
+    """A part of a text cut into blocks, without counting from the start of the text."""
+    first = F.floor(start / BLOCK_CHARS).cast("int")
+    held = F.slice(blocks, first + 1, F.floor(end / BLOCK_CHARS).cast("int") - first + 1)
+    return F.substring(F.array_join(held, ""), start - first * BLOCK_CHARS + 1, end - start)
 
 
-def _scored(text: Column, found: Column, kind: Kind) -> Column:
+def _scored(blocks: Column, found: Column, kind: Kind) -> Column:
     """The valid spans of one kind whose score reaches the bound."""
 
     def span(s: Column) -> Column:
         before = F.greatest(s["start"] - NEARBY, F.lit(0))
-        near = F.substring(text, before + 1, s["end"] - before + NEARBY)
+        near = _passage(blocks, before, s["end"] + NEARBY)
         bonus = F.when(near.rlike(rf"(?i)\b(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)
         return F.struct(
             F.lit(kind.name).alias("kind"),
@@ -200,7 +243,10 @@ def _scored(text: Column, found: Column, kind: Kind) -> Column:
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
-    """The whole input row as ``row``, its text, and all spans by kind, then start."""
+    """The whole input row as ``row``, its text in blocks, and all spans by kind, then start.
+
+    A text without spans has no blocks.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(F.struct("*").alias("row"), text.alias("text"))
     proposed = texts.select(
@@ -213,15 +259,19 @@ def _with_spans(docs: DataFrame) -> DataFrame:
             for k in KINDS
         ),
     )
+    proposals = F.greatest(*(F.size(k.name) for k in KINDS))
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    blocks = F.when(proposals > 0, blocks).otherwise(F.array().cast("array<string>"))
+    proposed = proposed.select("row", blocks.alias("blocks"), *(k.name for k in KINDS))
     spans = F.concat(
         *(
-            F.when(F.size(k.name) > 0, _scored(F.col("text"), F.col(k.name), k)).otherwise(
+            F.when(F.size(k.name) > 0, _scored(F.col("blocks"), F.col(k.name), k)).otherwise(
                 F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
             )
             for k in KINDS
         )
     )
-    return proposed.select("row", "text", spans.alias("spans"))
+    return proposed.select("row", "blocks", spans.alias("spans"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -237,33 +287,26 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     NULL text stays NULL.
     """
     found = _with_spans(docs)
-    text = F.col("text")
+    blocks = F.col("blocks")
     ordered = F.array_sort(
         F.transform(
             "spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"])
         )
     )
 
-    def step(acc: Column, s: Column) -> Column:
-        mask = F.concat(
-            F.substring(text, acc["at"] + 1, s["start"] - acc["at"]),
-            F.lit("["),
-            F.upper(s["kind"]),
-            F.lit("]"),
-        )
-        apart = s["start"] >= acc["at"]
-        return F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(apart, F.concat(acc["out"], mask)).otherwise(acc["out"]).alias("out"),
-        )
+    def cleaned(spans: Column) -> Column:
+        reached = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+        before = F.concat(F.array(F.lit(0)), reached)
 
-    none = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate(
-        ordered,
-        none,
-        step,
-        lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))),
-    )
+        def piece(s: Column, at: Column) -> Column:
+            mask = F.concat(_passage(blocks, at, s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
+            return F.when(s["start"] >= at, mask).otherwise("")
+
+        masked = F.zip_with(spans, F.slice(before, 1, F.size(spans)), piece)
+        rest = _passage(blocks, F.element_at(before, -1), F.length(F.col("row.text").cast("string")))
+        return F.concat(F.array_join(masked, ""), rest)
+
+    masked = _with(ordered, cleaned)
     clean = found.select(
         "row", F.when(F.size("spans") > 0, masked).otherwise(F.col("row.text")).alias("clean")
     )
