@@ -2,13 +2,15 @@
 
 For each language the character n-grams that are frequent in its training texts
 are put into a Bloom filter. The filters of all languages share their slots: a
-slot is a bitmask with one bit per language, and the AND of an n-gram's slots
+slot is a bitmask with one bit per language, in as many words of 64 bits as it
+takes, and the AND of an n-gram's slots
 names every language that has it. A text's n-grams vote: per language the set
 bits are counted, the share expected from false positives is taken off, and the
 language with the most left wins. Its part of all votes is the score.
 
 A text that is NULL or has no letter is ``und`` with score 0. So is every text
-when there was nothing to learn from.
+when there was nothing to learn from. Of languages with equal votes the first by
+name wins. Rows that repeat are judged alike.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.corpus import bound_text_batches, read_corpus_table, stored
@@ -33,8 +35,7 @@ HASHES = 3
 LEAST_FREQUENCY = 2e-5
 LEAST_RATIO = 0.2
 
-# Languages beyond the most frequent 64 have no bit; n-grams kept per language bound the filter.
-LANGUAGES = 64
+# N-grams kept per language bound the filter.
 NGRAMS_PER_LANGUAGE = 20_000
 
 # Characters whose n-grams are counted at a time.
@@ -86,7 +87,7 @@ def ngram_frequencies(labelled: DataFrame) -> DataFrame:
     counts = texts.mapInPandas(_counted, "lang string, code long, n long")
     counts = stored(counts.groupBy("lang", "code").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    shares = counts.join(F.broadcast(totals.orderBy(F.desc("total"), "lang").limit(LANGUAGES)), "lang")
+    shares = counts.join(F.broadcast(totals), "lang")
     shares = shares.select("lang", "code", (F.col("n") / F.col("total")).alias("share"))
     shares = shares.where(F.col("share") >= LEAST_FREQUENCY)
     most = shares.groupBy("code").agg(F.max("share").alias("most"))
@@ -95,7 +96,10 @@ def ngram_frequencies(labelled: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit-sliced Bloom filters: ``slots[k]`` has bit ``i`` set if language ``i`` uses slot ``k``."""
+    """Bit-sliced Bloom filters.
+
+    ``slots[i // 64, k]`` has bit ``i % 64`` set if language ``i`` uses slot ``k``.
+    """
 
     languages: list[str]
     slots: np.ndarray
@@ -111,25 +115,29 @@ class LanguageFilters:
     @classmethod
     def learned(cls, labelled: DataFrame) -> LanguageFilters:
         """Filters over the most frequent n-grams of each language of the labelled texts."""
-        rows = ngram_frequencies(labelled)
-        languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
-        slots, false_rate = np.zeros(SLOTS, np.uint64), np.zeros(len(languages))
-        for bit, lang in enumerate(languages):
-            top = rows.where(F.col("lang") == lang).orderBy(F.desc("share"), "code")
-            codes = top.limit(NGRAMS_PER_LANGUAGE).select("code").toPandas()["code"]
-            for place in cls._places(codes.to_numpy(np.int64).view(np.uint64)):
-                slots[place] |= np.uint64(1 << bit)
-            used = np.count_nonzero(slots & np.uint64(1 << bit)) / SLOTS
-            false_rate[bit] = used**HASHES
+        best = Window.partitionBy("lang").orderBy(F.desc("share"), "code")
+        rows = ngram_frequencies(labelled).withColumn("rank", F.row_number().over(best))
+        rows = rows.where(F.col("rank") <= NGRAMS_PER_LANGUAGE).select("lang", "code").toPandas()
+        by_language = dict(iter(rows.groupby("lang")["code"]))
+        languages = sorted(by_language)
+        slots = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
+        false_rate = np.zeros(len(languages))
+        for k, lang in enumerate(languages):
+            word, bit = slots[k // 64], np.uint64(1 << k % 64)
+            for place in cls._places(by_language[lang].to_numpy(np.int64).view(np.uint64)):
+                word[place] |= bit
+            false_rate[k] = (np.count_nonzero(word & bit) / SLOTS) ** HASHES
         return cls(languages, slots, false_rate)
 
     def votes(self, text: str) -> np.ndarray:
         """Per language, how many n-grams of the text it has, false positives taken off."""
         held, total = np.zeros(len(self.languages)), 0
         for codes in ngrams(text):
-            masks = np.bitwise_and.reduce([self.slots[p] for p in self._places(codes)])
-            for bit in range(len(self.languages)):
-                held[bit] += np.count_nonzero(masks & np.uint64(1 << bit))
+            places = self._places(codes)
+            for first, word in zip(range(0, len(held), 64), self.slots):
+                masks = np.bitwise_and.reduce([word[p] for p in places])
+                for bit in range(min(64, len(held) - first)):
+                    held[first + bit] += np.count_nonzero(masks & np.uint64(1 << bit))
             total += len(codes)
         return np.maximum(0, (held - total * self.false_rate) / (1 - self.false_rate))
 
