@@ -101,6 +101,14 @@ def test_languages(spark, sf_dir):
     assert language_id.train(docs.where("false")).predict("a text") == ("und", 0.0)
 
 
+def test_more_languages_than_bits_of_a_word(spark):
+    # Made-up languages, each with an alphabet of its own.
+    texts = [(k, "".join(chr(0x4E00 + 20 * k + j % 20) for j in range(60)), f"l{k:03}") for k in range(150)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    filters = language_id.LanguageFilters.learned(rows)
+    assert [filters.predict(text)[0] for _, text, _ in texts] == [lang for _, _, lang in texts]
+
+
 def test_byte_bpe_equals_the_public_encoder():
     coder = byte_bpe.ByteBpe(byte_bpe.rank_file_bytes())
     public = tiktoken.Encoding(
