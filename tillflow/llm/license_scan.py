@@ -7,7 +7,8 @@ it. Longer rules come first, and a rule that lies inside a longer match of the
 same place is not reported again.
 
 Everything is made of Spark's own functions. NULL and empty texts have no
-licence.
+licence, and an empty table gives no rows. Every row is judged by its own text,
+also if it repeats another.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ SENTENCES = {
     ),
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
     "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License");',
+    "apache-foundation": (
+        'The ASF licenses this file to You under the Apache License, Version 2.0 (the "License");'
+    ),
     "apache-comply": "you may not use this file except in compliance with the License.",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-header": (
@@ -77,6 +81,7 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-keep")),
     ("Apache-2.0", ("apache-header", "apache-comply")),
+    ("Apache-2.0", ("apache-foundation", "apache-comply")),
     ("Apache-2.0", ("apache-notice",)),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-notice-2",)),
@@ -98,8 +103,11 @@ _GNU = (
 
 # Licences that a single sentence states: identifier, licence and sentence.
 NOTICES = [
-    # The stop after "v" ends the sentence.
-    ("mpl-header", "MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v"),
+    (
+        "mpl-header",
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     ("cc-by-sa", "CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     (
         "cc-by-sa-long",
@@ -119,8 +127,50 @@ for _name, _title, _version in _GNU:
             f" version {_version} of the License, or (at your option) any later version."
         )
         NOTICES.append((f"{_id}-{_work}", f"{_name}-or-later", _header))
+
+# A header whose two sentences stand together, since a semicolon between them is no end.
+for _name in ("apache-header", "apache-foundation"):
+    NOTICES.append((f"{_name}-whole", "Apache-2.0", f"{SENTENCES[_name]} {SENTENCES['apache-comply']}"))
+
+# How the full texts of licences open.
+TITLES = (
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0-only", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0-only", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1-only", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0-only", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0-only", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+)
+NOTICES += [(f"{name.lower()}-title", name, title) for name, title in TITLES]
+
+# What projects call the licence that they are "licensed under".
+NAMES = (
+    ("MIT", "the MIT License"),
+    ("MIT", "the MIT Licence"),
+    ("ISC", "the ISC License"),
+    ("Apache-2.0", "the Apache License, Version 2.0"),
+    ("Apache-2.0", "the Apache License 2.0"),
+    ("Apache-2.0", "the Apache 2.0 License"),
+    ("BSD-2-Clause", "the BSD 2-Clause License"),
+    ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("MPL-2.0", "the Mozilla Public License 2.0"),
+    ("GPL-2.0-only", "the GNU General Public License v2.0"),
+    ("GPL-3.0-only", "the GNU General Public License v3.0"),
+    ("CC0-1.0", "CC0 1.0"),
+)
+for _k, (_name, _called) in enumerate(NAMES):
+    NOTICES.append((f"{_name.lower()}-named-{_k}", _name, f"Licensed under {_called}."))
+
+# Lines that name a licence by its registered identifier.
+for _name in sorted({name for name, _ in RULES} | {name for _, name, _ in NOTICES}):
+    NOTICES.append((f"{_name.lower()}-tag", _name, f"SPDX-License-Identifier: {_name}"))
 SENTENCES |= {name: text for name, _, text in NOTICES}
 
+# What is licensed makes no difference: "this project is licensed under" and the like.
+SUBJECT = r"\bth(?:is|e)\s+[a-z]+\s+is\s+(?:licensed|released|distributed)\s+under\b"
+NO_SUBJECT = "licensed under"
+
 # The BSD sentence that names the holder, whose name may hold stops, and its usual form.
 HOLDER = r"(?s)neither\W+the\W+names?\W+of\W.{1,200}?\Wnor\W+the\W+names\W+of\W+(?:its|their)\W+contributors\W+may"
 ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors may"
@@ -128,14 +178,20 @@ ANY_HOLDER = "neither the name of the copyright holder nor the names of its cont
 # Marks that survive normalisation: the end of a sentence, and of a line.
 SENTENCE_END, LINE_END = "\x01", "\x02"
 
+# Ends of sentences: stops, but not that of "v. 2.0"; colons before a list; empty lines; and
+# the dash before "see the LICENSE file".
+ENDS = r"(?<!\bv)[.!?]+(?=\s|$)|:+(?=\s*\n|\s*$|\s+\(?[0-9a-z][.)]\s)|\n\s*\n|\s[-\u2013\u2014]+\s+(?=see\s)"
+
 
 def _plain(sentence: str) -> str:
-    return " ".join(re.findall("[a-z0-9]+", sentence.lower()))
+    return " ".join(re.findall("[a-z0-9]+", re.sub(SUBJECT, NO_SUBJECT, sentence.lower())))
 
 
 def _known(pieces: Column) -> Column:
     """Identifiers of the known sentences among the pieces, in order."""
-    by_text = {_plain(text): name for name, text in SENTENCES.items()}
+    by_text = {}
+    for name, text in SENTENCES.items():
+        by_text.setdefault(_plain(text), name)
     known = F.filter(F.transform(pieces, lambda s: F.trim(s)), lambda s: s.isin(*by_text))
     names = F.create_map(*(F.lit(x) for pair in by_text.items() for x in pair))
     return F.transform(known, lambda s: names[s])
@@ -163,7 +219,8 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """
     lower = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
     lower = F.regexp_replace(lower, HOLDER, ANY_HOLDER)
-    marked = F.regexp_replace(lower, r"[.!?]+(?=\s|$)|[:;]+(?=\s*\n|\s*$)|\n\s*\n", SENTENCE_END)
+    lower = F.regexp_replace(lower, SUBJECT, NO_SUBJECT)
+    marked = F.regexp_replace(lower, ENDS, SENTENCE_END)
     marked = F.regexp_replace(marked, r"\n", LINE_END)
     plain = F.regexp_replace(marked, f"[^a-z0-9{SENTENCE_END}{LINE_END}]+", " ")
     texts = docs.select("doc_id", plain.alias("plain"))
