@@ -5,10 +5,13 @@ words that are rarest in the training documents are looked up in an index of
 their postings: document, position and the words around it. Both lists are
 shifted by the word's offset in the window and intersected; what is left is
 confirmed on the surrounding words. Windows whose words stand close to each
-other but not in order are near matches.
+other, but not in order or not all, are near matches. Since a fifth of the words
+may be missing, those are looked up by one rare word more than may be missing.
 
 Everything is made of Spark's own functions. Words are runs of a-z, 0-9 and
-non-ASCII characters after A-Z became lower case. NULL text has no words.
+non-ASCII characters after A-Z became lower case. NULL text has no words. Rows
+are judged each by its own text, also if ids are missing or repeat. Without
+documents there are no rows, and without benchmark items no hits.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
 # Near matches may be spread over this many further words, and may lack a fifth of the window's.
 SLOP = 3
-NEAR_SHARE = 0.8
+NEAR_PERCENT = 80
 
 
 def ascii_lower(text: Column) -> Column:
@@ -77,36 +80,33 @@ def _postings(docs: DataFrame, around: int) -> DataFrame:
     )
 
 
-def rarest_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each window with its two rarest words and their offsets.
+def rarest_words(docs: DataFrame, windows: DataFrame, near: bool) -> DataFrame:
+    """Each window that may occur with its rarest words: (window, rarest, leads).
 
-    Words are counted over all documents. Windows with a word that no document
-    has are dropped, since they occur nowhere.
+    Words are counted over all documents. ``rarest`` has word and offset, rarest
+    first; the first ``leads`` of them are such that every match holds one. Windows
+    that lack too many words in all documents are dropped.
     """
     places = windows.select("window", F.posexplode("terms").alias("offset", "word"))
+    places = places.groupBy("window", "word").agg(F.min("offset").alias("offset"))
     vocabulary = stored(places.select("word").distinct())
     counts = join_small(_postings(docs, 0).select("word"), vocabulary, "word")
     counts = stored(counts.groupBy("word").count())
+    seen = F.when(F.col("count").isNotNull(), F.struct("count", "offset", "word"))
+    may_lack = F.floor(F.count("*") * (100 - NEAR_PERCENT) / 100) if near else F.lit(0)
     ranked = places.join(counts, "word", "left").groupBy("window").agg(
-        F.sort_array(F.collect_list(F.struct("count", "offset", "word"))).alias("ranked")
-    )
-    rare, next_rare = F.col("ranked")[0], F.get("ranked", F.lit(1))
-    return ranked.where(rare["count"].isNotNull()).select(
-        "window",
-        F.array(
-            F.struct(rare["word"].alias("word"), rare["offset"].alias("offset")),
-            F.struct(
-                F.coalesce(next_rare["word"], rare["word"]).alias("word"),
-                F.coalesce(next_rare["offset"], rare["offset"]).alias("offset"),
-            ),
-        ).alias("rarest"),
+        F.sort_array(F.collect_list(seen)).alias("ranked"),
+        (may_lack - F.count("*") + F.count("count") + 1).cast("int").alias("leads"),
     )
+    words = F.transform("ranked", lambda w: F.struct(w["word"].alias("word"), w["offset"].alias("offset")))
+    rarest = F.slice(words, 1, F.greatest("leads", F.lit(2)))
+    return ranked.where("leads > 0").select("window", rarest.alias("rarest"), "leads")
 
 
 def build_index(docs: DataFrame, words: DataFrame, around: int) -> DataFrame:
     """The stored postings of the given words (word, leads) over all documents.
 
-    Only words that lead, as the rarest of some window, keep what is around them.
+    Only words that lead to some window keep what is around them.
     """
     index = join_small(_postings(docs, around), words, "word")
     lower = F.when(F.col("leads"), F.transform("around", ascii_lower))
@@ -115,36 +115,36 @@ def build_index(docs: DataFrame, words: DataFrame, around: int) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
-def _shifted(index: DataFrame, windows: DataFrame, rank: int) -> DataFrame:
-    """Where each window would start, judged by its word of this rank."""
-    term = F.col("rarest")[rank]
-    wanted = windows.select("window", "terms", term["word"].alias("word"), term["offset"].alias("offset"))
+def _shifted(index: DataFrame, windows: DataFrame, terms: Column) -> DataFrame:
+    """Where each window would start, judged by each of the given words of it."""
+    wanted = windows.select("window", "terms", F.posexplode(terms).alias("rank", "term"))
+    wanted = wanted.select("window", "terms", "rank", "term.word", "term.offset")
     return join_small(index, wanted, "word").withColumn("start", F.col("pos") - F.col("offset"))
 
 
-def find_windows(index: DataFrame, windows: DataFrame) -> DataFrame:
+def find_windows(index: DataFrame, windows: DataFrame, near: bool) -> DataFrame:
     """Windows in documents: (doc_id, window, start, length, exact).
 
-    ``windows`` has window, terms and rarest. Exact matches hold the window's
-    words in order; the others hold most of them close together.
+    ``windows`` has window, terms, rarest and leads. Exact matches hold the window's
+    words in order; the others, if asked for, hold most of them close together.
     """
-    rarest = _shifted(index.where("leads"), windows, 0)
+    led = _shifted(index.where("leads"), windows, F.slice("rarest", 1, F.col("leads")))
     length = F.size("terms")
     skipped = F.col("start") - F.col("first")
     there = F.slice("around", F.greatest(skipped, F.lit(0)) + 1, length)
-    same = (skipped >= 0) & (there == F.col("terms"))
+    same = (F.col("rank") == 0) & (skipped >= 0) & (there == F.col("terms"))
     wanted = F.array_distinct("terms")
-    near = F.size(F.array_intersect(wanted, "around")) >= NEAR_SHARE * F.size(wanted)
-    close = rarest.where(near).select(
+    most = 100 * F.size(F.array_intersect(wanted, "around")) >= NEAR_PERCENT * F.size(wanted)
+    close = led.where(most if near else same).select(
         "doc_id", "window", "start", length.alias("length"), same.alias("same")
     )
     plain = index.select("word", "doc_id", "pos")
-    next_rarest = _shifted(plain, windows, 1).select("doc_id", "window", "start").distinct()
+    second = F.array(F.coalesce(F.get("rarest", F.lit(1)), F.col("rarest")[0]))
+    next_rarest = _shifted(plain, windows, second).select("doc_id", "window", "start").distinct()
     agreed = next_rarest.withColumn("agreed", F.lit(True))
-    key = [close[c].eqNullSafe(agreed[c]) for c in ("doc_id", "window", "start")]
     exact = F.col("same") & F.coalesce(F.col("agreed"), F.lit(False))
-    return close.join(agreed, key, "left").select(
-        close["doc_id"], close["window"], close["start"], "length", exact.alias("exact")
+    return close.join(agreed, ["doc_id", "window", "start"], "left").select(
+        "doc_id", "window", "start", "length", exact.alias("exact")
     )
 
 
@@ -163,22 +163,22 @@ def _covered(spans: Column) -> Column:
 
 
 def contaminated_words(
-    docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORDS
+    docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORDS, near: bool = True
 ) -> DataFrame:
     """Documents that share windows with the benchmark.
 
+    ``docs`` has text and a ``doc_id`` of its own for each row, as from ``keyed_rows``.
     Returns doc_id, n_hit (words inside any window), items (sorted ids, as
     text, of items with an exact window) and near_items (those with a near
-    match only). Documents without a match are absent. Rows that repeat a
-    ``doc_id`` are judged together.
+    match only; none unless ``near``). Documents without a match are absent.
     """
     docs = docs.select("doc_id", "text")
     windows, holders = benchmark_windows(benchmark, words)
     windows, holders = stored(windows), stored(holders)
-    windows = stored(windows.join(rarest_words(docs, windows), "window"))
-    ranked = windows.select(F.posexplode("rarest.word").alias("rank", "word"))
-    wanted = stored(ranked.groupBy("word").agg((F.min("rank") == 0).alias("leads")))
-    found = find_windows(build_index(docs, wanted, words + SLOP), windows)
+    windows = stored(windows.join(rarest_words(docs, windows, near), "window"))
+    ranked = windows.select("leads", F.posexplode("rarest.word").alias("rank", "word"))
+    wanted = stored(ranked.groupBy("word").agg(F.max(F.col("rank") < F.col("leads")).alias("leads")))
+    found = find_windows(build_index(docs, wanted, words + SLOP), windows, near)
     held = holders.groupBy("window").agg(
         F.collect_set(F.col("item_id").cast("string")).alias("items")
     )
@@ -202,20 +202,22 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Every row is judged by its own text, also if its id is missing or repeats.
     """
     rows = keyed_rows(docs)
-    found = contaminated_words(rows.select(F.col("key").alias("doc_id"), "row.text"), benchmark)
+    texts = rows.select(F.col("key").alias("doc_id"), "row.text")
+    found = contaminated_words(texts, benchmark, near=False)
     dirty = found.where("n_hit > 0").select(F.col("doc_id").alias("key"))
     return rows.join(dirty, "key", "left_anti").select("row.*")
 
 
 def benchmark_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
     """Overlap of every document with the benchmark, in windows of ten words."""
-    docs = read_corpus_table(spark, folder, "documents")
-    hits = contaminated_words(docs, read_corpus_table(spark, folder, "benchmark"))
-    counted = docs.select(F.col("doc_id").alias("id"), word_count(F.col("text")).alias("n_words"))
+    rows = keyed_rows(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
+    texts = rows.select(F.col("key").alias("doc_id"), "row.text")
+    hits = contaminated_words(texts, read_corpus_table(spark, folder, "benchmark"))
+    counted = rows.select("key", F.col("row.doc_id").alias("id"), word_count(F.col("row.text")).alias("n_words"))
     none = F.array().cast("array<string>")
     items = F.coalesce(F.col("items"), none)
     n_hit = F.coalesce(F.col("n_hit"), F.lit(0).cast("long"))
-    return counted.join(hits, F.col("id").eqNullSafe(hits["doc_id"]), "left").select(
+    return counted.join(hits, F.col("key") == hits["doc_id"], "left").select(
         F.col("id").alias("doc_id"),
         "n_words",
         n_hit.alias("n_hit"),
