@@ -66,17 +66,12 @@ def benchmark_windows(items: DataFrame, words: int) -> tuple[DataFrame, DataFram
     return held.select("window", "terms").distinct(), held.select("window", "item_id")
 
 
-def _postings(docs: DataFrame, around: int) -> DataFrame:
-    """Every word of every document with its position and the words around it."""
+def _postings(docs: DataFrame) -> DataFrame:
+    """Every word of every document with its position, next to all the document's words."""
     cut = docs.select("doc_id", _pieces(F.col("text")).alias("pieces"))
     spread = cut.select("doc_id", "pieces", F.posexplode("pieces").alias("pos", "piece"))
-    first = F.greatest(F.col("pos") - around, F.lit(0))
     return spread.where(F.col("piece") != "").select(
-        ascii_lower(F.col("piece")).alias("word"),
-        "doc_id",
-        "pos",
-        first.alias("first"),
-        F.slice("pieces", first + 1, 2 * around + 1).alias("around"),
+        ascii_lower(F.col("piece")).alias("word"), "doc_id", "pos", "pieces"
     )
 
 
@@ -90,7 +85,7 @@ def rarest_words(docs: DataFrame, windows: DataFrame, near: bool) -> DataFrame:
     places = windows.select("window", F.posexplode("terms").alias("offset", "word"))
     places = places.groupBy("window", "word").agg(F.min("offset").alias("offset"))
     vocabulary = stored(places.select("word").distinct())
-    counts = join_small(_postings(docs, 0).select("word"), vocabulary, "word")
+    counts = join_small(_postings(docs).select("word"), vocabulary, "word")
     counts = stored(counts.groupBy("word").count())
     seen = F.when(F.col("count").isNotNull(), F.struct("count", "offset", "word"))
     may_lack = F.floor(F.count("*") * (100 - NEAR_PERCENT) / 100) if near else F.lit(0)
@@ -99,7 +94,7 @@ def rarest_words(docs: DataFrame, windows: DataFrame, near: bool) -> DataFrame:
         (may_lack - F.count("*") + F.count("count") + 1).cast("int").alias("leads"),
     )
     words = F.transform("ranked", lambda w: F.struct(w["word"].alias("word"), w["offset"].alias("offset")))
-    rarest = F.slice(words, 1, F.greatest("leads", F.lit(2)))
+    rarest = F.slice(words, 1, F.col("leads") + 1)
     return ranked.where("leads > 0").select("window", rarest.alias("rarest"), "leads")
 
 
@@ -108,17 +103,20 @@ def build_index(docs: DataFrame, words: DataFrame, around: int) -> DataFrame:
 
     Only words that lead to some window keep what is around them.
     """
-    index = join_small(_postings(docs, around), words, "word")
-    lower = F.when(F.col("leads"), F.transform("around", ascii_lower))
+    index = join_small(_postings(docs), words, "word")
+    # The words around are cut and joined inside generated code, which never copies all of a
+    # document's words for each posting.
+    first = F.greatest(F.col("pos") - around, F.lit(0))
+    near = F.array_join(F.slice("pieces", first + 1, 2 * around + 1), " ")
+    near = F.when(F.col("leads"), F.split(ascii_lower(near), " ", -1)).alias("around")
     path = run_folder(docs.sparkSession, "postings")
-    index.select("word", "leads", "doc_id", "pos", "first", lower.alias("around")).write.parquet(path)
+    index.select("word", "leads", "doc_id", "pos", first.alias("first"), near).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
-def _shifted(index: DataFrame, windows: DataFrame, terms: Column) -> DataFrame:
-    """Where each window would start, judged by each of the given words of it."""
-    wanted = windows.select("window", "terms", F.posexplode(terms).alias("rank", "term"))
-    wanted = wanted.select("window", "terms", "rank", "term.word", "term.offset")
+def _shifted(index: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Where each window would start, judged by its ``term``."""
+    wanted = wanted.select("*", "term.word", "term.offset").drop("term")
     return join_small(index, wanted, "word").withColumn("start", F.col("pos") - F.col("offset"))
 
 
@@ -128,19 +126,29 @@ def find_windows(index: DataFrame, windows: DataFrame, near: bool) -> DataFrame:
     ``windows`` has window, terms, rarest and leads. Exact matches hold the window's
     words in order; the others, if asked for, hold most of them close together.
     """
-    led = _shifted(index.where("leads"), windows, F.slice("rarest", 1, F.col("leads")))
+    leading = F.slice("rarest", 1, F.col("leads"))
+    wanted = windows.select("*", F.posexplode(leading).alias("rank", "term"))
+    # Where the rarer words are missing, one of the next must be there.
+    following = F.slice("rarest.word", F.col("rank") + 2, F.col("leads") - F.col("rank"))
+    wanted = wanted.select(
+        "window", "terms", F.array_distinct("terms").alias("distinct"), "rank", "term",
+        following.alias("following"),
+    )
+    led = _shifted(index.where("leads"), stored(wanted))
     length = F.size("terms")
     skipped = F.col("start") - F.col("first")
     there = F.slice("around", F.greatest(skipped, F.lit(0)) + 1, length)
     same = (F.col("rank") == 0) & (skipped >= 0) & (there == F.col("terms"))
-    wanted = F.array_distinct("terms")
-    most = 100 * F.size(F.array_intersect(wanted, "around")) >= NEAR_PERCENT * F.size(wanted)
+    shared = F.size(F.array_intersect("distinct", "around"))
+    most = (F.size("following") == 0) | F.arrays_overlap("following", "around")
+    most &= 100 * shared >= NEAR_PERCENT * F.size("distinct")
     close = led.where(most if near else same).select(
         "doc_id", "window", "start", length.alias("length"), same.alias("same")
     )
     plain = index.select("word", "doc_id", "pos")
-    second = F.array(F.coalesce(F.get("rarest", F.lit(1)), F.col("rarest")[0]))
-    next_rarest = _shifted(plain, windows, second).select("doc_id", "window", "start").distinct()
+    second = F.coalesce(F.get("rarest", F.lit(1)), F.col("rarest")[0])
+    next_rarest = _shifted(plain, windows.select("window", second.alias("term")))
+    next_rarest = next_rarest.select("doc_id", "window", "start").distinct()
     agreed = next_rarest.withColumn("agreed", F.lit(True))
     exact = F.col("same") & F.coalesce(F.col("agreed"), F.lit(False))
     return close.join(agreed, ["doc_id", "window", "start"], "left").select(
@@ -177,6 +185,7 @@ def contaminated_words(
     windows, holders = stored(windows), stored(holders)
     windows = stored(windows.join(rarest_words(docs, windows, near), "window"))
     ranked = windows.select("leads", F.posexplode("rarest.word").alias("rank", "word"))
+    ranked = ranked.where(F.col("rank") < F.greatest("leads", F.lit(2)))
     wanted = stored(ranked.groupBy("word").agg(F.max(F.col("rank") < F.col("leads")).alias("leads")))
     found = find_windows(build_index(docs, wanted, words + SLOP), windows, near)
     held = holders.groupBy("window").agg(
