@@ -66,12 +66,17 @@ def benchmark_windows(items: DataFrame, words: int) -> tuple[DataFrame, DataFram
     return held.select("window", "terms").distinct(), held.select("window", "item_id")
 
 
-def _postings(docs: DataFrame) -> DataFrame:
-    """Every word of every document with its position, next to all the document's words."""
+def _postings(docs: DataFrame, around: int) -> DataFrame:
+    """Every word of every document with its position and the words around it."""
     cut = docs.select("doc_id", _pieces(F.col("text")).alias("pieces"))
     spread = cut.select("doc_id", "pieces", F.posexplode("pieces").alias("pos", "piece"))
+    first = F.greatest(F.col("pos") - around, F.lit(0))
     return spread.where(F.col("piece") != "").select(
-        ascii_lower(F.col("piece")).alias("word"), "doc_id", "pos", "pieces"
+        ascii_lower(F.col("piece")).alias("word"),
+        "doc_id",
+        "pos",
+        first.alias("first"),
+        F.slice("pieces", first + 1, 2 * around + 1).alias("around"),
     )
 
 
@@ -85,7 +90,7 @@ def rarest_words(docs: DataFrame, windows: DataFrame, near: bool) -> DataFrame:
     places = windows.select("window", F.posexplode("terms").alias("offset", "word"))
     places = places.groupBy("window", "word").agg(F.min("offset").alias("offset"))
     vocabulary = stored(places.select("word").distinct())
-    counts = join_small(_postings(docs).select("word"), vocabulary, "word")
+    counts = join_small(_postings(docs, 0).select("word"), vocabulary, "word")
     counts = stored(counts.groupBy("word").count())
     seen = F.when(F.col("count").isNotNull(), F.struct("count", "offset", "word"))
     may_lack = F.floor(F.count("*") * (100 - NEAR_PERCENT) / 100) if near else F.lit(0)
@@ -103,14 +108,10 @@ def build_index(docs: DataFrame, words: DataFrame, around: int) -> DataFrame:
 
     Only words that lead to some window keep what is around them.
     """
-    index = join_small(_postings(docs), words, "word")
-    # The words around are cut and joined inside generated code, which never copies all of a
-    # document's words for each posting.
-    first = F.greatest(F.col("pos") - around, F.lit(0))
-    near = F.array_join(F.slice("pieces", first + 1, 2 * around + 1), " ")
-    near = F.when(F.col("leads"), F.split(ascii_lower(near), " ", -1)).alias("around")
+    index = join_small(_postings(docs, around), words, "word")
+    near = F.when(F.col("leads"), ascii_lower(F.array_join("around", " "))).alias("around")
     path = run_folder(docs.sparkSession, "postings")
-    index.select("word", "leads", "doc_id", "pos", first.alias("first"), near).write.parquet(path)
+    index.select("word", "leads", "doc_id", "pos", "first", near).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -134,7 +135,8 @@ def find_windows(index: DataFrame, windows: DataFrame, near: bool) -> DataFrame:
         "window", "terms", F.array_distinct("terms").alias("distinct"), "rank", "term",
         following.alias("following"),
     )
-    led = _shifted(index.where("leads"), stored(wanted))
+    leads = index.where("leads").withColumn("around", F.split("around", " ", -1))
+    led = _shifted(leads, stored(wanted))
     length = F.size("terms")
     skipped = F.col("start") - F.col("first")
     there = F.slice("around", F.greatest(skipped, F.lit(0)) + 1, length)
