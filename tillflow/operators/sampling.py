@@ -63,23 +63,61 @@ def index_name(path: str) -> str:
     return "default.tillflow_draw_index_" + hashlib.sha1(path.encode("utf-8")).hexdigest()
 
 
-def bucketed_index(indexed: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
-    """Write the indexed table bucketed (and sorted) by ``idx`` at ``path``; read it back.
+def bucketed_index(rows: DataFrame, path: str, order_col: str, buckets: int | None = None) -> DataFrame:
+    """Store ``rows`` with an index ``idx``, bucketed by it, at ``path``; read them back.
+
+    ``idx`` grows with ``order_col`` and has gaps: its high bits are the number of a range
+    of rows and its low bits a row's position there, so the rows are written in one pass,
+    before the ranges are counted. :func:`index_of_rank` leads from ranks to ``idx``.
 
     A stream of draws is joined with the index once per micro-batch. Read from
     a bucketed table, the index side is already partitioned by ``idx``, so each
-    micro-batch shuffles only its draws and never the source table.
+    micro-batch shuffles only its draws and never the source table. The rows are
+    dealt out by bucket first, so that each bucket is one file and not one per task.
     """
-    spark = indexed.sparkSession
+    spark = rows.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = index_name(path)
+    indexed = (
+        rows.repartitionByRange(n, order_col)
+        .sortWithinPartitions(order_col)
+        .withColumn("idx", F.monotonically_increasing_id())
+    )
     (
-        indexed.write.bucketBy(n, "idx").sortBy("idx")
+        indexed.repartition(n, "idx").write.bucketBy(n, "idx").sortBy("idx")
         .option("path", path).format("parquet").saveAsTable(name)
     )
     return spark.table(name)
 
 
+def range_sizes(indexed: DataFrame) -> list[tuple[int, int]]:
+    """Number and row count of each range of a :func:`bucketed_index`, in order."""
+    part = F.shiftright("idx", _POSITION_BITS)
+    # One row per range: small and bounded by the partition count.
+    counts = indexed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("rows"))
+    return sorted((r["part"], r["rows"]) for r in counts.collect())
+
+
+def index_of_rank(rank: Column, sizes: list[tuple[int, int]]) -> Column:
+    """``idx`` of the row with this rank (from 0) in a :func:`bucketed_index`.
+
+    Ranks are cut into equal steps, about as long as a range. Each step lists the few
+    ranges that it meets: their first rank, and what leads from a rank there to ``idx``.
+    """
+    total = sum(rows for _, rows in sizes)
+    bits = (total // len(sizes)).bit_length() - 1
+    steps: list[list[str]] = [[] for _ in range(((total - 1) >> bits) + 1)]
+    first = 0
+    for part, rows in sizes:
+        for step in range(first >> bits, ((first + rows - 1) >> bits) + 1):
+            steps[step].append(f"array({first}L, {(part << _POSITION_BITS) - first}L)")
+        first += rows
+    table = F.expr("array(" + ", ".join(f"array({', '.join(step)})" for step in steps) + ")")
+    ranges = F.get(table, F.shiftright(rank, bits).cast("int"))
+    # What is added grows from range to range, so the last one begun has the largest.
+    return rank + F.array_max(F.transform(ranges, lambda r: F.when(r[0] <= rank, r[1])))
+
+
 def draw_index(seed: int, draw: Column | str, rows: int) -> Column:
     """Row index picked by ``draw``: a seeded 64-bit hash reduced modulo ``rows``."""
     d = F.col(draw) if isinstance(draw, str) else draw

@@ -66,12 +66,14 @@ def continuous_producer_job(spark: SparkSession, folder: str, rate: int | None =
 
     Each run publishes ``rate`` messages a second (default: an eighth of the source table)
     until it is stopped, here after its first micro-batches, and continues the offsets.
+    The runs draw from one index of the source table, stored once.
     """
     rows = source_rows(spark, folder)
     rate = rate or max(1, -(-rows.count() // 8))
-    topic = join_path(run_folder(spark, "continuous_producer"), "topic")
+    run = run_folder(spark, "continuous_producer")
+    topic = join_path(run, "topic")
     for _ in range(runs):
-        query = start_producer(rows, rate, seed, path=topic)
+        query = start_producer(rows, rate, seed, path=topic, index_path=join_path(run, "index"))
         while query.isActive and not any(p["numInputRows"] for p in query.recentProgress):
             query.awaitTermination(0.2)
         query.stop()

@@ -28,12 +28,14 @@ SINK_LOG, PROGRESS = "_spark_metadata", "_producer"
 
 def start_producer(rows: DataFrame, rate: int, seed: int, path: str | None = None,
                    bootstrap_servers: str | None = None, topic: str = TOPIC,
-                   checkpoint: str | None = None, interval: str = "1 second") -> StreamingQuery:
+                   checkpoint: str | None = None, interval: str = "1 second",
+                   index_path: str | None = None) -> StreamingQuery:
     """Start publishing ``rate`` messages per ``interval`` until the query is stopped.
 
     The topic is a folder (``path``) or lives on a broker, which needs a
     ``checkpoint``. An empty source is an error, and so is a folder that holds messages
-    of another writer, since readers would no longer see those.
+    of another writer, since readers would no longer see those. Runs of one session over
+    the same rows can share the stored index of the rows by naming one ``index_path``.
     """
     spark = rows.sparkSession
     if not path and not (bootstrap_servers and checkpoint):
@@ -42,7 +44,8 @@ def start_producer(rows: DataFrame, rate: int, seed: int, path: str | None = Non
         spark, join_path(path, SINK_LOG, "*")
     ):
         raise ValueError(f"{path} holds messages of another writer")
-    draws = replay_draws(rows, join_path(run_folder(spark, "producer"), "index"), rate, seed)
+    index_path = index_path or join_path(run_folder(spark, "producer"), "index")
+    draws = replay_draws(rows, index_path, rate, seed)
     lines = draws.select("draw", delimited_line(rows.schema, SOURCE_FIELDS).alias("line"))
     messages = to_envelope(lines, offset="draw", topic=topic)
     if path:

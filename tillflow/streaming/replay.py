@@ -2,8 +2,9 @@
 
 For load tests of the consumer: a ``rate-micro-batch`` source numbers the
 draws and emits ``rate`` of them per trigger; draw ``d`` picks the source row
-at index ``hash(seed, d) mod N``, joined from an index table stored bucketed by
-index, so each micro-batch shuffles only its draws. The rate changes the
+of rank ``hash(seed, d) mod N``, joined from an index table stored bucketed by
+index, so each micro-batch shuffles only its draws. They are looked up by hash, so
+the index is read once per micro-batch and never sorted. The rate changes the
 timing only, never which row a draw picks.
 """
 
@@ -13,18 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.operators.sampling import bucketed_index, dense_index, draw_index
+from tillflow.operators.sampling import bucketed_index, draw_index, index_name, index_of_rank, range_sizes
 from tillflow.session import join_path
 
 
 def replay_draws(rows: DataFrame, index_path: str, rate: int, seed: int,
                  order_col: str = "row_no") -> DataFrame:
-    """The streaming DataFrame of draws: ``draw`` and every column of the drawn row."""
+    """The streaming DataFrame of draws: ``draw`` and every column of the drawn row.
+
+    An index that this session has stored at ``index_path`` before is used again, so
+    streams share a path only if they draw from the same rows.
+    """
     spark = rows.sparkSession
-    indexed, count = dense_index(rows, order_col)
-    if count == 0:
+    if spark.catalog.tableExists(index_name(index_path)):
+        indexed = spark.table(index_name(index_path))
+    elif rows.isEmpty():
         raise ValueError("cannot replay an empty source table")
-    indexed = bucketed_index(indexed, index_path)
+    else:
+        indexed = bucketed_index(rows, index_path, order_col)
+    sizes = range_sizes(indexed)
+    rank = draw_index(seed, "draw", sum(n for _, n in sizes))
     ticks = (
         spark.readStream.format("rate-micro-batch")
         .option("rowsPerBatch", str(int(rate)))
@@ -32,7 +41,8 @@ def replay_draws(rows: DataFrame, index_path: str, rate: int, seed: int,
         .load()
         .select(F.col("value").alias("draw"))
     )
-    picked = ticks.withColumn("idx", draw_index(seed, "draw", count)).join(indexed, "idx")
+    picks = ticks.withColumn("idx", index_of_rank(rank, sizes))
+    picked = picks.hint("shuffle_hash").join(indexed, "idx")
     return picked.select("draw", *rows.columns)
 
 
